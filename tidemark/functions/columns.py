@@ -71,7 +71,7 @@ def event_time(day: Column | str, realtime: Column | str, offset: str = EXCHANGE
     """Instant of a tick: ``yyyyMMdd`` day plus ``HHmmssSSS`` time, read in the exchange zone."""
     d = F.col(day) if isinstance(day, str) else day
     t = F.col(realtime) if isinstance(realtime, str) else realtime
-    secs = (F.floor(t / 1000) % 100).cast("decimal(8,6)") + (t % 1000).cast("decimal(8,6)") / 1000
+    secs = ((t % 100000).cast("decimal(10,0)") / 1000).cast("decimal(8,6)")
     return F.try_make_timestamp(
         F.floor(d / 10000).cast("int"),
         (F.floor(d / 100) % 100).cast("int"),

@@ -13,6 +13,8 @@ minutes for one product.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -160,8 +162,17 @@ def index_minute_frame(
     def running(c):
         return F.sum(F.coalesce(F.col(c), F.lit(0))).over(w)
 
-    value = (F.coalesce(F.col("base_value"), F.lit(0)) + running("d_value")).cast("decimal(24,4)")
-    level = (F.round(F.try_divide(value, F.col("divisor")), 10) * F.lit(1000)).cast("decimal(20,7)")
+    # level = round(value / divisor, 10) x 1000, rounded half up once, exactly:
+    # with N and D the values scaled to integers, level x 10^7 is
+    # (2 N 10^10 + D) div 2D in integral decimal arithmetic.
+    # Both terms are cast to a common decimal first: adding a (31,2) to a
+    # (38,4) would otherwise overflow the precision and drop a decimal place.
+    value = F.coalesce(F.col("base_value"), F.lit(0)).cast("decimal(30,4)") + running("d_value").cast("decimal(30,4)")
+    grid = grid.withColumn("_n", (value * F.lit(10000)).cast("decimal(38,0)")).withColumn(
+        "_d", (F.col("divisor") * F.lit(10000)).cast("decimal(38,0)")
+    )
+    scaled = F.expr("(_n * 20000000000 + _d) div (2 * _d)")
+    level = F.when(F.col("_d") != 0, scaled.cast("decimal(20,0)") * F.lit(Decimal("0.0000001"))).cast("decimal(20,7)")
     out = grid.select(
         "product_code",
         "product_name",

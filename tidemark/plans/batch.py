@@ -79,3 +79,64 @@ def conditional_sum(spark: SparkSession, root: str) -> DataFrame:
         F.col("chg_pct") >= LIMIT_UP_PCT,
         "limit_up_days",
     )
+
+
+# Reference SQL (DuckDB); the tests compare the jobs above with these statements.
+
+COMPLETENESS_AUDIT_SQL = """
+SELECT code, start, "end", diff, ct FROM (
+  SELECT code, min(day) AS start, max(day) AS "end", count(*) AS ct,
+         CAST(12 * (max(day) // 10000 - min(day) // 10000) + ((max(day) // 100) % 100 - (min(day) // 100) % 100) + 1 AS INTEGER) AS diff
+  FROM macro_monthly GROUP BY code
+) WHERE ct <> diff AND NOT starts_with(code, 'TD')
+"""
+
+YEARLY_COUNTS_SQL = """
+SELECT code, CAST(day // 10000 AS INTEGER) AS year, count(*) AS cnt FROM macro_monthly GROUP BY ALL
+"""
+
+DISTINCT_SERIES_SQL = """
+SELECT count(DISTINCT code) AS n FROM macro_monthly
+"""
+
+SERIES_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY day) AS pos, code, day, value
+FROM macro_monthly WHERE code = (SELECT min(code) FROM macro_monthly)
+"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS word FROM documents WHERE text IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+WORD_COUNT_SINGLE_SPACE_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(string_split(text, ' ')) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY word
+"""
+
+TOP_DAYS_PER_MONTH_SQL = """
+SELECT stock_code, month, CAST(rank AS INTEGER) AS rank, trade_dt, high FROM (
+  SELECT stock_code, trade_dt // 100 AS month, trade_dt, high,
+         row_number() OVER (PARTITION BY stock_code, trade_dt // 100 ORDER BY high DESC, trade_dt) AS rank
+  FROM (SELECT stock_code, trade_dt, max(high) AS high FROM daily_bars WHERE adjust_type = 0 GROUP BY ALL)
+) WHERE rank <= 2
+"""
+
+TOP_AMOUNT_PER_DAY_SQL = """
+SELECT trade_dt, CAST(rank AS INTEGER) AS rank, stock_code, amount FROM (
+  SELECT trade_dt, stock_code, amount,
+         row_number() OVER (PARTITION BY trade_dt ORDER BY amount DESC, stock_code) AS rank
+  FROM daily_bars WHERE adjust_type = 0
+) WHERE rank <= 10
+"""
+
+SORTED_CLOSES_SQL = """
+SELECT stock_code, list_sort(list(close)) AS closes FROM daily_bars WHERE adjust_type = 0 GROUP BY stock_code
+"""
+
+CONDITIONAL_SUM_SQL = """
+SELECT CAST(sum(CASE WHEN chg_pct >= 9.9 THEN 1 ELSE 0 END) AS BIGINT) AS limit_up_days, count(*) AS rows_in_range
+FROM daily_bars WHERE adjust_type = 0 AND trade_dt BETWEEN 20250101 AND 20250530
+"""

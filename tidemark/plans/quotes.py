@@ -133,3 +133,179 @@ def index_new_high_low(spark: SparkSession, root: str) -> DataFrame:
     frame = I.index_minute_frame(stock_minute_bars(spark, root), products, members, daily)
     ranges = I.trailing_high_low(products, I.index_eod(frame))
     return I.index_new_high_low(I.index_minute(frame), ranges)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names); the
+# tests compare the jobs above with these statements.
+# ---------------------------------------------------------------------------
+
+_PARSED_TICKS_CTE = """
+WITH split_lines AS (
+  SELECT seq, string_split(value, chr(1)) AS f FROM tick_feed
+), parsed AS (
+  SELECT seq,
+         f[5] AS stock_code,
+         CAST(f[8] AS INTEGER) AS trade_day,
+         CAST(f[4] AS INTEGER) AS realtime,
+         CAST(f[9] AS INTEGER) AS state,
+         CAST(CAST(f[10] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS pre_close,
+         CAST(CAST(f[11] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS open,
+         CAST(CAST(f[12] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS high,
+         CAST(CAST(f[13] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS low,
+         CAST(CAST(f[14] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS price,
+         CAST(f[20] AS BIGINT) AS volume,
+         CAST(f[21] AS BIGINT) AS amount
+  FROM split_lines
+  WHERE len(f) >= 21
+    AND regexp_full_match(f[4], '-?[0-9]+') AND regexp_full_match(f[8], '-?[0-9]+')
+    AND regexp_full_match(f[9], '-?[0-9]+') AND regexp_full_match(f[10], '-?[0-9]+')
+    AND regexp_full_match(f[11], '-?[0-9]+') AND regexp_full_match(f[12], '-?[0-9]+')
+    AND regexp_full_match(f[13], '-?[0-9]+') AND regexp_full_match(f[14], '-?[0-9]+')
+    AND regexp_full_match(f[20], '-?[0-9]+') AND regexp_full_match(f[21], '-?[0-9]+')
+), clean AS (
+  SELECT * FROM parsed
+  WHERE state > 0 AND price <> 0
+    AND (realtime // 100000 = 925 OR realtime // 100000 BETWEEN 930 AND 1129
+         OR realtime // 100000 BETWEEN 1300 AND 1457 OR realtime // 100000 = 1500)
+), last_ticks AS (
+  SELECT stock_code, trade_day, realtime // 100000 AS trade_time,
+         arg_max(seq, (realtime, seq)) AS seq,
+         arg_max(realtime, (realtime, seq)) AS realtime,
+         arg_max(pre_close, (realtime, seq)) AS pre_close,
+         arg_max(open, (realtime, seq)) AS open,
+         arg_max(high, (realtime, seq)) AS high,
+         arg_max(low, (realtime, seq)) AS low,
+         arg_max(price, (realtime, seq)) AS price,
+         arg_max(volume, (realtime, seq)) AS volume,
+         arg_max(amount, (realtime, seq)) AS amount
+  FROM clean GROUP BY ALL
+)
+"""
+
+CLEAN_TICKS_SQL = _PARSED_TICKS_CTE + """
+SELECT seq, stock_code, trade_day, realtime, state, pre_close, open, high, low, price, volume, amount FROM clean
+"""
+
+MINUTE_LAST_SQL = _PARSED_TICKS_CTE + """
+SELECT stock_code, trade_day, CAST(trade_time AS INTEGER) AS trade_time, seq, realtime,
+       pre_close, open, high, low, price, volume, amount
+FROM last_ticks
+"""
+
+STOCK_MINUTE_BARS_SQL = _PARSED_TICKS_CTE + """
+SELECT stock_code, trade_day, CAST(trade_time AS INTEGER) AS trade_time, realtime AS real_time, price, pre_close,
+       CAST(price - pre_close AS DECIMAL(18,4)) AS change,
+       CAST(CASE WHEN pre_close <> 0 THEN
+         CAST((CAST(price * 10000 AS HUGEINT) * 2000000 + CAST(pre_close * 10000 AS HUGEINT))
+              // (2 * CAST(pre_close * 10000 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) - 1
+       END AS DECIMAL(18,6)) AS gain,
+       volume - coalesce(lag(volume) OVER w, 0) AS volume,
+       volume AS total_volume,
+       amount - coalesce(lag(amount) OVER w, 0) AS amount,
+       amount AS total_amount
+FROM last_ticks
+WINDOW w AS (PARTITION BY stock_code, trade_day ORDER BY trade_time)
+"""
+
+STOCK_EOD_SQL = _PARSED_TICKS_CTE + """
+SELECT stock_code, trade_day,
+       arg_max(open, (realtime, seq)) AS open_price,
+       arg_max(high, (realtime, seq)) AS high_price,
+       arg_max(low, (realtime, seq)) AS low_price,
+       arg_max(price, (realtime, seq)) AS close_price,
+       arg_max(pre_close, (realtime, seq)) AS pre_close_price,
+       arg_max(volume, (realtime, seq)) AS volume
+FROM clean GROUP BY stock_code, trade_day
+"""
+
+RUNNING_HIGH_LOW_SQL = _PARSED_TICKS_CTE + """
+SELECT stock_code, trade_day, CAST(trade_time AS INTEGER) AS trade_time,
+       max(high) OVER w AS high, min(low) OVER w AS low
+FROM last_ticks
+WINDOW w AS (PARTITION BY stock_code, trade_day ORDER BY trade_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TICKS_PER_MINUTE_SQL = _PARSED_TICKS_CTE + """
+SELECT trade_day, CAST(realtime // 100000 AS INTEGER) AS minute, count(*) AS ticks
+FROM parsed GROUP BY ALL ORDER BY trade_day, minute
+"""
+
+TRADING_DAY_TICKS_SQL = _PARSED_TICKS_CTE + """
+SELECT seq, stock_code, trade_day, realtime, state, pre_close, open, high, low, price, volume, amount
+FROM clean
+WHERE trade_day IN (SELECT trade_day FROM index_products WHERE valid = 1)
+"""
+
+EXTRACT_WATCH_LIST_SQL = """
+SELECT seq, value FROM tick_feed
+WHERE len(string_split(value, chr(1))) >= 5
+  AND string_split(value, chr(1))[5] IN (SELECT stock_code FROM index_members)
+"""
+
+REPLAY_TICK_DUMP_SQL = """
+SELECT seq,
+       CASE WHEN len(string_split(value, chr(1))) >= 5 THEN string_split(value, chr(1))[5] END AS msg_key,
+       value AS msg_value
+FROM tick_feed
+"""
+
+INDEX_CONSTITUENTS_SQL = """
+SELECT p.trade_day, p.product_code, p.product_name, p.divisor, p.close_price, m.stock_code, m.adj_share
+FROM index_products p
+LEFT JOIN index_members m ON m.trade_day = p.trade_day AND m.product_code = p.product_code
+WHERE p.valid = 1
+"""
+
+PREVIOUS_CLOSE_SQL = _PARSED_TICKS_CTE + """
+, eod AS (SELECT DISTINCT stock_code, trade_day FROM clean)
+SELECT e.stock_code, e.trade_day,
+       (SELECT d.trade_dt FROM daily_bars d WHERE d.adjust_type = 0 AND d.stock_code = substr(e.stock_code, 1, 6)
+          AND d.trade_dt < e.trade_day ORDER BY d.trade_dt DESC LIMIT 1) AS prev_trade_dt,
+       (SELECT d.close FROM daily_bars d WHERE d.adjust_type = 0 AND d.stock_code = substr(e.stock_code, 1, 6)
+          AND d.trade_dt < e.trade_day ORDER BY d.trade_dt DESC LIMIT 1) AS prev_close
+FROM eod e
+"""
+
+# Brute force over the full (product x member x minute) grid. Divisions that
+# must round half up at a fixed scale use scaled integers, since DuckDB
+# divides decimals in floating point.
+INDEX_MINUTE_SQL = _PARSED_TICKS_CTE + """
+, bars AS (
+  SELECT stock_code, trade_day, trade_time, price, amount AS total_amount,
+         amount - coalesce(lag(amount) OVER (PARTITION BY stock_code, trade_day ORDER BY trade_time), 0) AS amount
+  FROM last_ticks
+), members AS (
+  SELECT m.*, (SELECT d.close FROM daily_bars d WHERE d.adjust_type = 0 AND d.stock_code = substr(m.stock_code, 1, 6)
+                 AND d.trade_dt < m.trade_day ORDER BY d.trade_dt DESC LIMIT 1) AS prev_close
+  FROM index_members m
+), grid AS (
+  SELECT p.product_code, p.product_name, p.trade_day, mi.trade_time, p.divisor, p.close_price
+  FROM index_products p JOIN (SELECT DISTINCT trade_day, trade_time FROM bars) mi USING (trade_day)
+  WHERE p.valid = 1
+), member_minutes AS (
+  SELECT g.*, m.adj_share,
+         coalesce((SELECT b.price FROM bars b WHERE b.stock_code = m.stock_code AND b.trade_day = g.trade_day
+                     AND b.trade_time <= g.trade_time ORDER BY b.trade_time DESC LIMIT 1), m.prev_close, 0) AS carried,
+         (SELECT b.amount FROM bars b WHERE b.stock_code = m.stock_code AND b.trade_day = g.trade_day
+            AND b.trade_time = g.trade_time) AS minute_amount,
+         (SELECT b.total_amount FROM bars b WHERE b.stock_code = m.stock_code AND b.trade_day = g.trade_day
+            AND b.trade_time <= g.trade_time ORDER BY b.trade_time DESC LIMIT 1) AS latest_total
+  FROM grid g LEFT JOIN members m ON m.trade_day = g.trade_day AND m.product_code = g.product_code
+), levels AS (
+  SELECT product_code, product_name, trade_day, trade_time, close_price AS pre_close,
+         CAST(CAST((CAST(coalesce(sum(adj_share * carried), 0) * 10000 AS HUGEINT) * 20000000000 + CAST(divisor * 10000 AS HUGEINT))
+                   // (2 * CAST(divisor * 10000 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.0000001 AS DECIMAL(8,7)) AS DECIMAL(20,7)) AS price,
+         CAST(coalesce(sum(minute_amount), 0) AS BIGINT) AS amount,
+         CAST(coalesce(sum(latest_total), 0) AS BIGINT) AS total_amount
+  FROM member_minutes GROUP BY product_code, product_name, trade_day, trade_time, close_price, divisor
+)
+SELECT product_code, product_name, trade_day, CAST(trade_time AS INTEGER) AS trade_time, price, pre_close,
+       CAST(price - pre_close AS DECIMAL(20,7)) AS change,
+       CAST(CASE WHEN pre_close <> 0 THEN
+         CAST((CAST(price * 10000000 AS HUGEINT) * 20000 + CAST(pre_close * 10000000 AS HUGEINT))
+              // (2 * CAST(pre_close * 10000000 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)) - 1
+       END AS DECIMAL(18,4)) AS gain,
+       amount, total_amount
+FROM levels
+"""

@@ -68,3 +68,35 @@ def daily_indicator_panel(spark: SparkSession, root: str) -> DataFrame:
     return rec.select(
         "stock_code", "trade_dt", "close", "dif", "dem", "macd", "rsi14", "rsi60", "cci14", "atr14", "ma20"
     )
+
+
+# Reference SQL (DuckDB); the tests compare the jobs above with these statements.
+
+MOVING_AVERAGE_CLOSE_SQL = """
+SELECT stock_code, trade_dt,
+       CASE WHEN count(close) OVER w >= 20 THEN CAST(avg(close) OVER w AS DOUBLE) END AS ma20
+FROM daily_bars WHERE adjust_type = 0
+WINDOW w AS (PARTITION BY stock_code ORDER BY trade_dt ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+PCT_RANK_CROSS_SECTION_SQL = """
+SELECT stock_code, trade_dt, chg_pct,
+       CASE WHEN chg_pct IS NOT NULL THEN
+         (rank() OVER (PARTITION BY trade_dt ORDER BY chg_pct NULLS LAST)
+          + (count(*) OVER (PARTITION BY trade_dt, chg_pct) - 1) / 2.0)
+         / count(chg_pct) OVER (PARTITION BY trade_dt) END AS pct_rank
+FROM daily_bars WHERE adjust_type = 0
+"""
+
+EMA_CLOSE_SQL = """
+WITH s AS (
+  SELECT stock_code, list(CAST(close AS DOUBLE) ORDER BY trade_dt) AS closes, list(trade_dt ORDER BY trade_dt) AS days
+  FROM daily_bars WHERE adjust_type = 0 GROUP BY stock_code
+), e AS (
+  SELECT stock_code, days,
+         list_reduce(list_transform(closes, lambda x: [x]),
+                     lambda acc, x: list_append(acc, (2.0 / 13) * x[1] + (1 - 2.0 / 13) * acc[-1])) AS emas
+  FROM s
+)
+SELECT stock_code, unnest(days) AS trade_dt, unnest(emas) AS ema FROM e
+"""

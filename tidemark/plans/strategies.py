@@ -76,3 +76,47 @@ def exit_signals(spark: SparkSession, root: str) -> DataFrame:
         ["close", "cci14", "ma20"],
     )
     return sig.exit_signals(metrics)
+
+
+# Reference SQL (DuckDB); the tests compare the jobs above with these statements.
+
+MONTH_END_DAYS_SQL = """
+SELECT CAST(trade_dt // 100 AS INTEGER) AS month, max(trade_dt) AS trade_dt FROM trade_calendar GROUP BY 1
+"""
+
+LIMIT_UP_FOLLOW_THROUGH_SQL = """
+WITH rows AS (
+  SELECT stock_code, trade_dt, chg_pct FROM daily_bars
+  WHERE adjust_type = 0 AND chg_pct < 11
+    AND stock_code IN (SELECT symbol FROM listings WHERE market = '主板')
+), lagged AS (
+  SELECT *, lag(chg_pct, 1) OVER w AS lag1, lag(chg_pct, 2) OVER w AS lag2 FROM rows
+  WINDOW w AS (PARTITION BY stock_code ORDER BY trade_dt)
+)
+SELECT count(*) FILTER (WHERE lag1 BETWEEN 9.9 AND 10.5 AND lag2 <= 9.5) AS setups,
+       count(*) FILTER (WHERE lag1 BETWEEN 9.9 AND 10.5 AND lag2 <= 9.5 AND chg_pct >= 1) AS follow_through
+FROM lagged
+"""
+
+HOLDINGS_AS_OF_SQL = """
+WITH days AS (SELECT DISTINCT trade_dt FROM trade_calendar WHERE trade_dt BETWEEN 20140102 AND 20250530),
+reports AS (SELECT DISTINCT fund_code, CAST(end_date AS INTEGER) AS end_date, symbol FROM fund_holdings),
+picked AS (
+  SELECT f.fund_code, d.trade_dt, (SELECT max(r.end_date) FROM reports r WHERE r.fund_code = f.fund_code AND r.end_date <= d.trade_dt) AS end_date
+  FROM (SELECT DISTINCT fund_code FROM reports) f, days d
+)
+SELECT p.fund_code, p.trade_dt, p.end_date, r.symbol
+FROM picked p JOIN reports r ON r.fund_code = p.fund_code AND r.end_date = p.end_date
+"""
+
+LISTED_HOLDINGS_SQL = HOLDINGS_AS_OF_SQL.replace(
+    "SELECT p.fund_code, p.trade_dt, p.end_date, r.symbol\nFROM picked p JOIN reports r ON r.fund_code = p.fund_code AND r.end_date = p.end_date",
+    """SELECT p.fund_code, p.trade_dt, p.end_date, r.symbol
+FROM picked p JOIN reports r ON r.fund_code = p.fund_code AND r.end_date = p.end_date
+WHERE EXISTS (
+  SELECT 1 FROM listings l
+  WHERE l.ts_code = r.symbol
+    AND CAST(strftime(try_strptime(l.list_date, '%Y%m%d'), '%Y%m%d') AS INTEGER) <= p.trade_dt
+    AND (l.delist_date IS NULL OR try_strptime(l.delist_date, '%Y%m%d') IS NULL
+         OR p.trade_dt < CAST(strftime(try_strptime(l.delist_date, '%Y%m%d'), '%Y%m%d') AS INTEGER)))""",
+)
