@@ -56,15 +56,22 @@ def millis_of_day(realtime: Column | str) -> Column:
     return ((hh * 3600 + mm * 60 + ss) * 1000 + ms).cast("long")
 
 
+SESSION_MINUTES = tuple(
+    [OPENING_CALL_MINUTE]
+    + list(range(MORNING_SESSION[0], MORNING_SESSION[1] + 1))
+    + list(range(AFTERNOON_SESSION[0], AFTERNOON_SESSION[1] + 1))
+    + [CLOSING_MINUTE]
+)
+
+
 def in_session(minute: Column | str) -> Column:
-    """Minute lies in the opening call, a continuous session or the close."""
+    """Minute lies in the opening call, a continuous session or the close (bounds inclusive).
+
+    A set lookup evaluates the minute once, which matters when it is derived
+    from a raw line inside a pushed-down filter.
+    """
     m = F.col(minute) if isinstance(minute, str) else minute
-    return (
-        (m == OPENING_CALL_MINUTE)
-        | m.between(*MORNING_SESSION)
-        | m.between(*AFTERNOON_SESSION)
-        | (m == CLOSING_MINUTE)
-    )
+    return m.isin(list(SESSION_MINUTES))
 
 
 def event_time(day: Column | str, realtime: Column | str, offset: str = EXCHANGE_OFFSET) -> Column:

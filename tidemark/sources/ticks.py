@@ -33,8 +33,12 @@ TICK_COLUMNS = (
 
 
 def split_fields(value: Column) -> Column:
-    """The line's fields as an array (the separator is a literal control character)."""
-    return F.split(value, FIELD_SEP, -1)
+    """The line's first 21 fields as an array, then the rest of the line as one element.
+
+    Fields past 20 are never used, so the split stops there; some feeds carry
+    trailing fields thousands of characters long.
+    """
+    return F.split(value, FIELD_SEP, MIN_FIELDS + 1)
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -49,17 +53,21 @@ def _reject_reason(fields: Column) -> Column:
     return reason
 
 
-def parse_tick_lines(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> DataFrame:
-    """Every line with its parsed fields and a ``reject_reason`` (NULL when the line parses).
+def well_formed_pattern() -> str:
+    """One anchored regular expression accepting exactly the parsable lines.
 
-    Numeric fields that do not fit their type also reject the line, so no
-    parsed tick carries a NULL it did not have in the feed.
+    At least 21 fields, and the integer fields are base-10 integers. A single
+    left-to-right match stops after field 20, so long trailing fields cost
+    nothing, and the line is not split just to be validated.
     """
-    fields = split_fields(F.col(value_col))
-    parsed = lines.select(
-        F.col(seq_col).alias("seq"),
-        F.col(value_col).alias("value"),
-        _reject_reason(fields).alias("syntax_reason"),
+    integer, anything = "-?[0-9]+", f"[^{FIELD_SEP}]*"
+    fields = [integer if i in INTEGER_FIELDS else anything for i in range(MIN_FIELDS)]
+    return "^" + FIELD_SEP.join(fields) + f"({FIELD_SEP}|\\z)"
+
+
+def _typed_fields(value: Column) -> list[Column]:
+    fields = split_fields(value)
+    return [
         _field(fields, F_CODE).alias("stock_code"),
         _field(fields, F_DAY).try_cast("int").alias("trade_day"),
         _field(fields, F_REALTIME).try_cast("int").alias("realtime"),
@@ -71,24 +79,39 @@ def parse_tick_lines(lines: DataFrame, value_col: str = "value", seq_col: str =
         scale_price(_field(fields, F_PRICE)).alias("price"),
         _field(fields, F_VOLUME).try_cast("long").alias("volume"),
         _field(fields, F_AMOUNT).try_cast("long").alias("amount"),
+    ]
+
+
+def parse_tick_lines(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> DataFrame:
+    """Every line with its parsed fields and a ``reject_reason`` (NULL when the line parses).
+
+    Meant for quarantine reporting; ``ingest_ticks`` is the fast path.
+    """
+    fields = split_fields(F.col(value_col))
+    return lines.select(
+        F.col(seq_col).alias("seq"),
+        F.col(value_col).alias("value"),
+        _reject_reason(fields).alias("reject_reason"),
+        *_typed_fields(F.col(value_col)),
     )
-    typed = ["trade_day", "realtime", "state", "pre_close", "open", "high", "low", "price", "volume", "amount"]
-    overflow = F.lit(False)
-    for c in typed:
-        overflow = overflow | F.col(c).isNull()
-    reason = F.coalesce(F.col("syntax_reason"), F.when(overflow, F.lit("value_out_of_range")))
-    return parsed.withColumn("reject_reason", reason).drop("syntax_reason")
 
 
 def ingest_ticks(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (parsed ticks, rejects with seq, line and reason).
 
-    No filter on state, price or session is applied here; see ``valid_ticks``.
+    Validity is one anchored regular expression; only valid lines are split,
+    once, into typed columns. No filter on state, price or session is
+    applied here; see ``valid_ticks``.
     """
-    parsed = parse_tick_lines(lines, value_col, seq_col)
-    ticks = parsed.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select("seq", "value", "reject_reason")
-    return ticks, rejects
+    ok = F.coalesce(F.col(value_col).rlike(well_formed_pattern()), F.lit(False))
+    ticks = lines.where(ok).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col)))
+    bad = lines.where(~ok)
+    rejects = bad.select(
+        F.col(seq_col).alias("seq"),
+        F.col(value_col).alias("value"),
+        F.coalesce(_reject_reason(split_fields(F.col(value_col))), F.lit("malformed")).alias("reject_reason"),
+    )
+    return ticks.select(*TICK_COLUMNS), rejects
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
