@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import audit, text
 from tidemark.operators import relational as rel
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 # Date range and threshold of the limit-up count.
 LIMIT_UP_FROM, LIMIT_UP_TO, LIMIT_UP_PCT = 20250101, 20250530, 9.9
@@ -39,7 +39,7 @@ def series_rows(spark: SparkSession, root: str, code: str | None = None) -> Data
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents", ["text"])
+    return spread(read_table(spark, root, "documents", ["text"]))
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:

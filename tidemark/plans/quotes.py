@@ -13,11 +13,12 @@ from tidemark.operators import bars as B
 from tidemark.operators import feeds
 from tidemark.operators import indices as I
 from tidemark.sources import ticks as S
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tick_feed", ["seq", "value"])
+    """Raw feed lines (seq, value), spread over the cores before parsing."""
+    return spread(read_table(spark, root, "tick_feed", ["seq", "value"]))
 
 
 def clean_ticks(spark: SparkSession, root: str) -> DataFrame:

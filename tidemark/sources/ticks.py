@@ -32,13 +32,18 @@ TICK_COLUMNS = (
 )
 
 
-def split_fields(value: Column) -> Column:
-    """The line's first 21 fields as an array, then the rest of the line as one element.
+def head_fields(value: Column) -> Column:
+    """The line cut after its 21st field, without decoding the rest.
 
-    Fields past 20 are never used, so the split stops there; some feeds carry
-    trailing fields thousands of characters long.
+    Fields past 20 are never used, and some feeds carry trailing fields
+    thousands of characters long; ``substring_index`` works on the raw bytes.
     """
-    return F.split(value, FIELD_SEP, MIN_FIELDS + 1)
+    return F.substring_index(value, FIELD_SEP, MIN_FIELDS)
+
+
+def split_fields(value: Column) -> Column:
+    """The first 21 fields of the line as an array (fewer when the line is short)."""
+    return F.split(head_fields(value), FIELD_SEP, -1)
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -56,13 +61,13 @@ def _reject_reason(fields: Column) -> Column:
 def well_formed_pattern() -> str:
     """One anchored regular expression accepting exactly the parsable lines.
 
-    At least 21 fields, and the integer fields are base-10 integers. A single
-    left-to-right match stops after field 20, so long trailing fields cost
-    nothing, and the line is not split just to be validated.
+    Applied to ``head_fields`` of the line: exactly 21 fields, and the
+    integer fields are base-10 integers. One left-to-right match decides, so
+    the line is not split just to be validated.
     """
     integer, anything = "-?[0-9]+", f"[^{FIELD_SEP}]*"
     fields = [integer if i in INTEGER_FIELDS else anything for i in range(MIN_FIELDS)]
-    return "^" + FIELD_SEP.join(fields) + f"({FIELD_SEP}|\\z)"
+    return "^" + FIELD_SEP.join(fields) + "\\z"
 
 
 def _typed_fields(value: Column) -> list[Column]:
@@ -103,7 +108,7 @@ def ingest_ticks(lines: DataFrame, value_col: str = "value", seq_col: str = "seq
     once, into typed columns. No filter on state, price or session is
     applied here; see ``valid_ticks``.
     """
-    ok = F.coalesce(F.col(value_col).rlike(well_formed_pattern()), F.lit(False))
+    ok = F.coalesce(head_fields(F.col(value_col)).rlike(well_formed_pattern()), F.lit(False))
     ticks = lines.where(ok).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col)))
     bad = lines.where(~ok)
     rejects = bad.select(
@@ -121,7 +126,34 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
+# Field patterns that make a parsed tick valid: a positive state that fits an
+# int, a non-zero price that fits decimal(18,4) after scaling, and a realtime
+# whose minute (all but its last five digits) lies in 925, 930-1129,
+# 1300-1457 or 1500.
+_POSITIVE_STATE = (
+    "0*([1-9][0-9]{0,8}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}|2147[0-3][0-9]{5}"
+    "|21474[0-7][0-9]{4}|214748[0-2][0-9]{3}|2147483[0-5][0-9]{2}|21474836[0-3][0-9]|214748364[0-7])"
+)
+_NONZERO_PRICE = "-?0*[1-9][0-9]{0,17}"
+_SESSION_REALTIME = "0*(925|9[3-9][0-9]|10[0-9][0-9]|11[0-2][0-9]|1[34][0-4][0-9]|13[5-9][0-9]|145[0-7]|1500)[0-9]{5}"
+
+
+def valid_line_pattern() -> str:
+    """One anchored pattern accepting exactly the lines that parse into valid in-session ticks."""
+    integer, anything = "-?[0-9]+", f"[^{FIELD_SEP}]*"
+    special = {F_STATE: _POSITIVE_STATE, F_PRICE: _NONZERO_PRICE, F_REALTIME: _SESSION_REALTIME}
+    fields = [
+        special.get(i, integer if i in INTEGER_FIELDS else anything) for i in range(MIN_FIELDS)
+    ]
+    return "^" + FIELD_SEP.join(fields) + "\\z"
+
+
 def clean_ticks(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> DataFrame:
-    """Parsed, valid, in-session ticks; one row per kept feed row (repeats stay separate)."""
-    ticks, _ = ingest_ticks(lines, value_col, seq_col)
-    return valid_ticks(ticks)
+    """Parsed, valid, in-session ticks; one row per kept feed row (repeats stay separate).
+
+    Validity is decided on the line by one pattern before anything is
+    parsed, so each kept line is split and typed exactly once. The result
+    equals ``valid_ticks`` over ``ingest_ticks``.
+    """
+    keep = F.coalesce(head_fields(F.col(value_col)).rlike(valid_line_pattern()), F.lit(False))
+    return lines.where(keep).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col))).select(*TICK_COLUMNS)

@@ -201,14 +201,12 @@ def start_quote_stream(
     """Start the quote stream and its quarantine sink; returns (paths, [queries])."""
     paths = QuoteStreamPaths(out)
     lines = stream_files(spark, feed_path, max_files).select("seq", "value")
-    parsed = S.parse_tick_lines(lines)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select("seq", "value", "reject_reason")
+    _, rejects = S.ingest_ticks(lines)
     quarantine = run_stream(
         rejects, lambda df, bid: write_batch(df, paths.quarantine, bid), paths.quarantine_checkpoint,
         output_mode="append", available_now=available_now, name=None,
     )
-    ticks = S.valid_ticks(parsed.where(F.col("reject_reason").isNull()).select(*S.TICK_COLUMNS))
-    minutes = stream_minute_last(ticks, MINUTE_LATENESS_WATERMARK)
+    minutes = stream_minute_last(S.clean_ticks(lines), MINUTE_LATENESS_WATERMARK)
     ref = ReferenceCache(spark, products_path, members_path, daily_path)
     main = run_stream(minutes, quote_batch_handler(spark, paths, ref), paths.checkpoint, "update", available_now)
     return paths, [quarantine, main]
