@@ -67,3 +67,24 @@ def test_latest_visit_windows(spark, data_dir):
     v = spark.read.parquet(f"{root}/visit_log.parquet").where("kind = 'visit' AND region IS NOT NULL")
     windows = v.select("region", F.window(VS.visit_time("visit_time"), "1 minute").start.alias("w")).distinct()
     assert got.count() == windows.count()
+
+
+def test_snapshot_feed_stream_keeps_state_across_restarts(spark, data_dir):
+    from tidemark.plans import feeds
+    from tidemark.streaming import snapshots as SS
+
+    root = _root(data_dir)
+    raw = spark.read.parquet(f"{root}/quote_snapshots.parquet")
+    landing = tempfile.mkdtemp(prefix="snaps-")
+    out = tempfile.mkdtemp(prefix="snap-feed-")
+    cut = raw.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq) AS s").first().s
+    raw.where(F.col("seq") <= cut).coalesce(1).write.mode("append").parquet(landing)
+    rows, q = SS.start_snapshot_feed(spark, landing, out)
+    q.awaitTermination()
+    raw.where(F.col("seq") > cut).coalesce(1).write.mode("append").parquet(landing)
+    rows, q = SS.start_snapshot_feed(spark, landing, out)
+    q.awaitTermination()
+    got = spark.read.parquet(rows).drop("batch_id", "current_time")
+    expected = feeds.snapshot_feed(spark, root).drop("current_time").select(*got.columns)
+    assert got.exceptAll(expected).count() == 0
+    assert expected.exceptAll(got).count() == 0

@@ -55,6 +55,16 @@ def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
     return text.with_position(pairs, ["key", "value"]).select("pos", "key", "value")
 
 
+def write_word_counts(spark: SparkSession, root: str, dest: str) -> None:
+    """Word counts as ``word \t count`` text lines at ``dest``, replacing earlier output."""
+    text.write_key_values(word_count(spark, root), dest, "word", "cnt")
+
+
+def write_sorted_pairs(spark: SparkSession, root: str, dest: str) -> None:
+    """Key-sorted pairs as ``key \t value`` text lines at ``dest``, in order, replacing earlier output."""
+    text.write_key_values(sort_by_key(spark, root).orderBy("pos"), dest, "key", "value")
+
+
 def _daily(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     return read_table(spark, root, "daily_bars", [*cols, "adjust_type"]).where(F.col("adjust_type") == 0).drop("adjust_type")
 

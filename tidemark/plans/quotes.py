@@ -73,6 +73,11 @@ def extract_watch_list(spark: SparkSession, root: str) -> DataFrame:
     return feeds.extract_symbols(feed_lines(spark, root), codes)
 
 
+def write_watch_list(spark: SparkSession, root: str, dest: str) -> None:
+    """The watch-list lines as text files at ``dest``, replacing earlier output."""
+    extract_watch_list(spark, root).select("value").write.mode("overwrite").text(dest)
+
+
 def replay_tick_dump(spark: SparkSession, root: str) -> DataFrame:
     return feeds.replay_messages(feed_lines(spark, root))
 

@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import event_time, minute_of, stock_symbol, store_key
+from tidemark.functions.columns import day_date, event_time, minute_of, stock_symbol, store_key
 from tidemark.operators import bars as B
 from tidemark.operators import indices as I
 from tidemark.operators.feeds import valid_trade_days
@@ -137,7 +137,12 @@ def _write_days(df: DataFrame, path: str) -> None:
     )
 
 
-def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: ReferenceCache):
+# Calendar days a tick of a day without reference data is held, counted back
+# from the newest day whose reference data is loaded.
+HOLD_DAYS = 3
+
+
+def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: ReferenceCache, hold_days: int = HOLD_DAYS):
     """The ``foreachBatch`` sink of the quote stream."""
     minute_schema = None
 
@@ -150,6 +155,10 @@ def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: Refer
         pending_days = {r[0] for r in pending.select("trade_day").distinct().collect()}
         ref.refresh_for(days | pending_days)
         known = sorted(ref.valid_days)
+        if known:
+            # Held minutes of a day that is well behind the newest loaded day are dropped.
+            age = F.datediff(day_date(F.lit(known[-1])), day_date("trade_day"))
+            pending = pending.where(F.coalesce(age <= hold_days, F.lit(False)))
 
         ready = updates.where(F.col("trade_day").isin(known)).unionByName(
             pending.where(F.col("trade_day").isin(known))
@@ -197,6 +206,7 @@ def start_quote_stream(
     out: str,
     available_now: bool = True,
     max_files: int | None = None,
+    hold_days: int = HOLD_DAYS,
 ):
     """Start the quote stream and its quarantine sink; returns (paths, [queries])."""
     paths = QuoteStreamPaths(out)
@@ -208,7 +218,7 @@ def start_quote_stream(
     )
     minutes = stream_minute_last(S.clean_ticks(lines), MINUTE_LATENESS_WATERMARK)
     ref = ReferenceCache(spark, products_path, members_path, daily_path)
-    main = run_stream(minutes, quote_batch_handler(spark, paths, ref), paths.checkpoint, "update", available_now)
+    main = run_stream(minutes, quote_batch_handler(spark, paths, ref, hold_days), paths.checkpoint, "update", available_now)
     return paths, [quarantine, main]
 
 
