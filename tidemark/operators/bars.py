@@ -142,21 +142,32 @@ def ticks_per_minute(ticks: DataFrame) -> DataFrame:
     )
 
 
-def event_time_advance(ticks: DataFrame) -> DataFrame:
+# Width of the arrival-order buckets that split one stock-day of ticks.
+SEQ_BUCKET = 100_000
+
+
+def event_time_advance(ticks: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     """How far each tick moves its stock's greatest event time of the day, in arrival order.
 
     NULL for the day's first tick; negative when the tick is older than one
-    already seen. The window is per (stock, day), ordered by ``seq``.
+    already seen. A stock-day of a hot stock can hold a large share of all
+    ticks, so the running maximum is taken in two levels: within buckets of
+    ``bucket`` consecutive seq values, and across a stock-day's buckets from
+    one maximum per bucket. No window holds more than one bucket of ticks.
     """
-    w = (
-        Window.partitionBy("stock_code", "trade_day")
+    t = millis_of_day("realtime")
+    timed = ticks.select("seq", "stock_code", "trade_day", "realtime", t.alias("_t"), F.floor(F.col("seq") / bucket).alias("_b"))
+    in_bucket = (
+        Window.partitionBy("stock_code", "trade_day", "_b")
         .orderBy("seq")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    t = millis_of_day("realtime")
-    return ticks.select(
-        "seq", "stock_code", "trade_day", "realtime",
-        (t - F.max(t).over(w)).cast("long").alias("advance_ms"),
+    before = Window.partitionBy("stock_code", "trade_day").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = timed.groupBy("stock_code", "trade_day", "_b").agg(F.max("_t").alias("_bmax"))
+    carry = per_bucket.select("stock_code", "trade_day", "_b", F.max("_bmax").over(before).alias("_carry"))
+    seen = F.greatest(F.max("_t").over(in_bucket), F.col("_carry"))
+    return timed.join(carry, ["stock_code", "trade_day", "_b"], "inner").select(
+        "seq", "stock_code", "trade_day", "realtime", (F.col("_t") - seen).cast("long").alias("advance_ms")
     )
 
 

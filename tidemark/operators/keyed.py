@@ -12,22 +12,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ("id", "name", "age", "loc", "data_dt")
 WRITE_OPS = ("insert", "upsert", "insert_overwrite")
 
 
-def precombine_order() -> list[Column]:
-    """Newest version first: greatest data_dt, then age, name, loc; NULL counts as smallest."""
-    return [F.col(c).desc_nulls_last() for c in ("data_dt", "age", "name", "loc")]
+PRECOMBINE_ORDER = ("data_dt", "age", "name", "loc")
 
 
-def precombine(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-    """Keep one row per key within a batch: the first by ``order`` (default: precombine_order)."""
-    w = Window.partitionBy(*keys).orderBy(*(order or precombine_order()))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def precombine(df: DataFrame, keys: Sequence[str], order: Sequence[str] = PRECOMBINE_ORDER) -> DataFrame:
+    """Keep one row per key within a batch: the greatest by ``order``, NULL counting as smallest.
+
+    A ``max_by`` aggregate, combined map-side, so a key repeated in a third
+    of a batch still costs one row per task before the shuffle. Exact
+    repeats collapse.
+    """
+    cols = [c for c in df.columns if c not in keys]
+    newest = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order]))
+    return df.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,15 +29,20 @@ def explode_tokens(df: DataFrame, col: str, sep: str, name: str = "token") -> Da
     return df.withColumn(name, F.explode(F.split(F.col(col), sep, -1)))
 
 
-def line_pairs(texts: DataFrame, col: str = "text") -> DataFrame:
+def line_pairs(texts: DataFrame, col: str = "text", id_col: str | None = None) -> DataFrame:
     """(key, value) pairs: first and second space-separated piece of each line.
 
     Trailing spaces are dropped first (trailing empty pieces do not count);
-    lines with fewer than two pieces are skipped.
+    lines with fewer than two pieces are skipped. With ``id_col`` each pair
+    also carries (``id_col``, ``line_no``), a unique tiebreak that lets a
+    range-partitioned sort split even a heavily repeated pair.
     """
-    lines = texts.where(F.col(col).isNotNull()).select(F.explode(F.split(F.col(col), "\n", -1)).alias("line"))
-    pieces = lines.select(F.split(F.regexp_replace("line", " +\\z", ""), " ", -1).alias("p"))
-    return pieces.where(F.size("p") >= 2).select(F.get("p", 0).alias("key"), F.get("p", 1).alias("value"))
+    base = texts.where(F.col(col).isNotNull())
+    ids = [id_col] if id_col else []
+    lines = base.select(*ids, F.posexplode(F.split(F.col(col), "\n", -1)).alias("line_no", "line"))
+    pieces = lines.select(*ids, "line_no", F.split(F.regexp_replace("line", " +\\z", ""), " ", -1).alias("p"))
+    keep = [*ids, "line_no"] if id_col else []
+    return pieces.where(F.size("p") >= 2).select(F.get("p", 0).alias("key"), F.get("p", 1).alias("value"), *keep)
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:

@@ -51,8 +51,14 @@ def word_count_single_space(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
-    pairs = text.line_pairs(_texts(spark, root))
-    return text.with_position(pairs, ["key", "value"]).select("pos", "key", "value")
+    """All (key, value) pairs of document lines sorted by key, then value, numbered from 1.
+
+    Equal pairs are ordered by document and line, which lets the range
+    partitioner spread a repeated pair over several tasks.
+    """
+    docs = spread(read_table(spark, root, "documents", ["doc_id", "text"]))
+    pairs = text.line_pairs(docs, id_col="doc_id")
+    return text.with_position(pairs, ["key", "value", "doc_id", "line_no"]).select("pos", "key", "value")
 
 
 def write_word_counts(spark: SparkSession, root: str, dest: str) -> None:
@@ -150,3 +156,13 @@ CONDITIONAL_SUM_SQL = """
 SELECT CAST(sum(CASE WHEN chg_pct >= 9.9 THEN 1 ELSE 0 END) AS BIGINT) AS limit_up_days, count(*) AS rows_in_range
 FROM daily_bars WHERE adjust_type = 0 AND trade_dt BETWEEN 20250101 AND 20250530
 """
+
+SORT_BY_KEY_SQL = """
+WITH lines AS (
+  SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL
+), pieces AS (
+  SELECT string_split(regexp_replace(line, ' +$', ''), ' ') AS p FROM lines
+)
+SELECT row_number() OVER (ORDER BY p[1], p[2]) AS pos, p[1] AS key, p[2] AS value
+FROM pieces WHERE len(p) >= 2
+"""

@@ -315,3 +315,16 @@ SELECT product_code, product_name, trade_day, CAST(trade_time AS INTEGER) AS tra
        amount, total_amount
 FROM levels
 """
+
+EVENT_TIME_ADVANCE_SQL = _PARSED_TICKS_CTE + """
+, timed AS (
+  SELECT seq, stock_code, trade_day, realtime,
+         CAST((realtime // 10000000) * 3600000 + ((realtime // 100000) % 100) * 60000
+              + ((realtime // 1000) % 100) * 1000 + realtime % 1000 AS BIGINT) AS t
+  FROM parsed
+)
+SELECT seq, stock_code, trade_day, realtime,
+       t - max(t) OVER (PARTITION BY stock_code, trade_day ORDER BY seq
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS advance_ms
+FROM timed
+"""
