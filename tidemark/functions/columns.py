@@ -32,7 +32,7 @@ def nan_to_null(c: Column | str) -> Column:
 
 def is_integer_text(c: Column) -> Column:
     """True when the text is a base-10 integer: optional minus sign and digits only."""
-    return c.rlike(r"^-?[0-9]+$")
+    return c.rlike(r"^-?[0-9]+\z")
 
 
 def scale_price(raw: Column) -> Column:
@@ -99,7 +99,7 @@ def day_date(day_int: Column | str) -> Column:
 def text_day_date(text: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; NULL when missing or not a valid day."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.to_date(F.try_to_timestamp(c, F.lit("yyyyMMdd"))))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.to_date(F.try_to_timestamp(c, F.lit("yyyyMMdd"))))
 
 
 def day_int(date: Column | str) -> Column:

@@ -47,7 +47,7 @@ def delete_keys(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> D
 def overwrite_partitions(target: DataFrame, rows: DataFrame, part: str) -> DataFrame:
     """Replace only the partitions present in ``rows``; other partitions stay untouched."""
     parts = rows.select(part).distinct()
-    return target.join(F.broadcast(parts), part, "left_anti").unionByName(rows)
+    return target.join(parts, part, "left_anti").unionByName(rows)
 
 
 def snapshot(changes: DataFrame, keys: Sequence[str], commit_col: str = "_commit") -> DataFrame:
@@ -111,7 +111,7 @@ def replay_upsert_partitioned(changes: DataFrame) -> DataFrame:
         .groupBy("loc")
         .agg(F.max("commit_time").alias("_wiped_at"))
     )
-    kept = final.join(F.broadcast(wipes), "loc", "left").where(
+    kept = final.join(wipes, "loc", "left").where(
         (F.col("r.op") != "delete")
         & (F.col("_wiped_at").isNull() | (F.col("r.commit_time") >= F.col("_wiped_at")))
     )

@@ -328,3 +328,23 @@ SELECT seq, stock_code, trade_day, realtime,
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS advance_ms
 FROM timed
 """
+
+TICK_REJECTS_SQL = """
+WITH split_lines AS (SELECT seq, value, string_split(value, chr(1)) AS f FROM tick_feed)
+SELECT seq, value, reject_reason FROM (
+  SELECT seq, value,
+         CASE WHEN len(f) < 21 THEN 'too_few_fields'
+              WHEN NOT regexp_full_match(f[4], '-?[0-9]+') THEN 'field_3_not_integer'
+              WHEN NOT regexp_full_match(f[8], '-?[0-9]+') THEN 'field_7_not_integer'
+              WHEN NOT regexp_full_match(f[9], '-?[0-9]+') THEN 'field_8_not_integer'
+              WHEN NOT regexp_full_match(f[10], '-?[0-9]+') THEN 'field_9_not_integer'
+              WHEN NOT regexp_full_match(f[11], '-?[0-9]+') THEN 'field_10_not_integer'
+              WHEN NOT regexp_full_match(f[12], '-?[0-9]+') THEN 'field_11_not_integer'
+              WHEN NOT regexp_full_match(f[13], '-?[0-9]+') THEN 'field_12_not_integer'
+              WHEN NOT regexp_full_match(f[14], '-?[0-9]+') THEN 'field_13_not_integer'
+              WHEN NOT regexp_full_match(f[20], '-?[0-9]+') THEN 'field_19_not_integer'
+              WHEN NOT regexp_full_match(f[21], '-?[0-9]+') THEN 'field_20_not_integer'
+         END AS reject_reason
+  FROM split_lines
+) WHERE reject_reason IS NOT NULL
+"""
