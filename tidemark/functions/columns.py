@@ -168,6 +168,21 @@ def store_key(kind: str = STOCK_KIND) -> Column:
     return F.concat(F.lit("69" + kind), F.substring(F.md5(F.lit("")), 9, 16))
 
 
+_ARRIVAL_STEP = Decimal(10**20)
+
+
+def arrival_key(realtime: Column | str = "realtime", seq: Column | str = "seq") -> Column:
+    """One decimal(38,0) that orders ticks by (realtime, seq).
+
+    Any long seq spans less than 10^20, so ``realtime x 10^20 + seq`` keeps the
+    pair order exactly. A single fixed-width key lets ``max_by`` run in a hash
+    aggregate instead of sorting the ticks.
+    """
+    r = F.col(realtime) if isinstance(realtime, str) else realtime
+    q = F.col(seq) if isinstance(seq, str) else seq
+    return (r.cast("decimal(38,0)") * F.lit(_ARRIVAL_STEP) + q.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def bar_gain(price: Column, pre_close: Column) -> Column:
     """Stock bar gain: round(price / pre_close, 6) - 1, NULL when pre_close is 0."""
     ratio = F.try_divide(price, F.when(pre_close != 0, pre_close))

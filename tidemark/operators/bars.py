@@ -1,8 +1,9 @@
 """Ticks to minute bars, cross-sections and end-of-day rows.
 
 Shuffle plan: the last tick of each (stock, day, minute) is a ``max_by``
-aggregate, which Spark combines map-side before the exchange, so a hot stock
-costs no more than its number of minutes. Everything after that works on
+hash aggregate on one fixed-width arrival key, which Spark combines map-side
+before the exchange without sorting the ticks, so a hot stock costs no more
+than its number of minutes. Everything after that works on
 bars, which are bounded by ~240 per stock and day whatever the tick rate, and
 is windowed per (stock, day).
 """
@@ -12,21 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import bar_gain, millis_of_day, minute_of
+from tidemark.functions.columns import arrival_key, bar_gain, millis_of_day, minute_of
 
 _TICK_FIELDS = ("seq", "realtime", "pre_close", "open", "high", "low", "price", "volume", "amount")
 BAR_KEY = ("stock_code", "trade_day", "trade_time")
 
 
+def _last_by_arrival(df: DataFrame, keys, fields) -> DataFrame:
+    """Per key, the fields of the row with the greatest (realtime, seq), as a hash aggregate."""
+    keyed = df.withColumn("_k", arrival_key())
+    return keyed.groupBy(*keys).agg(*[F.max_by(c, "_k").alias(c) for c in fields])
+
+
 def minute_last(ticks: DataFrame) -> DataFrame:
     """Last tick of each stock, day and minute: greatest realtime, then greatest seq."""
-    last = F.max_by(F.struct(*_TICK_FIELDS), F.struct("realtime", "seq"))
-    return (
-        ticks.withColumn("trade_time", minute_of("realtime"))
-        .groupBy(*BAR_KEY)
-        .agg(last.alias("t"))
-        .select(*BAR_KEY, *[F.col(f"t.{c}").alias(c) for c in _TICK_FIELDS])
-    )
+    return _last_by_arrival(ticks.withColumn("trade_time", minute_of("realtime")), BAR_KEY, _TICK_FIELDS)
 
 
 def _day_window(order: str = "trade_time") -> Window:
@@ -103,23 +104,18 @@ def stock_eod(last_ticks: DataFrame) -> DataFrame:
     Works from ``minute_last`` rows (or raw ticks with a ``trade_time``):
     the day's last tick is the last tick of its last minute.
     """
-    last = F.max_by(
-        F.struct("open", "high", "low", "price", "pre_close", "volume"),
-        F.struct("realtime", "seq"),
+    last = _last_by_arrival(
+        last_ticks, ["stock_code", "trade_day"], ["open", "high", "low", "price", "pre_close", "volume"]
     )
-    return (
-        last_ticks.groupBy("stock_code", "trade_day")
-        .agg(last.alias("t"))
-        .select(
-            "stock_code",
-            "trade_day",
-            F.col("t.open").alias("open_price"),
-            F.col("t.high").alias("high_price"),
-            F.col("t.low").alias("low_price"),
-            F.col("t.price").alias("close_price"),
-            F.col("t.pre_close").alias("pre_close_price"),
-            F.col("t.volume").alias("volume"),
-        )
+    return last.select(
+        "stock_code",
+        "trade_day",
+        F.col("open").alias("open_price"),
+        F.col("high").alias("high_price"),
+        F.col("low").alias("low_price"),
+        F.col("price").alias("close_price"),
+        F.col("pre_close").alias("pre_close_price"),
+        "volume",
     )
 
 
