@@ -88,3 +88,25 @@ def test_snapshot_feed_stream_keeps_state_across_restarts(spark, data_dir):
     expected = feeds.snapshot_feed(spark, root).drop("current_time").select(*got.columns)
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_quote_cache_and_legacy_stream_equal_batch(spark, data_dir):
+    from tidemark.functions.columns import stock_symbol
+    from tidemark.operators import bars as B
+    from tidemark.sources import ticks as S
+    from tidemark.streaming.store import latest_by_key
+
+    root = _root(data_dir)
+    cache = streams.realtime_quote_cache(spark, root)
+    ticks = quotes.clean_ticks(spark, root).withColumn("field", stock_symbol("stock_code"))
+    newest = latest_by_key(
+        ticks.select("field", "stock_code", "trade_day", "realtime", "seq", "price", "pre_close"),
+        ["field"], ["trade_day", "realtime", "seq"],
+    )
+    expected = QS.quote_entries(newest)
+    assert cache.exceptAll(expected).count() == 0 and expected.exceptAll(cache).count() == 0
+
+    legacy = streams.legacy_tick_stream(spark, root)
+    parsed, _ = S.ingest_ticks(spark.read.parquet(f"{root}/tick_feed.parquet").select("seq", "value"))
+    batch = B.with_previous_bar(B.minute_last(parsed)).select(*legacy.columns)
+    assert legacy.exceptAll(batch).count() == 0 and batch.exceptAll(legacy).count() == 0
