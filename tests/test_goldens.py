@@ -222,3 +222,27 @@ def test_keyed_replays(spark):
     assert part == {(2, "sh"): "c1", (3, "gz"): "c2", (4, "bj"): "c4"}
     commits = [r.commit_time for r in keyed.list_commits(ch).orderBy("rank").collect()]
     assert commits == ["c4", "c3", "c2", "c1"]
+
+
+def test_route_messages(spark):
+    from tidemark.sources.files import route_messages
+
+    # Made-up topic messages: JSON, plain text, an unsubscribed topic and a line with no separator.
+    lines = spark.createDataFrame(
+        [("quote.sh\x01{\"code\":\"600000.SH\"}",), ("quote.sz\x01plain text\x01with separator",),
+         ("news\x01{}",), ("no separator",)], "value string")
+    routed, rejects = route_messages(lines, ["quote."], {"quote.sh": "sh_sink", "*": "any_sink"})
+    got = {r.topic: (r.route, r.payload, None if r.json is None else dict(r.json)) for r in routed.collect()}
+    assert got == {
+        "quote.sh": ("sh_sink", '{"code":"600000.SH"}', {"code": "600000.SH"}),
+        "quote.sz": ("any_sink", "plain text\x01with separator", None),
+    }
+    assert [r.value for r in rejects.collect()] == ["no separator"]
+
+
+def test_audit_columns(spark):
+    from tidemark.sources.files import with_audit_columns
+
+    df = spark.createDataFrame([("A", float("nan"))], "Code string, Value double")
+    out = with_audit_columns(df, ["Code"]).collect()[0]
+    assert out.code == "A" and out.value is None and len(out.id) == 20 and out.update_time is not None
