@@ -246,3 +246,23 @@ def test_audit_columns(spark):
     df = spark.createDataFrame([("A", float("nan"))], "Code string, Value double")
     out = with_audit_columns(df, ["Code"]).collect()[0]
     assert out.code == "A" and out.value is None and len(out.id) == 20 and out.update_time is not None
+
+
+def test_upserts_global_and_partitioned(spark):
+    cols = "id long, name string, age long, loc string, data_dt string"
+    base = spark.createDataFrame([(i, f"n{i}", 20 + i, "sh" if i % 2 else "bj", "2025-01-01") for i in range(1, 11)], cols)
+    updates = spark.createDataFrame(
+        [(1, "n1", 40, "sh", "2025-01-01"), (2, "n2", 41, "bj", "2025-01-02"), (3, "n3", 42, "gz", "2025-01-02")], cols)
+    assert keyed.upsert(base, updates, ["id"]).count() == 10
+    part = keyed.upsert_partitioned(base, updates, ["id"], "loc")
+    assert part.count() == 11
+    assert {r.loc for r in part.where("id = 3").collect()} == {"sh", "gz"}
+
+
+def test_gain_variants(spark):
+    from tidemark.functions.columns import with_change
+
+    df = spark.createDataFrame([(Decimal("19.9999"), Decimal("200.0000"))], "price decimal(18,4), pre_close decimal(18,4)")
+    bar = float(with_change(df, "bar").first().gain)
+    quote = float(with_change(df, "quote").first().gain)
+    assert bar == -0.9 and quote == -90.0001

@@ -195,6 +195,33 @@ def index_gain(price: Column, pre_close: Column) -> Column:
     return (F.round(ratio, 4) - F.lit(1)).cast("decimal(18,4)")
 
 
+def quote_gain(price: Column, pre_close: Column) -> Column:
+    """Latest-quote gain in percent: round((price - pre_close) / pre_close, 6) x 100; 0 when pre_close is 0."""
+    return F.when(pre_close == 0, F.lit(0)).otherwise(F.round(F.try_divide(price - pre_close, pre_close), 6) * F.lit(100))
+
+
+def snapshot_change(price: Column, pre_close: Column) -> Column:
+    """Snapshot change as a fraction, (price - pre_close) / pre_close; NULL when pre_close is 0."""
+    return F.try_divide(price - pre_close, F.when(pre_close != 0, pre_close))
+
+
+def board_gain(price: Column, pre_close: Column) -> Column:
+    """Board-scan change in percent as a double; NULL when pre_close is 0."""
+    return snapshot_change(price.cast("double"), pre_close.cast("double")) * 100
+
+
+GAIN_VARIANTS = {"bar": bar_gain, "index": index_gain, "quote": quote_gain, "snapshot": snapshot_change, "board": board_gain}
+
+
+def with_change(df, variant: str = "bar", price: str = "price", pre_close: str = "pre_close"):
+    """Adds ``change = price - pre_close`` and ``gain`` by one of the gain formulas.
+
+    The formulas are not interchangeable: they round at different points.
+    """
+    p, c = F.col(price), F.col(pre_close)
+    return df.withColumn("change", p - c).withColumn("gain", GAIN_VARIANTS[variant](p, c))
+
+
 def stable_id(*cols: Column | str) -> Column:
     """A row id that depends only on the business key: 20 hex characters of SHA-256."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("\u0000")) for c in cols]

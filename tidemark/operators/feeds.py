@@ -36,6 +36,11 @@ def trading_day_ticks(ticks: DataFrame, products: DataFrame) -> DataFrame:
     return ticks.join(F.broadcast(valid_trade_days(products)), "trade_day", "left_semi")
 
 
+def for_run_day(ticks: DataFrame, day: int) -> DataFrame:
+    """Ticks of one trading day; on a day-partitioned table the filter prunes partitions."""
+    return ticks.where(F.col("trade_day") == F.lit(day))
+
+
 def replay_messages(lines: DataFrame) -> DataFrame:
     """Messages for a topic: key = field 4 of the line (NULL with fewer than 5 fields), value = line."""
     fields = split_fields(F.col("value"))

@@ -371,3 +371,19 @@ def pct_rank(df: DataFrame, col: str, by: str | Sequence[str], name: str = "pct_
     return df.withColumn(
         name, F.when(F.col(col).isNotNull(), avg_rank / F.count(col).over(w_all))
     )
+
+
+def with_lags(df: DataFrame, col: str, offsets=(1, 2), by: str = "stock_code", order: str = "trade_dt") -> DataFrame:
+    """``lag1``, ``lag2``, ...: the value 1, 2, ... rows back in each series (NULL if absent)."""
+    w = Window.partitionBy(by).orderBy(order)
+    for k in offsets:
+        df = df.withColumn(f"lag{k}", F.lag(col, k).over(w))
+    return df
+
+
+def carry_forward(df: DataFrame, col: str, by, order: str, fallback: str | None = None, name: str | None = None) -> DataFrame:
+    """Last non-NULL ``col`` so far in each group, else ``fallback``, else 0."""
+    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last(col, ignorenulls=True).over(w)
+    parts = [carried] + ([F.col(fallback)] if fallback else []) + [F.lit(0)]
+    return df.withColumn(name or col, F.coalesce(*parts))

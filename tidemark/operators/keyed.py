@@ -39,6 +39,17 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return target.join(updates.select(*keys).distinct(), list(keys), "left_anti").unionByName(updates)
 
 
+def upsert_partitioned(target: DataFrame, updates: DataFrame, keys: Sequence[str], part: str,
+                       order: Sequence[str] = PRECOMBINE_ORDER) -> DataFrame:
+    """Precombine a batch, then upsert it keyed by ``keys`` within each ``part`` partition.
+
+    Keys are unique only within a partition, so a record that moves to
+    another partition leaves its old row in place.
+    """
+    batch = precombine(updates, [*keys, part], order)
+    return upsert(target, batch.select(*target.columns), [*keys, part])
+
+
 def delete_keys(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove stored rows matching a delete on all key columns."""
     return target.join(deletes.select(*keys).distinct(), list(keys), "left_anti")

@@ -146,6 +146,13 @@ def macd_cross_signals(candidates: DataFrame, metrics: DataFrame) -> DataFrame:
     ).where(F.col("direction").isNotNull())
 
 
+def equal_weights(picks: DataFrame, by=("fund_code", "trade_dt")) -> DataFrame:
+    """Weight 1/n for each of the n picks of a rebalance group."""
+    return picks.withColumn(
+        "weight", F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy(*by))
+    )
+
+
 def _equal_weights(picks: DataFrame) -> DataFrame:
     return picks.withColumn(
         "weight", F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy("fund_code", "trade_dt"))

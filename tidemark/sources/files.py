@@ -120,3 +120,38 @@ def route_messages(lines: DataFrame, subscriptions: Sequence[str], routes: dict[
     return ok.select(
         "topic", route.alias("route"), "payload", F.from_json("payload", "map<string,string>").alias("json")
     ), rejects
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as a stream of string values, with key, partition, offset and time.
+
+    Needs the Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        "partition",
+        "offset",
+        "timestamp",
+    )
+
+
+def publish_messages(df: DataFrame, target: str, topic: str | None = None, servers: str | None = None,
+                     key_col: str | None = None, value_col: str = "value") -> None:
+    """Publish message rows: to a Kafka topic when ``servers`` is given, else as text lines at ``target``."""
+    if servers:
+        cols = [F.col(value_col).cast("string").alias("value")]
+        if key_col:
+            cols.append(F.col(key_col).cast("string").alias("key"))
+        df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option(
+            "topic", topic or target
+        ).save()
+    else:
+        df.select(F.col(value_col).cast("string").alias("value")).write.mode("overwrite").text(target)
