@@ -163,7 +163,7 @@ def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: Refer
         ready = updates.where(F.col("trade_day").isin(known)).unionByName(
             pending.where(F.col("trade_day").isin(known))
         )
-        write_batch(ready, paths.minutes, batch_id)
+        write_batch(ready, paths.minutes, batch_id, partition_by="trade_day")
         write_batch(updates.where(~F.col("trade_day").isin(known)), paths.pending, batch_id)
         touched = sorted((days | pending_days) & set(known))
         updates.unpersist()
@@ -174,7 +174,7 @@ def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: Refer
 
 
 def minute_snapshot(spark: SparkSession, paths: QuoteStreamPaths, days: list[int] | None = None) -> DataFrame:
-    """Newest version of each stock minute in the minute store."""
+    """Newest version of each stock minute in the minute store (day folders outside ``days`` are pruned)."""
     store = spark.read.parquet(paths.minutes).drop("batch_id")
     if days is not None:
         store = store.where(F.col("trade_day").isin(days))

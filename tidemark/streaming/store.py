@@ -22,9 +22,16 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into the batch's own folder (a replay replaces it)."""
-    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's rows into the batch's own folder (a replay replaces it).
+
+    With ``partition_by`` the batch folder is split by that column, so readers
+    that filter on it prune whole folders.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_path(path, batch_id))
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
