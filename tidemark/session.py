@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 LOCAL_CONF = {
@@ -21,6 +22,37 @@ LOCAL_CONF = {
 }
 
 
+# Settings the jobs are written for on a large cluster. Shuffle sizes are left
+# to adaptive execution: it starts from many partitions, coalesces small ones
+# and splits skewed join partitions; scans read 256 MB splits.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def configure(spark: SparkSession, conf: dict[str, str] = CLUSTER_CONF) -> SparkSession:
+    """Apply runtime SQL settings to an existing session (static settings must be set at launch)."""
+    for key, value in conf.items():
+        try:
+            spark.conf.set(key, value)
+        except AnalysisException:
+            # A static setting of a running session; it belongs in the launch configuration.
+            continue
+    return spark
+
+
 def local_session(app: str = "tidemark", cores: str = "*", memory: str = "8g") -> SparkSession:
     """A local session configured like the cluster jobs expect (UTC, AQE on, no UI)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
