@@ -212,7 +212,7 @@ INDEX_MINUTE_COLUMNS = (
 
 
 def index_minute(frame: DataFrame) -> DataFrame:
-    """Contract columns of the index minute table."""
+    """The published columns of the index minute table."""
     return frame.select(*INDEX_MINUTE_COLUMNS)
 
 
