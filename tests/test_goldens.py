@@ -266,3 +266,29 @@ def test_gain_variants(spark):
     bar = float(with_change(df, "bar").first().gain)
     quote = float(with_change(df, "quote").first().gain)
     assert bar == -0.9 and quote == -90.0001
+
+
+def test_trailing_ranges_across_leap_days(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    # Made-up daily index history with a row on every calendar day, so the
+    # boundary days N years back matter.
+    start = dt.date(2019, 1, 1)
+    rows = []
+    for k in range(2300):
+        v = Decimal(1000 + (k * 37) % 101) + Decimal("0.1234567")
+        rows.append(("P", int((start + dt.timedelta(days=k)).strftime("%Y%m%d")), v + 1, v - 1, v))
+    eod = spark.createDataFrame(rows, "product_code string, trade_day int, high_price decimal(20,7), "
+                                      "low_price decimal(20,7), close_price decimal(20,7)")
+    query = [r[1] for r in rows[::11]] + [20240229, 20240301, 20250301]
+    days = spark.createDataFrame([("P", d, 1) for d in query], "product_code string, trade_day int, valid int")
+    got = {r.trade_day: r for r in I.trailing_high_low(days, eod).collect()}
+    hist = pd.DataFrame(rows, columns=["p", "d", "h", "l", "c"])
+    for d, r in got.items():
+        for years in (2, 5):
+            lo = int((pd.Timestamp(str(d)) - pd.DateOffset(years=years)).strftime("%Y%m%d"))
+            h = hist[(hist.d > lo) & (hist.d < d)]
+            assert r[f"high_{years}y"] == (max(h.h.max(), h.c.max()) if len(h) else None)
+            assert r[f"low_{years}y"] == (min(h.l.min(), h.c.min()) if len(h) else None)

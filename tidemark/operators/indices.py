@@ -15,13 +15,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.columns import index_gain, shift_years, stock_symbol
+from tidemark.functions.columns import day_date, index_gain, shift_years, stock_symbol
 
 
 def index_constituents(products: DataFrame, members: DataFrame) -> DataFrame:
@@ -260,72 +257,50 @@ def index_realtime(index_minutes: DataFrame) -> DataFrame:
     )
 
 
-_RANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("product_code", T.StringType()),
-        T.StructField("trade_day", T.IntegerType()),
-        T.StructField("high_2y", T.DoubleType()),
-        T.StructField("low_2y", T.DoubleType()),
-        T.StructField("high_5y", T.DoubleType()),
-        T.StructField("low_5y", T.DoubleType()),
-    ]
-)
-
-
-def _trailing_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per product: for each query day, high and low over history strictly inside (shifted day, day)."""
-    q = pdf[pdf["_kind"] == 0].sort_values("trade_day")
-    h = pdf[pdf["_kind"] == 1].sort_values("trade_day")
-    hd = h["trade_day"].to_numpy(dtype=np.int64)
-    hi = np.fmax(h["high"].to_numpy(dtype=float), h["close"].to_numpy(dtype=float))
-    lo = np.fmin(h["low"].to_numpy(dtype=float), h["close"].to_numpy(dtype=float))
-    days = q["trade_day"].to_numpy(dtype=np.int64)
-    out = {"product_code": q["product_code"].to_numpy(), "trade_day": days}
-    end = np.searchsorted(hd, days, side="left")
-    for years in (2, 5):
-        start = np.searchsorted(hd, q[f"_from{years}"].to_numpy(dtype=np.int64), side="right")
-        highs = np.full(len(days), np.nan)
-        lows = np.full(len(days), np.nan)
-        for i, (a, b) in enumerate(zip(start, end)):
-            if b > a:
-                highs[i] = np.nanmax(hi[a:b]) if not np.all(np.isnan(hi[a:b])) else np.nan
-                lows[i] = np.nanmin(lo[a:b]) if not np.all(np.isnan(lo[a:b])) else np.nan
-        out[f"high_{years}y"] = highs
-        out[f"low_{years}y"] = lows
-    return pd.DataFrame(out)
+# Fewest calendar days N years can span (no leap day crossed).
+_MIN_SPAN = {2: 730, 5: 1826}
 
 
 def trailing_high_low(products: DataFrame, eod: DataFrame) -> DataFrame:
     """Two- and five-year high and low of each valid product before each day.
 
     History rows lie strictly after the day shifted back N calendar years and
-    strictly before the day. One group per product holds its days and its EOD
-    history, bounded by the calendar span rather than by the data volume.
+    strictly before the day. N years span 730 or 731 days (1826 or 1827 for
+    five), so a fixed range frame of the shortest span covers all but at most
+    one day, which an equi join on that date adds. The window holds one
+    product's EOD history, bounded by the calendar; values stay decimal.
     """
-    days = products.where(F.col("valid") == 1).select(
-        "product_code",
-        "trade_day",
-        F.lit(0).alias("_kind"),
-        shift_years("trade_day", -2).alias("_from2"),
-        shift_years("trade_day", -5).alias("_from5"),
-        *[F.lit(None).cast("double").alias(c) for c in ("high", "low", "close")],
-    ).distinct()
+    epoch = F.lit("1970-01-01").cast("date")
     hist = eod.select(
         "product_code",
-        "trade_day",
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("int").alias("_from2"),
-        F.lit(None).cast("int").alias("_from5"),
-        F.col("high_price").cast("double").alias("high"),
-        F.col("low_price").cast("double").alias("low"),
-        F.col("close_price").cast("double").alias("close"),
+        F.datediff(day_date("trade_day"), epoch).alias("_n"),
+        F.greatest("high_price", "close_price").alias("_hi"),
+        F.least("low_price", "close_price").alias("_lo"),
     )
-    ranges = days.unionByName(hist).groupBy("product_code").applyInPandas(_trailing_ranges, _RANGE_SCHEMA)
-    return ranges.select(
-        "product_code",
-        "trade_day",
-        *[F.col(c).cast("decimal(20,7)").alias(c) for c in ("high_2y", "low_2y", "high_5y", "low_5y")],
+    days = products.where(F.col("valid") == 1).select("product_code", "trade_day").distinct()
+    days = days.withColumn("_n", F.datediff(day_date("trade_day"), epoch))
+    stacked = days.select("product_code", "trade_day", "_n", F.lit(None).cast(hist.schema["_hi"].dataType).alias("_hi"),
+                          F.lit(None).cast(hist.schema["_lo"].dataType).alias("_lo")).unionByName(
+        hist.select("product_code", F.lit(None).cast("int").alias("trade_day"), "_n", "_hi", "_lo")
     )
+    out = stacked
+    for years, span in _MIN_SPAN.items():
+        w = Window.partitionBy("product_code").orderBy("_n").rangeBetween(-(span - 1), -1)
+        out = out.withColumn(f"_whi{years}", F.max("_hi").over(w)).withColumn(f"_wlo{years}", F.min("_lo").over(w))
+    out = out.where(F.col("trade_day").isNotNull())
+    for years, span in _MIN_SPAN.items():
+        # The one date the fixed frame misses: N years back plus one day, when that is the shorter span.
+        shifted = F.datediff(day_date(shift_years("trade_day", -years)), epoch)
+        out = out.withColumn(f"_f{years}", F.when(shifted < F.col("_n") - span, F.col("_n") - span))
+        fringe = hist.select(
+            "product_code", F.col("_n").alias(f"_f{years}"), F.col("_hi").alias(f"_fhi{years}"), F.col("_lo").alias(f"_flo{years}")
+        )
+        out = out.join(fringe, ["product_code", f"_f{years}"], "left")
+    ranges = []
+    for y in _MIN_SPAN:
+        ranges.append(F.greatest(f"_whi{y}", f"_fhi{y}").cast("decimal(20,7)").alias(f"high_{y}y"))
+        ranges.append(F.least(f"_wlo{y}", f"_flo{y}").cast("decimal(20,7)").alias(f"low_{y}y"))
+    return out.select("product_code", "trade_day", *ranges)
 
 
 def index_new_high_low(index_minutes: DataFrame, ranges: DataFrame) -> DataFrame:
