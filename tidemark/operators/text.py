@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidemark.session import checkpoint_root
 
 # Characters that separate words: space, tab, newline, carriage return, form feed.
 WHITESPACE_RUN = "[ \\t\\n\\r\\f]+"
@@ -48,14 +49,26 @@ def line_pairs(texts: DataFrame, col: str = "text", id_col: str | None = None) -
 def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Sort globally and number the rows from 1 in that order.
 
-    The sort range-partitions the data; ``zipWithIndex`` then counts each
-    sorted partition once and numbers rows from per-partition offsets, so no
-    single task sees all rows.
+    The sort range-partitions the rows; each row's position is its sorted
+    partition's offset (a running sum over one count per partition, a table
+    as small as the partition count) plus its index inside the partition,
+    read from ``monotonically_increasing_id``. No task sees more than its own
+    partition, and rows never leave the JVM. The tagged rows are checkpointed
+    to the shared checkpoint folder first, so the counts and the positions
+    come from one materialisation even if a stage is recomputed.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order)
-    schema = T.StructType([T.StructField(name, T.LongType(), False), *ordered.schema.fields])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
-    return ordered.sparkSession.createDataFrame(indexed, schema)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
+    ).checkpoint()
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + local + 1).cast("long").alias(name), *df.columns
+    )
 
 
 def key_values_text(df: DataFrame, key: str, value: str) -> DataFrame:
