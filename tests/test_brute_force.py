@@ -183,3 +183,15 @@ def test_indicator_panel_matches_single_queries(spark, data_dir):
     assert mismatched.count() == 0
     assert batch.sorted_closes(spark, root).count() == panel.select("stock_code").distinct().count()
     assert feeds.board_scan(spark, root).count() > 0
+
+
+def test_cross_first_signals_equal_candidate_path(spark, data_dir):
+    from tidemark.operators import signals as sig
+    from tidemark.plans.research import daily_series
+
+    root = _root(data_dir)
+    metrics = ind.recursive_metrics(daily_series(spark, root), ["hist_s250", "hist_prev_s250"])
+    by_candidates = sig.macd_cross_signals(strategies.listed_holdings(spark, root), metrics)
+    by_crosses = strategies.macd_cross_signals(spark, root)
+    assert by_crosses.exceptAll(by_candidates).count() == 0
+    assert by_candidates.exceptAll(by_crosses).count() == 0

@@ -82,13 +82,11 @@ def trading_days(calendar: DataFrame, start: int, end: int) -> DataFrame:
     return calendar.where(F.col("trade_dt").between(start, end)).select("trade_dt").distinct()
 
 
-def holdings_as_of(holdings: DataFrame, days: DataFrame, end: int) -> DataFrame:
-    """Each fund's holdings as known on each day, from its newest report ending on or before it.
+def report_spans(holdings: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
+    """(reports, spans): distinct holding rows, and each fund report's validity [end_date, next end_date).
 
-    Report periods of a fund become validity intervals [end_date, next
-    end_date); each interval is expanded to its calendar days with
-    ``sequence`` and kept where ``days`` (a bounded calendar, broadcast) has
-    a trading day. Repeated holding rows collapse.
+    The last report of a fund stays valid up to ``end``. Both are small:
+    one row per holding line and one per (fund, report).
     """
     reports = holdings.select(
         "fund_code", F.col("end_date").try_cast("int").alias("end_date"), "symbol"
@@ -98,7 +96,18 @@ def holdings_as_of(holdings: DataFrame, days: DataFrame, end: int) -> DataFrame:
     nxt = F.lead("end_date").over(w)
     last_day = F.when(nxt.isNull(), F.lit(end)).otherwise(day_int(F.date_sub(day_date(nxt), 1)))
     spans = periods.select("fund_code", "end_date", day_date("end_date").alias("_from"), day_date(last_day).alias("_to"))
-    spans = spans.where(F.col("_from") <= F.col("_to"))
+    return reports, spans.where(F.col("_from") <= F.col("_to"))
+
+
+def holdings_as_of(holdings: DataFrame, days: DataFrame, end: int) -> DataFrame:
+    """Each fund's holdings as known on each day, from its newest report ending on or before it.
+
+    Report periods of a fund become validity intervals [end_date, next
+    end_date); each interval is expanded to its calendar days with
+    ``sequence`` and kept where ``days`` (a bounded calendar, broadcast) has
+    a trading day. Repeated holding rows collapse.
+    """
+    reports, spans = report_spans(holdings, end)
     expanded = spans.select(
         "fund_code", "end_date", F.explode(F.sequence("_from", "_to")).alias("_d")
     ).select("fund_code", "end_date", day_int("_d").alias("trade_dt")).join(F.broadcast(days.select("trade_dt").distinct()), "trade_dt", "inner")
@@ -131,19 +140,66 @@ def candidate_metrics(candidates: DataFrame, metrics: DataFrame, values: list[st
     )
 
 
+def _cross(h1, h2):
+    return F.when((h1 > 0) & (h2 < 0), F.lit("up")).when((h1 < 0) & (h2 > 0), F.lit("down"))
+
+
+def _targets(direction):
+    return F.when(direction == "up", F.lit(20000)).when(direction == "down", F.lit(0)).cast("long")
+
+
 def macd_cross_signals(candidates: DataFrame, metrics: DataFrame) -> DataFrame:
     """Entry (target 20,000) on an upward and exit (target 0) on a downward MACD signal-line cross.
 
     ``metrics`` carries hist_s250 and hist_prev_s250 per stock and bar day.
-    A cross needs strict sign change: touching zero is no cross.
+    A cross needs strict sign change: touching zero is no cross. This form
+    takes ready candidate rows; ``macd_cross_signals_from_reports`` avoids
+    expanding every holding to every day.
     """
     j = candidate_metrics(candidates, metrics, ["hist_s250", "hist_prev_s250"])
-    h1, h2 = F.col("hist_s250"), F.col("hist_prev_s250")
-    direction = F.when((h1 > 0) & (h2 < 0), F.lit("up")).when((h1 < 0) & (h2 > 0), F.lit("down"))
-    target = F.when(direction == "up", F.lit(20000)).when(direction == "down", F.lit(0)).cast("long")
+    direction = _cross(F.col("hist_s250"), F.col("hist_prev_s250"))
     return j.select(
-        "fund_code", "trade_dt", "symbol", direction.alias("direction"), target.alias("target_value")
+        "fund_code", "trade_dt", "symbol", direction.alias("direction"), _targets(direction).alias("target_value")
+    ).where(F.col("direction").isNotNull())
+
+
+def macd_cross_signals_from_reports(
+    holdings: DataFrame, listings: DataFrame, days: DataFrame, metrics: DataFrame, start: int, end: int
+) -> DataFrame:
+    """The same signals, starting from the crosses, which are rare, instead of from every holding-day.
+
+    A bar that crosses decides the signal for every trading day from its own
+    day until the stock's next bar. Those (stock, day) pairs are joined to
+    report validity intervals through the month they fall in: each interval
+    is split into its months (a quarter report spans about three), so the
+    join key is (stock, month) and only then the day range is checked. The
+    listing filter applies last, to crossing rows only.
+    """
+    bars = metrics.select(
+        "stock_code", "trade_dt", F.lead("trade_dt").over(Window.partitionBy("stock_code").orderBy("trade_dt")).alias("_next"),
+        _cross(F.col("hist_s250"), F.col("hist_prev_s250")).alias("direction"),
     ).where(F.col("direction").isNotNull())
+    last = F.when(F.col("_next").isNull(), day_date(F.lit(end))).otherwise(F.date_sub(day_date("_next"), 1))
+    cross_days = (
+        bars.select("stock_code", "direction", F.explode(F.sequence(day_date("trade_dt"), last)).alias("_d"))
+        .select("stock_code", "direction", day_int("_d").alias("trade_dt"))
+        .where(F.col("trade_dt").between(start, end))
+        .join(F.broadcast(days.select("trade_dt").distinct()), "trade_dt", "inner")
+        .withColumn("_month", F.floor(F.col("trade_dt") / 100))
+    )
+    reports, spans = report_spans(holdings, end)
+    months = spans.select(
+        "fund_code", "end_date", day_int("_to").alias("_to_day"),
+        F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("interval 1 month"))).alias("_m"),
+    ).select("fund_code", "end_date", "_to_day", (F.year("_m") * 100 + F.month("_m")).alias("_month"))
+    held = reports.withColumn("stock_code", stock_symbol("symbol")).join(months, ["fund_code", "end_date"], "inner")
+    hits = held.join(cross_days, ["stock_code", "_month"], "inner").where(
+        F.col("trade_dt").between(F.col("end_date"), F.col("_to_day"))
+    )
+    signals = hits.select(
+        "fund_code", "trade_dt", "symbol", "end_date", "direction", _targets(F.col("direction")).alias("target_value")
+    )
+    return listed_holdings(signals, listings).select("fund_code", "trade_dt", "symbol", "direction", "target_value")
 
 
 def equal_weights(picks: DataFrame, by=("fund_code", "trade_dt")) -> DataFrame:

@@ -50,9 +50,14 @@ def _month_end_candidates(spark: SparkSession, root: str, start: int, end: int)
     return sig.listed_holdings(sig.holdings_as_of(_holdings(spark, root), days, end), listings)
 
 
-def macd_cross_signals(spark: SparkSession, root: str) -> DataFrame:
+def macd_cross_signals(spark: SparkSession, root: str, start: int = HORIZON_START, end: int = HORIZON_END) -> DataFrame:
+    """Entry and exit targets for listed fund holdings on a MACD signal-line cross."""
     metrics = ind.recursive_metrics(daily_series(spark, root), ["hist_s250", "hist_prev_s250"])
-    return sig.macd_cross_signals(listed_holdings(spark, root), metrics)
+    calendar = read_table(spark, root, "trade_calendar", ["trade_dt"])
+    listings = read_table(spark, root, "listings", ["ts_code", "list_date", "delist_date"])
+    return sig.macd_cross_signals_from_reports(
+        _holdings(spark, root), listings, sig.trading_days(calendar, start, end), metrics, start, end
+    )
 
 
 def rsi_rebalance(spark: SparkSession, root: str, start: int = HORIZON_START, end: int = HORIZON_END) -> DataFrame:
