@@ -114,10 +114,11 @@ def index_minute_frame(
     pre_close, change, gain, amount, total_amount, member_bars, rising,
     falling, flat. ``member_bars`` counts members with a bar in that minute.
     """
-    cons = index_constituents(products, members)
-    prods = cons.select("trade_day", "product_code", "product_name", "divisor", "close_price").distinct()
-    mem = cons.where(F.col("stock_code").isNotNull()).select(
-        "trade_day", "product_code", "stock_code", "adj_share"
+    prods = products.where(F.col("valid") == 1).select(
+        "trade_day", "product_code", "product_name", "divisor", "close_price"
+    )
+    mem = members.select("trade_day", "product_code", "stock_code", "adj_share").join(
+        prods.select("trade_day", "product_code"), ["trade_day", "product_code"], "left_semi"
     )
     member_days = mem.select("stock_code", "trade_day").distinct()
     pcs = previous_close(member_days, daily)
