@@ -292,3 +292,35 @@ def test_trailing_ranges_across_leap_days(spark):
             h = hist[(hist.d > lo) & (hist.d < d)]
             assert r[f"high_{years}y"] == (max(h.h.max(), h.c.max()) if len(h) else None)
             assert r[f"low_{years}y"] == (min(h.l.min(), h.c.min()) if len(h) else None)
+
+
+def test_upsert_table_creates_then_merges(spark):
+    import tempfile
+
+    from tidemark.sources.files import upsert_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS upkeep_test LOCATION '{tempfile.mkdtemp(prefix='warehouse-')}'")
+    name = "upkeep_test.stock_list"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
+    assert upsert_table(spark, first, name, ["id"])
+    assert not upsert_table(spark, first.limit(0), name, ["id"])
+    upsert_table(spark, spark.createDataFrame([("b", 3), ("c", 4)], "id string, v int"), name, ["id"])
+    again = spark.createDataFrame([("b", 3), ("c", 4)], "id string, v int")
+    upsert_table(spark, again, name, ["id"])
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_publish_quote_tables_is_idempotent(spark, data_dir):
+    import os
+    import tempfile
+
+    from tidemark.plans import quotes
+
+    root = os.path.join(data_dir, "sf0.001")
+    dest = tempfile.mkdtemp(prefix="quote-tables-")
+    quotes.publish_quote_tables(spark, root, dest)
+    first = spark.read.parquet(f"{dest}/stock_minute_bars").count()
+    quotes.publish_quote_tables(spark, root, dest)
+    assert spark.read.parquet(f"{dest}/stock_minute_bars").count() == first == quotes.stock_minute_bars(spark, root).count()
+    assert spark.read.parquet(f"{dest}/index_eod").count() == quotes.index_eod(spark, root).count()

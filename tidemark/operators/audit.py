@@ -21,6 +21,11 @@ def monthly_gaps(df: DataFrame, code: str = "code", day: str = "day", exclude_li
     ).where((F.col("ct") != F.col("diff")) & ~F.col(code).like(exclude_like))
 
 
+def failing_series_count(gaps: DataFrame) -> DataFrame:
+    """One row: how many series fail the completeness check."""
+    return gaps.agg(F.count(F.lit(1)).alias("failing_series"))
+
+
 def yearly_counts(df: DataFrame, code: str = "code", day: str = "day") -> DataFrame:
     """Rows per series and year (day div 10000)."""
     return df.groupBy(code, F.floor(F.col(day) / 10000).cast("int").alias("year")).agg(

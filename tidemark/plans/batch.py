@@ -21,6 +21,11 @@ def completeness_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.monthly_gaps(_series(spark, root))
 
 
+def failing_series_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many monthly series fail the completeness audit."""
+    return audit.failing_series_count(completeness_audit(spark, root))
+
+
 def yearly_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.yearly_counts(_series(spark, root))
 

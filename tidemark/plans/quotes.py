@@ -13,6 +13,7 @@ from tidemark.operators import bars as B
 from tidemark.operators import feeds
 from tidemark.operators import indices as I
 from tidemark.sources import ticks as S
+from tidemark.sources.files import write_by_day
 from tidemark.sources.tables import read_table, spread
 
 
@@ -87,6 +88,22 @@ def trading_day_ticks(spark: SparkSession, root: str) -> DataFrame:
     return feeds.trading_day_ticks(clean_ticks(spark, root), products).select(*S.TICK_COLUMNS)
 
 
+def publish_quote_tables(spark: SparkSession, root: str, dest: str) -> None:
+    """Write bars, stock EOD, index minutes and index EOD under ``dest``, each partitioned by day.
+
+    Each table's rows are keyed within their day; rewriting the days present
+    makes a rerun leave the same tables.
+    """
+    last = B.minute_last(clean_ticks(spark, root))
+    bars = B.stock_minute_bars(last)
+    products, members, daily = _reference(spark, root)
+    frame = I.index_minute_frame(bars, products, members, daily)
+    write_by_day(bars, f"{dest}/stock_minute_bars")
+    write_by_day(B.stock_eod(last), f"{dest}/stock_eod")
+    write_by_day(I.index_minute(frame), f"{dest}/index_minute")
+    write_by_day(I.index_eod(frame), f"{dest}/index_eod")
+
+
 def _reference(spark: SparkSession, root: str):
     products = read_table(spark, root, "index_products")
     members = read_table(spark, root, "index_members")

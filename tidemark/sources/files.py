@@ -155,3 +155,39 @@ def publish_messages(df: DataFrame, target: str, topic: str | None = None, serve
         ).save()
     else:
         df.select(F.col(value_col).cast("string").alias("value")).write.mode("overwrite").text(target)
+
+
+def write_by_day(df: DataFrame, path: str, day_col: str = "trade_day") -> None:
+    """Write a day-partitioned table, replacing only the days present in ``df``.
+
+    Rows are keyed within their day, so rewriting a day is an idempotent
+    upsert of that day: a rerun or a replayed batch leaves the same table.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col)
+        .parquet(path)
+    )
+
+
+def upsert_table(spark: SparkSession, df: DataFrame, name: str, keys: Sequence[str]) -> bool:
+    """Create catalog table ``name`` from ``df`` if it is missing, else upsert ``df`` into it by ``keys``.
+
+    Empty input is skipped. The merged rows are checkpointed to the shared
+    checkpoint folder before the table is replaced, so the replacement never
+    reads the files it overwrites. Returns whether anything was written.
+    """
+    from tidemark.operators.keyed import upsert
+    from tidemark.session import checkpoint_root
+
+    if df.isEmpty():
+        return False
+    if not spark.catalog.tableExists(name):
+        df.write.saveAsTable(name)
+        return True
+    checkpoint_root(spark)
+    current = spark.table(name)
+    merged = upsert(current, df.select(*current.columns), list(keys)).checkpoint()
+    merged.write.mode("overwrite").saveAsTable(name)
+    return True

@@ -32,6 +32,7 @@ from tidemark.operators import bars as B
 from tidemark.operators import indices as I
 from tidemark.operators.feeds import valid_trade_days
 from tidemark.sources import ticks as S
+from tidemark.sources.files import write_by_day
 from tidemark.streaming.store import latest_by_key, read_store, run_stream, stream_files, write_batch
 
 TICK_DISORDER = "7 seconds"
@@ -127,16 +128,6 @@ class ReferenceCache:
         )
 
 
-def _write_days(df: DataFrame, path: str) -> None:
-    """Replace only the day partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_day")
-        .parquet(path)
-    )
-
-
 # Calendar days a tick of a day without reference data is held, counted back
 # from the newest day whose reference data is loaded.
 HOLD_DAYS = 3
@@ -185,13 +176,13 @@ def publish_days(spark: SparkSession, paths: QuoteStreamPaths, ref: ReferenceCac
     """Recompute and replace bars, stock EOD, index minutes and index EOD for ``days``."""
     last = minute_snapshot(spark, paths, days).persist()
     bars = B.stock_minute_bars(last).persist()
-    _write_days(bars, paths.table("stock_minute_bars"))
-    _write_days(B.stock_eod(last), paths.table("stock_eod"))
+    write_by_day(bars, paths.table("stock_minute_bars"))
+    write_by_day(B.stock_eod(last), paths.table("stock_eod"))
     products = ref.products().where(F.col("trade_day").isin(days))
     members = ref.members().where(F.col("trade_day").isin(days))
     frame = I.index_minute_frame(bars, products, members, ref.daily()).persist()
-    _write_days(I.index_minute(frame), paths.table("index_minute"))
-    _write_days(I.index_eod(frame), paths.table("index_eod"))
+    write_by_day(I.index_minute(frame), paths.table("index_minute"))
+    write_by_day(I.index_eod(frame), paths.table("index_eod"))
     frame.unpersist()
     bars.unpersist()
     last.unpersist()
