@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,3 +138,49 @@ def write_keyed(df: DataFrame, path: str, part: str = "loc") -> None:
         .partitionBy(part)
         .parquet(path)
     )
+
+
+def apply_commit(table: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id", "loc"), part: str = "loc") -> DataFrame:
+    """One commit applied to a keyed table partitioned by ``part``.
+
+    The batch is precombined per key; an ``insert_overwrite`` batch first
+    empties every partition it names; every batch key then replaces (write)
+    or removes (delete) the stored row with the same key.
+    """
+    commit = F.col("commit_time")
+    rows = precombine(batch, list(keys))
+    wiped = rows.where(F.col("op") == "insert_overwrite").select(part).distinct()
+    kept = table.join(wiped, part, "left_anti").join(rows.select(*keys), list(keys), "left_anti")
+    writes = rows.where(F.col("op") != "delete").select(*table.columns[:-1], commit.alias("_commit"))
+    return kept.select(*table.columns).unionByName(writes.select(*table.columns))
+
+
+def apply_commits(spark, changes: DataFrame, path: str, part: str = "loc") -> DataFrame:
+    """Apply every commit not yet applied, in commit order, writing one table version per commit.
+
+    Each version goes to ``path/version=<commit>`` and only then is the commit
+    appended to the timeline ``path/_timeline``, so a reader that takes the
+    newest commit of the timeline always sees a complete version, and a
+    rerun after a stop resumes after the last recorded commit. Commit times
+    are metadata (one value per commit) and are listed on the driver; each
+    version is read back from its files, which cuts the lineage.
+    """
+    base = path.rstrip("/")
+    timeline = f"{base}/_timeline"
+    schema = "id long, loc string, name string, age long, data_dt string, _commit string"
+    try:
+        done = [r[0] for r in spark.read.parquet(timeline).select("commit_time").collect()]
+    except AnalysisException:
+        done = []
+    current = (
+        spark.read.parquet(f"{base}/version={max(done)}").select(*[c.split()[0] for c in schema.split(", ")])
+        if done
+        else spark.createDataFrame([], schema)
+    )
+    todo = sorted(r[0] for r in changes.select("commit_time").distinct().collect() if r[0] not in set(done))
+    for commit in todo:
+        nxt = apply_commit(current, changes.where(F.col("commit_time") == commit), part=part)
+        nxt.write.mode("overwrite").partitionBy(part).parquet(f"{base}/version={commit}")
+        spark.createDataFrame([(commit,)], "commit_time string").write.mode("append").parquet(timeline)
+        current = spark.read.parquet(f"{base}/version={commit}").select(*[c.split()[0] for c in schema.split(", ")])
+    return current
