@@ -170,3 +170,32 @@ def event_time_advance(ticks: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
 def distinct_stocks_approx(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct stocks (one mergeable sketch per task)."""
     return ticks.agg(F.approx_count_distinct("stock_code", rsd).cast("double").alias("approx_stocks"))
+
+
+def minute_vwap(bars: DataFrame) -> DataFrame:
+    """Volume-weighted average price of each stock minute: minute amount / minute volume.
+
+    NULL when the minute traded no volume (or a correction made it negative).
+    """
+    ratio = F.col("amount").cast("decimal(20,0)") / F.col("volume").cast("decimal(20,0)")
+    vwap = F.when(F.col("volume") > 0, F.round(ratio, 4).cast("decimal(18,4)"))
+    return bars.select("stock_code", "trade_day", "trade_time", "price", "volume", "amount", vwap.alias("vwap"))
+
+
+def limit_touches(ticks: DataFrame) -> DataFrame:
+    """Per stock and day: whether a valid tick traded at or beyond its upper or lower limit, and when first.
+
+    ``ticks`` carries stock_code, trade_day, realtime, seq, price, upper_limit
+    and lower_limit. The first touch is the smallest (realtime, seq) among
+    touching ticks; a plain aggregate, combined map-side.
+    """
+    up = F.col("upper_limit").isNotNull() & (F.col("price") >= F.col("upper_limit"))
+    down = F.col("lower_limit").isNotNull() & (F.col("price") <= F.col("lower_limit"))
+    key = arrival_key()
+    return ticks.groupBy("stock_code", "trade_day").agg(
+        F.bool_or(up).alias("touched_upper"),
+        F.bool_or(down).alias("touched_lower"),
+        F.min_by(F.col("realtime"), F.when(up, key)).alias("first_upper_time"),
+        F.min_by(F.col("realtime"), F.when(down, key)).alias("first_lower_time"),
+        F.count(F.lit(1)).alias("ticks"),
+    )

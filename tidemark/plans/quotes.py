@@ -53,6 +53,18 @@ def stock_eod(spark: SparkSession, root: str) -> DataFrame:
     return B.stock_eod(clean_ticks(spark, root))
 
 
+def minute_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted average price of every stock minute bar."""
+    return B.minute_vwap(stock_minute_bars(spark, root))
+
+
+def limit_touches(spark: SparkSession, root: str) -> DataFrame:
+    """Which stocks traded at their daily price limits each day, and when they first did."""
+    lines = feed_lines(spark, root)
+    ticks = S.clean_ticks(lines).join(S.limit_prices(lines), "seq")
+    return B.limit_touches(ticks)
+
+
 def running_high_low(spark: SparkSession, root: str) -> DataFrame:
     return B.running_high_low(minute_last(spark, root))
 
@@ -365,3 +377,36 @@ SELECT seq, value, reject_reason FROM (
   FROM split_lines
 ) WHERE reject_reason IS NOT NULL
 """
+
+MINUTE_VWAP_SQL = _PARSED_TICKS_CTE + """
+, bars AS (
+  SELECT stock_code, trade_day, CAST(trade_time AS INTEGER) AS trade_time, price,
+         volume - coalesce(lag(volume) OVER w, 0) AS volume,
+         amount - coalesce(lag(amount) OVER w, 0) AS amount
+  FROM last_ticks WINDOW w AS (PARTITION BY stock_code, trade_day ORDER BY trade_time)
+)
+SELECT stock_code, trade_day, trade_time, price, volume, amount,
+       CASE WHEN volume > 0 THEN CAST(CAST(
+         CASE WHEN amount >= 0 THEN (CAST(amount AS HUGEINT) * 20000 + volume) // (2 * volume)
+              ELSE -((CAST(-amount AS HUGEINT) * 20000 + volume) // (2 * volume)) END
+       AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(18,4)) END AS vwap
+FROM bars
+"""
+
+LIMIT_TOUCHES_SQL = _PARSED_TICKS_CTE + """
+, limits AS (
+  SELECT seq,
+         CASE WHEN regexp_full_match(f[17], '-?[0-9]+') THEN CAST(CAST(f[17] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) END AS upper_limit,
+         CASE WHEN regexp_full_match(f[18], '-?[0-9]+') THEN CAST(CAST(f[18] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) END AS lower_limit
+  FROM split_lines
+), t AS (
+  SELECT c.*, l.upper_limit, l.lower_limit,
+         coalesce(c.price >= l.upper_limit, false) AS up, coalesce(c.price <= l.lower_limit, false) AS down
+  FROM clean c JOIN limits l USING (seq)
+)
+SELECT stock_code, trade_day, bool_or(up) AS touched_upper, bool_or(down) AS touched_lower,
+       arg_min(realtime, (realtime, seq)) FILTER (WHERE up) AS first_upper_time,
+       arg_min(realtime, (realtime, seq)) FILTER (WHERE down) AS first_lower_time,
+       count(*) AS ticks
+FROM t GROUP BY stock_code, trade_day
+"""

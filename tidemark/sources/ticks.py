@@ -22,6 +22,7 @@ MIN_FIELDS = 21
 F_REALTIME, F_CODE, F_DAY, F_STATE = 3, 4, 7, 8
 F_PRE_CLOSE, F_OPEN, F_HIGH, F_LOW, F_PRICE = 9, 10, 11, 12, 13
 F_VOLUME, F_AMOUNT = 19, 20
+F_UPPER_LIMIT, F_LOWER_LIMIT = 16, 17
 
 # Fields that must be base-10 integers for a line to parse.
 INTEGER_FIELDS = (F_REALTIME, F_DAY, F_STATE, F_PRE_CLOSE, F_OPEN, F_HIGH, F_LOW, F_PRICE, F_VOLUME, F_AMOUNT)
@@ -157,3 +158,14 @@ def clean_ticks(lines: DataFrame, value_col: str = "value", seq_col: str = "seq"
     """
     keep = F.coalesce(head_fields(F.col(value_col)).rlike(valid_line_pattern()), F.lit(False))
     return lines.where(keep).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col))).select(*TICK_COLUMNS)
+
+
+def limit_prices(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> DataFrame:
+    """(seq, upper_limit, lower_limit) of valid tick lines; NULL where a limit field is not an integer."""
+    keep = F.coalesce(head_fields(F.col(value_col)).rlike(valid_line_pattern()), F.lit(False))
+    fields = split_fields(F.col(value_col))
+    return lines.where(keep).select(
+        F.col(seq_col).alias("seq"),
+        scale_price(F.when(is_integer_text(_field(fields, F_UPPER_LIMIT)), _field(fields, F_UPPER_LIMIT))).alias("upper_limit"),
+        scale_price(F.when(is_integer_text(_field(fields, F_LOWER_LIMIT)), _field(fields, F_LOWER_LIMIT))).alias("lower_limit"),
+    )
