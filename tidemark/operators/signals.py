@@ -209,18 +209,12 @@ def equal_weights(picks: DataFrame, by=("fund_code", "trade_dt")) -> DataFrame:
     )
 
 
-def _equal_weights(picks: DataFrame) -> DataFrame:
-    return picks.withColumn(
-        "weight", F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy("fund_code", "trade_dt"))
-    )
-
-
 def rsi_rebalance(candidates: DataFrame, metrics: DataFrame, max_rank: float = 0.1, top: int = 10) -> DataFrame:
     """Up to ``top`` holdings per fund and day with the lowest RSI percentile (<= max_rank), equal weights."""
     j = candidate_metrics(candidates, metrics, ["rsi_rank_s250"]).where(F.col("rsi_rank_s250") <= max_rank)
     w = Window.partitionBy("fund_code", "trade_dt").orderBy("rsi_rank_s250", "symbol")
     picks = j.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top)
-    return _equal_weights(picks).select(
+    return equal_weights(picks).select(
         "fund_code", "trade_dt", "symbol", F.col("rsi_rank_s250").alias("rsi_rank"), "weight"
     )
 
@@ -246,7 +240,7 @@ def multi_factor_rebalance(candidates: DataFrame, metrics: DataFrame, top: int =
     scored = j.withColumn("score", score)
     w = Window.partitionBy("fund_code", "trade_dt").orderBy(F.col("score").desc(), F.col("symbol"))
     picks = scored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top)
-    return _equal_weights(picks).select("fund_code", "trade_dt", "symbol", "score", "weight")
+    return equal_weights(picks).select("fund_code", "trade_dt", "symbol", "score", "weight")
 
 
 def exit_signals(metrics: DataFrame) -> DataFrame:
