@@ -90,7 +90,7 @@ def test_snapshot_feed_stream_keeps_state_across_restarts(spark, data_dir):
     assert expected.exceptAll(got).count() == 0
 
 
-def test_quote_cache_and_legacy_stream_equal_batch(spark, data_dir):
+def test_quote_cache_and_minute_pair_stream_equal_batch(spark, data_dir):
     from tidemark.functions.columns import stock_symbol
     from tidemark.operators import bars as B
     from tidemark.sources import ticks as S
@@ -106,7 +106,7 @@ def test_quote_cache_and_legacy_stream_equal_batch(spark, data_dir):
     expected = QS.quote_entries(newest)
     assert cache.exceptAll(expected).count() == 0 and expected.exceptAll(cache).count() == 0
 
-    legacy = streams.legacy_tick_stream(spark, root)
+    pairs = streams.minute_pair_stream(spark, root)
     parsed, _ = S.ingest_ticks(spark.read.parquet(f"{root}/tick_feed.parquet").select("seq", "value"))
-    batch = B.with_previous_bar(B.minute_last(parsed)).select(*legacy.columns)
-    assert legacy.exceptAll(batch).count() == 0 and batch.exceptAll(legacy).count() == 0
+    batch = B.with_previous_bar(B.minute_last(parsed)).select(*pairs.columns)
+    assert pairs.exceptAll(batch).count() == 0 and batch.exceptAll(pairs).count() == 0

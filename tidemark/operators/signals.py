@@ -1,10 +1,9 @@
 """Screens, fund holdings as of a day, and rebalance signals.
 
 Each screen is a signal table over every symbol and day rather than a loop
-over symbols:
-indicators come from ``indicators`` per stock, holdings are expanded to the
-days they are known on, and picks are ranked per (fund, day) with
-``row_number``, a bounded per-group top-k.
+over symbols: indicators come from ``indicators`` per stock, holdings are
+expanded to the days they are known on, and picks are ranked per (fund, day)
+with ``row_number``, a bounded per-group top-k.
 """
 
 from __future__ import annotations

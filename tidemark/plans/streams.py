@@ -40,11 +40,12 @@ def quote_stream(spark: SparkSession, root: str, out: str | None = None) -> Data
     )
 
 
-def legacy_tick_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or run_folder(spark, "legacy_tick_stream")
-    store, q = QS.start_legacy_stream(spark, table_path(root, "tick_feed"), out)
+def minute_pair_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each stock minute's last tick paired with the same stock's previous minute that day, from a stream."""
+    out = out or run_folder(spark, "minute_pair_stream")
+    store, q = QS.start_minute_pair_stream(spark, table_path(root, "tick_feed"), out)
     _wait(q)
-    return QS.legacy_result(spark, store)
+    return QS.minute_pair_result(spark, store)
 
 
 def realtime_quote_cache(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -213,8 +213,8 @@ def start_quote_stream(
     return paths, [quarantine, main]
 
 
-def start_legacy_stream(spark: SparkSession, feed_path: str, out: str, available_now: bool = True):
-    """Older job: last tick per stock minute with no validity filter (7 s disorder)."""
+def start_minute_pair_stream(spark: SparkSession, feed_path: str, out: str, available_now: bool = True):
+    """Last tick per stock minute with no validity filter (7 s disorder), for pairing with the previous minute."""
     out = out.rstrip("/")
     lines = stream_files(spark, feed_path).select("seq", "value")
     ticks, _ = S.ingest_ticks(lines)
@@ -224,7 +224,7 @@ def start_legacy_stream(spark: SparkSession, feed_path: str, out: str, available
     return store, q
 
 
-def legacy_result(spark: SparkSession, store: str) -> DataFrame:
+def minute_pair_result(spark: SparkSession, store: str) -> DataFrame:
     """Each stored minute paired with the same stock's previous minute that day."""
     snap = latest_by_key(
         spark.read.parquet(store).drop("batch_id"), ["stock_code", "trade_day", "trade_time"], ["realtime", "seq"]
