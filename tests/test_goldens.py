@@ -196,6 +196,7 @@ def test_line_pairs_and_positions(spark):
 
 
 def _changes(spark):
+    # A made-up change log: four commits with repeats, a partition move, deletes and an overwrite.
     rows = [
         (1, "ann", 30, "sh", "2025-01-01", "insert", "c1"),
         (2, "bob", 31, "sh", "2025-01-01", "insert", "c1"),
