@@ -181,16 +181,16 @@ WITH split_lines AS (
 ), parsed AS (
   SELECT seq,
          f[5] AS stock_code,
-         CAST(f[8] AS INTEGER) AS trade_day,
-         CAST(f[4] AS INTEGER) AS realtime,
-         CAST(f[9] AS INTEGER) AS state,
-         CAST(CAST(f[10] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS pre_close,
-         CAST(CAST(f[11] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS open,
-         CAST(CAST(f[12] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS high,
-         CAST(CAST(f[13] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS low,
-         CAST(CAST(f[14] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS price,
-         CAST(f[20] AS BIGINT) AS volume,
-         CAST(f[21] AS BIGINT) AS amount
+         TRY_CAST(f[8] AS INTEGER) AS trade_day,
+         TRY_CAST(f[4] AS INTEGER) AS realtime,
+         TRY_CAST(f[9] AS INTEGER) AS state,
+         CAST(TRY_CAST(f[10] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS pre_close,
+         CAST(TRY_CAST(f[11] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS open,
+         CAST(TRY_CAST(f[12] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS high,
+         CAST(TRY_CAST(f[13] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS low,
+         CAST(TRY_CAST(f[14] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) AS price,
+         TRY_CAST(f[20] AS BIGINT) AS volume,
+         TRY_CAST(f[21] AS BIGINT) AS amount
   FROM split_lines
   WHERE len(f) >= 21
     AND regexp_full_match(f[4], '-?[0-9]+') AND regexp_full_match(f[8], '-?[0-9]+')
@@ -396,8 +396,8 @@ FROM bars
 LIMIT_TOUCHES_SQL = _PARSED_TICKS_CTE + """
 , limits AS (
   SELECT seq,
-         CASE WHEN regexp_full_match(f[17], '-?[0-9]+') THEN CAST(CAST(f[17] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) END AS upper_limit,
-         CASE WHEN regexp_full_match(f[18], '-?[0-9]+') THEN CAST(CAST(f[18] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) END AS lower_limit
+         CASE WHEN regexp_full_match(f[17], '-?[0-9]+') THEN CAST(TRY_CAST(f[17] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) END AS upper_limit,
+         CASE WHEN regexp_full_match(f[18], '-?[0-9]+') THEN CAST(TRY_CAST(f[18] AS DECIMAL(22,0)) / 10000 AS DECIMAL(18,4)) END AS lower_limit
   FROM split_lines
 ), t AS (
   SELECT c.*, l.upper_limit, l.lower_limit,
