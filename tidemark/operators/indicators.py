@@ -366,7 +366,8 @@ def pct_rank(df: DataFrame, col: str, by: str | Sequence[str], name: str = "pct_
     by = [by] if isinstance(by, str) else list(by)
     w_order = Window.partitionBy(*by).orderBy(F.col(col).asc_nulls_last())
     w_all = Window.partitionBy(*by)
-    w_tie = Window.partitionBy(*by, col)
+    # Ties: a range frame of exactly the current value, on the same partitioning, so no extra shuffle.
+    w_tie = w_order.rangeBetween(Window.currentRow, Window.currentRow)
     avg_rank = F.rank().over(w_order) + (F.count(F.lit(1)).over(w_tie) - 1) / 2.0
     return df.withColumn(
         name, F.when(F.col(col).isNotNull(), avg_rank / F.count(col).over(w_all))
