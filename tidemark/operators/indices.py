@@ -268,40 +268,37 @@ def trailing_high_low(products: DataFrame, eod: DataFrame) -> DataFrame:
     History rows lie strictly after the day shifted back N calendar years and
     strictly before the day. N years span 730 or 731 days (1826 or 1827 for
     five), so a fixed range frame of the shortest span covers all but at most
-    one day, which an equi join on that date adds. The window holds one
-    product's EOD history, bounded by the calendar; values stay decimal.
+    one day; a second frame of exactly that day adds it when the span is the
+    longer one. One window pass over one product's EOD history, bounded by
+    the calendar; values stay decimal.
     """
     epoch = F.lit("1970-01-01").cast("date")
     hist = eod.select(
         "product_code",
+        F.lit(None).cast("int").alias("trade_day"),
         F.datediff(day_date("trade_day"), epoch).alias("_n"),
         F.greatest("high_price", "close_price").alias("_hi"),
         F.least("low_price", "close_price").alias("_lo"),
     )
-    days = products.where(F.col("valid") == 1).select("product_code", "trade_day").distinct()
-    days = days.withColumn("_n", F.datediff(day_date("trade_day"), epoch))
-    stacked = days.select("product_code", "trade_day", "_n", F.lit(None).cast(hist.schema["_hi"].dataType).alias("_hi"),
-                          F.lit(None).cast(hist.schema["_lo"].dataType).alias("_lo")).unionByName(
-        hist.select("product_code", F.lit(None).cast("int").alias("trade_day"), "_n", "_hi", "_lo")
+    days = products.where(F.col("valid") == 1).select("product_code", "trade_day").distinct().select(
+        "product_code",
+        "trade_day",
+        F.datediff(day_date("trade_day"), epoch).alias("_n"),
+        F.lit(None).cast(hist.schema["_hi"].dataType).alias("_hi"),
+        F.lit(None).cast(hist.schema["_lo"].dataType).alias("_lo"),
     )
-    out = stacked
-    for years, span in _MIN_SPAN.items():
-        w = Window.partitionBy("product_code").orderBy("_n").rangeBetween(-(span - 1), -1)
-        out = out.withColumn(f"_whi{years}", F.max("_hi").over(w)).withColumn(f"_wlo{years}", F.min("_lo").over(w))
-    out = out.where(F.col("trade_day").isNotNull())
-    for years, span in _MIN_SPAN.items():
-        # The one date the fixed frame misses: N years back plus one day, when that is the shorter span.
-        shifted = F.datediff(day_date(shift_years("trade_day", -years)), epoch)
-        out = out.withColumn(f"_f{years}", F.when(shifted < F.col("_n") - span, F.col("_n") - span))
-        fringe = hist.select(
-            "product_code", F.col("_n").alias(f"_f{years}"), F.col("_hi").alias(f"_fhi{years}"), F.col("_lo").alias(f"_flo{years}")
-        )
-        out = out.join(fringe, ["product_code", f"_f{years}"], "left")
+    ordered = Window.partitionBy("product_code").orderBy("_n")
     ranges = []
-    for y in _MIN_SPAN:
-        ranges.append(F.greatest(f"_whi{y}", f"_fhi{y}").cast("decimal(20,7)").alias(f"high_{y}y"))
-        ranges.append(F.least(f"_wlo{y}", f"_flo{y}").cast("decimal(20,7)").alias(f"low_{y}y"))
-    return out.select("product_code", "trade_day", *ranges)
+    out = days.unionByName(hist)
+    for years, span in _MIN_SPAN.items():
+        inside = ordered.rangeBetween(-(span - 1), -1)
+        boundary = ordered.rangeBetween(-span, -span)
+        # The boundary day belongs to the range only when N years back is further than the shortest span.
+        longer = F.datediff(day_date(shift_years("trade_day", -years)), epoch) < F.col("_n") - span
+        hi = F.greatest(F.max("_hi").over(inside), F.when(longer, F.max("_hi").over(boundary)))
+        lo = F.least(F.min("_lo").over(inside), F.when(longer, F.min("_lo").over(boundary)))
+        ranges += [hi.cast("decimal(20,7)").alias(f"high_{years}y"), lo.cast("decimal(20,7)").alias(f"low_{years}y")]
+    return out.select("product_code", "trade_day", *ranges).where(F.col("trade_day").isNotNull())
 
 
 def index_new_high_low(index_minutes: DataFrame, ranges: DataFrame) -> DataFrame:
