@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import arrival_key, day_date, event_time, minute_of, stock_symbol, store_key
+from tidemark.functions.columns import day_date, event_time, minute_of, stock_symbol, store_key
 from tidemark.operators import bars as B
 from tidemark.operators import indices as I
 from tidemark.operators.feeds import valid_trade_days
@@ -46,20 +46,24 @@ def _timed(ticks: DataFrame) -> DataFrame:
 
 
 def stream_minute_last(ticks: DataFrame, watermark: str) -> DataFrame:
-    """Last tick per stock and one-minute event-time window, kept in the state store."""
+    """Last tick per stock and one-minute event-time window, kept in the state store.
+
+    One struct-valued ``max_by`` keeps each state row compact; measured
+    faster here than one ``max_by`` per field on a decimal arrival key.
+    """
+    last = F.max_by(F.struct(*_MINUTE_FIELDS), F.struct("realtime", "seq"))
     agg = (
         _timed(ticks)
         .where(F.col("event_ts").isNotNull())
-        .withColumn("_k", arrival_key())
         .withWatermark("event_ts", watermark)
         .groupBy("stock_code", "trade_day", F.window("event_ts", "1 minute"))
-        .agg(*[F.max_by(c, "_k").alias(c) for c in _MINUTE_FIELDS])
+        .agg(last.alias("t"))
     )
     return agg.select(
         "stock_code",
         "trade_day",
-        minute_of(F.col("realtime")).alias("trade_time"),
-        *_MINUTE_FIELDS,
+        minute_of(F.col("t.realtime")).alias("trade_time"),
+        *[F.col(f"t.{c}").alias(c) for c in _MINUTE_FIELDS],
     )
 
 
