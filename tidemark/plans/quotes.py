@@ -410,3 +410,11 @@ SELECT stock_code, trade_day, bool_or(up) AS touched_upper, bool_or(down) AS tou
        count(*) AS ticks
 FROM t GROUP BY stock_code, trade_day
 """
+
+INDEX_REALTIME_SQL = """
+SELECT product_code, arg_max(trade_day, (trade_day, trade_time)) AS trade_day,
+       arg_max(trade_time, (trade_day, trade_time)) AS trade_time,
+       arg_max(price, (trade_day, trade_time)) AS price,
+       arg_max(gain, (trade_day, trade_time)) AS gain
+FROM (""" + INDEX_MINUTE_SQL + """) GROUP BY product_code
+"""
