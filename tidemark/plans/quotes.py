@@ -305,7 +305,7 @@ FROM eod e
 # Brute force over the full (product x member x minute) grid. Divisions that
 # must round half up at a fixed scale use scaled integers, since DuckDB
 # divides decimals in floating point.
-INDEX_MINUTE_SQL = _PARSED_TICKS_CTE + """
+_INDEX_GRID_CTE = _PARSED_TICKS_CTE + """
 , bars AS (
   SELECT stock_code, trade_day, trade_time, price, amount AS total_amount,
          amount - coalesce(lag(amount) OVER (PARTITION BY stock_code, trade_day ORDER BY trade_time), 0) AS amount
@@ -319,7 +319,7 @@ INDEX_MINUTE_SQL = _PARSED_TICKS_CTE + """
   FROM index_products p JOIN (SELECT DISTINCT trade_day, trade_time FROM bars) mi USING (trade_day)
   WHERE p.valid = 1
 ), member_minutes AS (
-  SELECT g.*, m.adj_share,
+  SELECT g.*, m.adj_share, m.prev_close,
          coalesce((SELECT b.price FROM bars b WHERE b.stock_code = m.stock_code AND b.trade_day = g.trade_day
                      AND b.trade_time <= g.trade_time ORDER BY b.trade_time DESC LIMIT 1), m.prev_close, 0) AS carried,
          (SELECT b.amount FROM bars b WHERE b.stock_code = m.stock_code AND b.trade_day = g.trade_day
@@ -332,9 +332,16 @@ INDEX_MINUTE_SQL = _PARSED_TICKS_CTE + """
          CAST(CAST((CAST(coalesce(sum(adj_share * carried), 0) * 10000 AS HUGEINT) * 20000000000 + CAST(divisor * 10000 AS HUGEINT))
                    // (2 * CAST(divisor * 10000 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.0000001 AS DECIMAL(8,7)) AS DECIMAL(20,7)) AS price,
          CAST(coalesce(sum(minute_amount), 0) AS BIGINT) AS amount,
-         CAST(coalesce(sum(latest_total), 0) AS BIGINT) AS total_amount
+         CAST(coalesce(sum(latest_total), 0) AS BIGINT) AS total_amount,
+         count(minute_amount) AS member_bars,
+         count(*) FILTER (WHERE prev_close IS NOT NULL AND carried <> 0 AND carried > prev_close) AS rising,
+         count(*) FILTER (WHERE prev_close IS NOT NULL AND carried <> 0 AND carried < prev_close) AS falling,
+         count(*) FILTER (WHERE prev_close IS NOT NULL AND carried <> 0 AND carried = prev_close) AS flat
   FROM member_minutes GROUP BY product_code, product_name, trade_day, trade_time, close_price, divisor
 )
+"""
+
+INDEX_MINUTE_SQL = _INDEX_GRID_CTE + """
 SELECT product_code, product_name, trade_day, CAST(trade_time AS INTEGER) AS trade_time, price, pre_close,
        CAST(price - pre_close AS DECIMAL(20,7)) AS change,
        CAST(CASE WHEN pre_close <> 0 THEN
@@ -345,6 +352,32 @@ SELECT product_code, product_name, trade_day, CAST(trade_time AS INTEGER) AS tra
 FROM levels
 """
 
+
+INDEX_EOD_SQL = _INDEX_GRID_CTE + """
+, eod AS (
+  SELECT product_code, product_name, trade_day, any_value(pre_close) AS pre_close,
+         arg_min(price, trade_time) FILTER (WHERE member_bars > 0 AND price > 0) AS open_raw,
+         max(price) FILTER (WHERE member_bars > 0 AND price > 0) AS high_raw,
+         min(price) FILTER (WHERE member_bars > 0 AND price > 0) AS low_raw,
+         arg_max(price, trade_time) AS close_raw,
+         arg_max(total_amount, trade_time) AS amount
+  FROM levels GROUP BY product_code, product_name, trade_day
+)
+SELECT product_code, product_name, trade_day,
+       CAST(coalesce(open_raw, pre_close) AS DECIMAL(20,7)) AS open_price,
+       CAST(coalesce(high_raw, pre_close) AS DECIMAL(20,7)) AS high_price,
+       CAST(coalesce(low_raw, pre_close) AS DECIMAL(20,7)) AS low_price,
+       CAST(CASE WHEN close_raw <> 0 THEN close_raw ELSE pre_close END AS DECIMAL(20,7)) AS close_price,
+       CAST(pre_close AS DECIMAL(20,7)) AS pre_close_price,
+       CAST(1 AS DECIMAL(20,7)) AS adj_factor,
+       CAST(amount AS BIGINT) AS amount
+FROM eod
+"""
+
+INDEX_BREADTH_SQL = _INDEX_GRID_CTE + """
+SELECT product_code, trade_day, CAST(trade_time AS INTEGER) AS trade_time, rising, falling, flat FROM levels
+"""
+
 EVENT_TIME_ADVANCE_SQL = _PARSED_TICKS_CTE + """
 , timed AS (
   SELECT seq, stock_code, trade_day, realtime,
