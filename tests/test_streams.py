@@ -19,11 +19,17 @@ def _root(data_dir):
 
 def test_quote_stream_equals_batch(spark, data_dir):
     root = _root(data_dir)
-    got = streams.quote_stream(spark, root)
+    out = tempfile.mkdtemp(prefix="quote-stream-")
+    got = streams.quote_stream(spark, root, out)
     valid = valid_trade_days(spark.read.parquet(f"{root}/index_products.parquet"))
     expected = quotes.stock_minute_bars(spark, root).join(valid, "trade_day", "left_semi").select(*got.columns)
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+    # The side tables written by the stream equal the batch jobs over the gated days.
+    for name, job in (("stock_eod", quotes.stock_eod), ("index_minute", quotes.index_minute), ("index_eod", quotes.index_eod)):
+        batch = job(spark, root).join(valid, "trade_day", "left_semi")
+        table = spark.read.parquet(f"{out}/{name}").select(*batch.columns)
+        assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0, name
 
 
 def test_quote_stream_restarts_without_loss_or_duplicates(spark, data_dir):
