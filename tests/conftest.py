@@ -33,10 +33,18 @@ def data_dir():
     return root
 
 
-def normalize(value):
-    """Comparable form of a cell: numbers rounded to 9 significant digits, NaN as None."""
+def normalize(value, in_map=False):
+    """Comparable form of a cell: numbers rounded to 9 significant digits, NaN as None.
+
+    A map becomes its sorted (key, value) pairs; a struct held in a map (a
+    dict on one side, a row on the other) becomes the tuple of its values.
+    """
     if value is None:
         return None
+    if isinstance(value, dict):
+        if in_map:
+            return tuple(normalize(v) for v in value.values())
+        return tuple(sorted((k, normalize(v, True)) for k, v in value.items()))
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, (list, tuple)):

@@ -451,3 +451,10 @@ SELECT product_code, arg_max(trade_day, (trade_day, trade_time)) AS trade_day,
        arg_max(gain, (trade_day, trade_time)) AS gain
 FROM (""" + INDEX_MINUTE_SQL + """) GROUP BY product_code
 """
+
+MINUTE_CROSS_SECTION_SQL = """
+SELECT trade_day, trade_time,
+       map_from_entries(list(struct_pack(k := stock_code,
+                                         v := struct_pack(price := price, gain := gain, volume := volume, amount := amount)))) AS quotes
+FROM (""" + STOCK_MINUTE_BARS_SQL + """) GROUP BY trade_day, trade_time
+"""
