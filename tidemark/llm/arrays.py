@@ -157,6 +157,8 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(first, found.rows)
 
 
-def packed(values: list[np.ndarray], kind: pa.DataType = pa.binary()) -> pa.Array:
-    """One binary value per array, for columns that carry many numbers in a row."""
-    return pa.array([v.tobytes() for v in values], kind)
+def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import mix, pieces, shingles, utf8, words
@@ -27,8 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 COMPONENTS = BANDS * ROWS
-# Search rounds in a row that may find no new link before the search ends.
-BARREN_ROUNDS = 2
+# Each round compares the members of a bucket with so many times more of its members than the last.
+WIDER = 8
 NO_ID = 2**63 - 1
 
 
@@ -163,11 +163,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     among them. Rows with the same id count as one document; rows without an
     id count as one with the greatest possible id.
 
-    Copies are first folded into one. In each round, every band bucket that
-    holds several classes compares its members with one of them, the first in
-    an order that changes from round to round, so work grows with the members
-    and not with their pairs. The search ends when no untried comparison is
-    left or when rounds in a row find nothing new.
+    Copies are first folded into one. Then every band bucket compares its
+    members with one of them, which joins most groups at once. Buckets that
+    still hold several classes compare across these with 8 of their members,
+    then with 64, and so on, so that a bucket of up to that size is compared
+    in full while work on larger ones grows with their members and not with
+    their pairs. The search ends with the first round that joins nothing.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
@@ -183,25 +184,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         rows.join(nodes.select("id"), "id", "left_semi").mapInArrow(_bags, "id long, bag binary")
         .groupBy("id").agg(F.min("bag").alias("bag")).checkpoint()
     )
-    tried, barren, turn = None, 0, 0
-    while barren < BARREN_ROUNDS:
-        placed = buckets.join(nodes, "id").withColumn("order", F.struct(F.xxhash64("id", F.lit(turn)), "id", "class"))
-        first = placed.groupBy("band").agg(F.min("order").alias("first"), F.min("class").alias("low"), F.max("class").alias("high"))
+    compared, width = 0, 1
+    while True:
+        placed = buckets.join(nodes, "id")
+        open_ = (
+            placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+            .where((F.col("low") != F.col("high")) & (F.col("size") > compared))
+        )
+        members = placed.join(open_.select("band"), "band")
+        first = Window.partitionBy("band").orderBy(F.xxhash64("id"), "id")
+        leaders = (
+            members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= width)
+            .select("band", F.col("id").alias("leader"), F.col("class").alias("led"))
+        )
         pairs = (
-            placed.join(first.where("low <> high").select("band", "first"), "band").where("class <> first.class")
-            .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
+            members.join(leaders, "band").where("class <> led")
+            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         )
-        new = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
-        if new.isEmpty():
-            break
-        tried = tried.union(new) if tried else new
         left, right = bags.select(F.col("id").alias("a"), F.col("bag").alias("left_bag")), bags.select(F.col("id").alias("b"), F.col("bag").alias("right_bag"))
-        found = new.join(left, "a").join(right, "b").select("a", "b", "left_bag", "right_bag").mapInArrow(_similar, "a long, b long").checkpoint()
+        found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_bag", "right_bag").mapInArrow(_similar, "a long, b long")
         ends = nodes.select(F.col("id").alias("a"), F.col("class").alias("x")), nodes.select(F.col("id").alias("b"), F.col("class").alias("y"))
         links = found.join(ends[0], "a").join(ends[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint()
-        barren = barren + 1 if links.isEmpty() else 0
+        if width > 1 and links.isEmpty():
+            break
         nodes = contracted(nodes, links)
-        turn += 1
+        compared, width = width + 1, width * WIDER
     classes = (
         owners.join(nodes, owners["owner"] == nodes["id"], "left")
         .select("one", "two", F.coalesce("class", "owner").alias("class_id"))

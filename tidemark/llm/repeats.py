@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.arrays import Words, pieces, span_hashes, utf8, windows, words
+from tidemark.llm.arrays import Words, member, pieces, span_hashes, utf8, windows, words
 from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, in_blocks, in_order, question
 
 WINDOW_WORDS = 35
@@ -29,12 +29,14 @@ def recurring(keys: list[np.ndarray], _: list) -> list[np.ndarray]:
 
     The lowest bit of a key says that the block has it several times.
     """
-    every = np.sort(np.concatenate(keys))
-    plain = every >> np.uint64(1)
-    again = every & np.uint64(1) > 0
-    again[1:] |= plain[1:] == plain[:-1]
-    common = np.unique(plain[again])
-    return [np.isin(own >> np.uint64(1), common).astype(np.uint8) for own in keys]
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    plain, several = every[order] >> np.uint64(1), every[order] & np.uint64(1) > 0
+    new = np.flatnonzero(np.concatenate([[True], plain[1:] != plain[:-1]]))
+    size = np.diff(np.append(new, len(plain)))
+    again = np.empty(len(every), np.uint8)
+    again[order] = np.repeat((size > 1) | np.logical_or.reduceat(several, new), size)
+    return np.split(again, np.cumsum([len(own) for own in keys])[:-1])
 
 
 def seeds(found: Words, first: np.ndarray) -> np.ndarray:
@@ -116,7 +118,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         phrases = [np.zeros((0, SEED_WORDS), np.uint64)]
         for _, _, found, first, hashes in read if len(confirmed) else ():
             _, once = np.unique(hashes >> np.uint64(1), return_index=True)
-            once = once[np.isin(hashes[once] >> np.uint64(1), confirmed, assume_unique=True)]
+            once = once[member(hashes[once] >> np.uint64(1), confirmed)]
             at = np.unique(seeds(found, first[once])) if len(once) else once
             phrases.append(found.hashes[at[:, None] + np.arange(SEED_WORDS)])
         phrases = np.concatenate(phrases)
@@ -131,7 +133,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                 np.add.at(near, np.maximum(at - (WINDOW_WORDS - SEED_WORDS), 0), 1)
                 np.add.at(near, at + 1, -1)
                 some = np.flatnonzero(np.cumsum(near)[first] > 0)
-                again = first[some[np.isin(hashes[some] >> np.uint64(1), confirmed)]]
+                again = first[some[member(hashes[some] >> np.uint64(1), confirmed)]]
                 np.add.at(covered, again, 1)
                 np.add.at(covered, again + WINDOW_WORDS, -1)
             stays = np.cumsum(covered)[:-1] == 0
