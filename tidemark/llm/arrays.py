@@ -17,7 +17,7 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C55)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 # Rows are handled in pieces of about this many bytes; a longer row is a piece of its own.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 SEGMENT_BYTES = 1 << 20
 
 # Bytes of a word between ASCII white space.

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 BLOCK = "__block"
 # Text bytes of a block, which one Python task holds in memory at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 NOTHING = np.zeros(0, np.uint8)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import mix, pieces, utf8
-from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, in_order, question
+from tidemark.llm.blocks import ASKED, BLOCK, BLOCK_BYTES, answers, block_count, block_of, in_order, question
 
 ORDER = 5
 # Weight of the shorter context's estimate, in observations.
@@ -96,7 +96,8 @@ def cross_entropy_difference(
     the target model is uniform. Repeated or null target ids do not matter.
     """
     docs = docs.drop("n_tokens", "target_loss", "background_loss", "difference")
-    blocks = block_count(docs, text)
+    # Larger blocks ask less often for the n-grams that all of them have.
+    blocks = block_count(docs, text, 2 * BLOCK_BYTES)
 
     def block(*parts: str):
         return F.pmod(F.xxhash64(F.coalesce(*(F.col(p).cast("string") for p in parts))), F.lit(blocks)).cast("long")

@@ -22,7 +22,7 @@ from tidemark.llm.arrays import pieces, utf8
 from tidemark.llm.pretokens import pieces_of
 
 # Distinct pieces, and pairs of tokens, that a task remembers before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class Ranks:
@@ -40,8 +40,10 @@ class Ranks:
             self.finder.add_word(token.decode("latin-1"), rank)
         self.finder.make_automaton()
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fitting: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[bytes, list[int]] = {}
+        # By the left token times 2**32 plus the right one.
+        self.fitting: dict[int, bool] = {}
+        # Ids of whole pieces, packed as 32-bit numbers.
+        self.pieces: dict[bytes, bytes] = {}
 
     def split(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a byte or a token no merge reaches."""
@@ -68,11 +70,12 @@ class Ranks:
         two tokens that face each other could have merged sooner than the
         merge just undone, the encoding would have crossed the border.
         """
-        known = self.fitting.get((left, right))
+        pair = left << 32 | right
+        known = self.fitting.get(pair)
         if known is None:
             if len(self.fitting) > REMEMBERED:
                 self.fitting.clear()
-            known = self.fitting[left, right] = self._fits(left, right)
+            known = self.fitting[pair] = self._fits(left, right)
         return known
 
     def _fits(self, left: int, right: int) -> bool:
@@ -114,10 +117,9 @@ class PrefixEncoder:
                 continue  # this prefix has its token
             start = end - sizes[token]
             if start:
-                pair = last[start], token
-                fit = known.get(pair)
+                fit = known.get(last[start] << 32 | token)
                 if fit is None:
-                    fit = fits(*pair)
+                    fit = fits(last[start], token)
             else:
                 fit = ranks.reachable(token)
             if fit:
@@ -149,9 +151,9 @@ def gathered(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tupl
     return values[np.arange(bounds[-1]) + np.repeat(offsets[which] - bounds[:-1], sizes)], bounds
 
 
-def flat(lists: list) -> tuple[list, np.ndarray]:
-    """Lists end to end, and their bounds."""
-    return [x for each in lists for x in each], np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)])
+def offsets_of(lists: list[bytes], size: int = 1) -> np.ndarray:
+    """Where each of many byte strings begins once they are joined, in items of ``size`` bytes."""
+    return np.concatenate([[0], np.cumsum([len(x) // size for x in lists], dtype=np.int64)])
 
 
 def encode_texts(ranks: Ranks, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,9 +164,10 @@ def encode_texts(ranks: Ranks, data: np.ndarray, bounds: np.ndarray) -> tuple[np
     for piece in found.distinct:
         if piece not in known:
             whole = ranks.ranks.get(piece)
-            known[piece] = [whole] if whole is not None else PrefixEncoder(ranks, piece).tokens()
-    ids, offsets = flat([known[p] for p in found.distinct])
-    out, at = gathered(np.array(ids, np.int32), offsets, found.which)
+            ids = [whole] if whole is not None else PrefixEncoder(ranks, piece).tokens()
+            known[piece] = np.array(ids, np.int32).tobytes()
+    lists = [known[p] for p in found.distinct]
+    out, at = gathered(np.frombuffer(b"".join(lists), np.int32), offsets_of(lists, 4), found.which)
     return out, at[found.rows]
 
 
@@ -215,7 +218,7 @@ def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids", into: str
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ranks_of().tokens
         by_id = [table.get(i, b"") for i in range(max(table) + 1)]
-        content, offsets = np.frombuffer(b"".join(by_id), np.uint8), flat(by_id)[1]
+        content, offsets = np.frombuffer(b"".join(by_id), np.uint8), offsets_of(by_id)
         for batch in batches:
             lists = batch.column(ids)
             held = lists.flatten().to_numpy(zero_copy_only=False)

@@ -21,7 +21,7 @@ from tidemark.llm.arrays import pieces, utf8
 from tidemark.llm.pretokens import pieces_of
 
 # Distinct pieces whose counts a task remembers before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def byte_characters() -> dict[str, int]:
