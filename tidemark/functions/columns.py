@@ -75,19 +75,17 @@ def in_session(minute: Column | str) -> Column:
 
 
 def event_time(day: Column | str, realtime: Column | str, offset: str = EXCHANGE_OFFSET) -> Column:
-    """Instant of a tick: ``yyyyMMdd`` day plus ``HHmmssSSS`` time, read in the exchange zone."""
+    """Instant of a tick: ``yyyyMMdd`` day plus ``HHmmssSSS`` time, read in the exchange zone.
+
+    The time is added to midnight, so a second of 60 or more runs into the next
+    minute; only a day that does not exist gives NULL.
+    """
     d = F.col(day) if isinstance(day, str) else day
-    t = F.col(realtime) if isinstance(realtime, str) else realtime
-    secs = ((t % 100000).cast("decimal(10,0)") / 1000).cast("decimal(8,6)")
-    return F.try_make_timestamp(
-        F.floor(d / 10000).cast("int"),
-        (F.floor(d / 100) % 100).cast("int"),
-        (d % 100).cast("int"),
-        F.floor(t / 10000000).cast("int"),
-        (F.floor(t / 100000) % 100).cast("int"),
-        secs,
-        F.lit(offset),
+    midnight = F.try_make_timestamp(
+        F.floor(d / 10000).cast("int"), (F.floor(d / 100) % 100).cast("int"), (d % 100).cast("int"),
+        F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit(offset),
     )
+    return F.timestamp_millis(F.unix_millis(midnight) + millis_of_day(realtime).cast("long"))
 
 
 def day_date(day_int: Column | str) -> Column:
@@ -150,13 +148,7 @@ def stock_symbol(code: Column | str) -> Column:
 def visit_time(text: Column | str, offset: str = EXCHANGE_OFFSET) -> Column:
     """Local ``yyyy-MM-dd HH:mm:ss`` to an instant, reading it in the exchange zone."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.to_utc_timestamp(F.to_timestamp(c, "yyyy-MM-dd HH:mm:ss"), offset)
-
-
-def epoch_ms_seconds(ms: Column | str) -> Column:
-    """Epoch milliseconds to a whole-second timestamp."""
-    c = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_seconds(F.floor(c / 1000))
+    return F.to_timestamp(F.concat(c, F.lit(offset)), "yyyy-MM-dd HH:mm:ssXXX")
 
 
 # Store-key kinds: 901 for a stock quote, 902 for an index quote.

@@ -33,18 +33,25 @@ from pyspark.sql import types as T
 # ----------------------------------------------------------------------------
 
 
+def smoothed(seed: np.ndarray, steps: np.ndarray, weight: float) -> np.ndarray:
+    """Per row: the seed, then each step mixed in as v = weight * step + (1 - weight) * v.
+
+    A single long series runs in pandas' compiled loop; many short slices are
+    carried forward together, one column at a time.
+    """
+    if len(steps) == 1:
+        series = pd.Series(np.concatenate([seed, steps[0]]))
+        return series.ewm(alpha=weight, adjust=False).mean().to_numpy().reshape(1, -1)
+    out = np.empty((len(steps), steps.shape[1] + 1))
+    out[:, 0] = seed
+    for t in range(steps.shape[1]):
+        out[:, t + 1] = weight * steps[:, t] + (1 - weight) * out[:, t]
+    return out
+
+
 def ema(x: np.ndarray, span: int) -> np.ndarray:
     """EMA seeded with the first value: e0 = x0, e_t = a x_t + (1 - a) e_(t-1), a = 2/(span+1)."""
-    a = 2.0 / (span + 1)
-    out = np.empty(len(x))
-    if len(x) == 0:
-        return out
-    e = float(x[0])
-    out[0] = e
-    for t in range(1, len(x)):
-        e = a * float(x[t]) + (1 - a) * e
-        out[t] = e
-    return out
+    return pd.Series(np.asarray(x, dtype=float)).ewm(span=span, adjust=False).mean().to_numpy()
 
 
 def macd(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):
@@ -68,19 +75,9 @@ def wilder_rsi(close: np.ndarray, n: int) -> np.ndarray:
     d = X[:, 1:] - X[:, :-1]
     gain = np.maximum(d, 0.0)
     loss = np.maximum(-d, 0.0)
-    G = gain[:, :n].mean(axis=1)
-    Ls = loss[:, :n].mean(axis=1)
-
-    def value(g, lo):
-        tot = g + lo
-        with np.errstate(invalid="ignore", divide="ignore"):
-            return np.where(tot == 0, 0.0, 100.0 * g / np.where(tot == 0, 1.0, tot))
-
-    out[:, n] = value(G, Ls)
-    for t in range(n + 1, L):
-        G = (G * (n - 1) + gain[:, t - 1]) / n
-        Ls = (Ls * (n - 1) + loss[:, t - 1]) / n
-        out[:, t] = value(G, Ls)
+    up = smoothed(gain[:, :n].mean(axis=1), gain[:, n:], 1 / n)
+    total = up + smoothed(loss[:, :n].mean(axis=1), loss[:, n:], 1 / n)
+    out[:, n:] = np.where(total == 0, 0.0, 100.0 * up / np.where(total == 0, 1.0, total))
     return out if close.ndim > 1 else out[0]
 
 
@@ -93,11 +90,7 @@ def wilder_atr(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14
         return out if close.ndim > 1 else out[0]
     prev = C[:, :-1]
     tr = np.maximum.reduce([H[:, 1:] - Lo[:, 1:], np.abs(H[:, 1:] - prev), np.abs(Lo[:, 1:] - prev)])
-    a = tr[:, :n].mean(axis=1)
-    out[:, n] = a
-    for t in range(n + 1, L):
-        a = (a * (n - 1) + tr[:, t - 1]) / n
-        out[:, t] = a
+    out[:, n:] = smoothed(tr[:, :n].mean(axis=1), tr[:, n:], 1 / n)
     return out if close.ndim > 1 else out[0]
 
 
@@ -115,21 +108,12 @@ def macd_mean_seeded(close: np.ndarray, fast: int = 12, slow: int = 26, signal:
     start = slow - 1
     sig_start = start + signal - 1
     if L > start:
-        af, as_ = 2.0 / (fast + 1), 2.0 / (slow + 1)
-        ef = X[:, start - fast + 1 : start + 1].mean(axis=1)
-        es = X[:, : start + 1].mean(axis=1)
-        mac[:, start] = ef - es
-        for t in range(start + 1, L):
-            ef = af * X[:, t] + (1 - af) * ef
-            es = as_ * X[:, t] + (1 - as_) * es
-            mac[:, t] = ef - es
+        later = X[:, start + 1 :]
+        quick = smoothed(X[:, start - fast + 1 : start + 1].mean(axis=1), later, 2 / (fast + 1))
+        mac[:, start:] = quick - smoothed(X[:, : start + 1].mean(axis=1), later, 2 / (slow + 1))
     if L > sig_start:
-        ag = 2.0 / (signal + 1)
-        s = mac[:, start : sig_start + 1].mean(axis=1)
-        sig[:, sig_start] = s
-        for t in range(sig_start + 1, L):
-            s = ag * mac[:, t] + (1 - ag) * s
-            sig[:, t] = s
+        first = mac[:, start : sig_start + 1].mean(axis=1)
+        sig[:, sig_start:] = smoothed(first, mac[:, sig_start + 1 :], 2 / (signal + 1))
     mac[:, :sig_start] = np.nan
     hist = mac - sig
     if close.ndim == 1:
@@ -151,11 +135,14 @@ def average_rank_of_last(R: np.ndarray) -> np.ndarray:
 
 def _prefix_rank(values: np.ndarray, upto: int) -> np.ndarray:
     """Average-rank percentile of values[t] among values[0..t] for t < upto (prefix slices)."""
-    k = min(upto, len(values))
-    out = np.full(k, np.nan)
-    for t in range(k):
-        out[t] = average_rank_of_last(values[: t + 1].reshape(1, -1))[0]
-    return out
+    own = values[:upto]
+    return average_rank_of_last(_prefixes(own)) if len(own) else own.astype(float)
+
+
+def _prefixes(values: np.ndarray) -> np.ndarray:
+    """Every prefix of the values, right-aligned after NaNs, one per row."""
+    padded = np.concatenate([np.full(len(values) - 1, np.nan), values])
+    return sliding_window_view(padded, len(values))
 
 
 def _windows(x: np.ndarray, L: int) -> np.ndarray:
@@ -372,19 +359,3 @@ def pct_rank(df: DataFrame, col: str, by: str | Sequence[str], name: str = "pct_
     return df.withColumn(
         name, F.when(F.col(col).isNotNull(), avg_rank / F.count(col).over(w_all))
     )
-
-
-def with_lags(df: DataFrame, col: str, offsets=(1, 2), by: str = "stock_code", order: str = "trade_dt") -> DataFrame:
-    """``lag1``, ``lag2``, ...: the value 1, 2, ... rows back in each series (NULL if absent)."""
-    w = Window.partitionBy(by).orderBy(order)
-    for k in offsets:
-        df = df.withColumn(f"lag{k}", F.lag(col, k).over(w))
-    return df
-
-
-def carry_forward(df: DataFrame, col: str, by, order: str, fallback: str | None = None, name: str | None = None) -> DataFrame:
-    """Last non-NULL ``col`` so far in each group, else ``fallback``, else 0."""
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.last(col, ignorenulls=True).over(w)
-    parts = [carried] + ([F.col(fallback)] if fallback else []) + [F.lit(0)]
-    return df.withColumn(name or col, F.coalesce(*parts))

@@ -61,14 +61,3 @@ def asof_latest(
         F.col("_found.asof_day").alias("asof_day"),
         *[F.col(f"_found.{v}").alias(v) for v in values],
     )
-
-
-def bars_by_index(bars: DataFrame, members: DataFrame) -> DataFrame:
-    """Each bar joined to every index holding its stock that day (one-to-many on (day, stock))."""
-    return bars.join(members.select("trade_day", "stock_code", "product_code", "adj_share"),
-                     ["trade_day", "stock_code"], "inner")
-
-
-def universe_join(stocks: DataFrame, quotes: DataFrame, market: str, on: str = "ts_code") -> DataFrame:
-    """One board's stocks left-joined to quotes; stocks without a quote keep NULLs."""
-    return stocks.where(F.col("market") == market).join(quotes, on, "left")

@@ -38,14 +38,6 @@ def sorted_groups(df: DataFrame, key: str, value: str, name: str = "values") ->
     return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(name))
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; missing columns become NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def unpivot_pairs(df: DataFrame, ids: Sequence[str], groups: dict[str, Sequence[str]], names: Sequence[str], label: str = "group") -> DataFrame:
     """One row per id and group, carrying that group's columns under common ``names``.
 

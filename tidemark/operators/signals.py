@@ -174,7 +174,7 @@ def macd_cross_signals_from_reports(
     join key is (stock, month) and only then the day range is checked. The
     listing filter applies last, to crossing rows only.
     """
-    bars = metrics.select(
+    bars = metrics.where(F.col("trade_dt") <= end).select(
         "stock_code", "trade_dt", F.lead("trade_dt").over(Window.partitionBy("stock_code").orderBy("trade_dt")).alias("_next"),
         _cross(F.col("hist_s250"), F.col("hist_prev_s250")).alias("direction"),
     ).where(F.col("direction").isNotNull())

@@ -62,8 +62,8 @@ def with_publish_time(df: DataFrame) -> DataFrame:
 
 
 def frame_messages(df: DataFrame, topic: str) -> DataFrame:
-    """Each row as ``topic \\x01 {json}``."""
-    return df.select(F.concat(F.lit(topic), F.lit("\x01"), F.to_json(F.struct(*df.columns))).alias("value"))
+    """Each row as ``topic \\x01 {json}``; NULL fields are kept as null."""
+    return df.select(F.concat(F.lit(topic), F.lit("\x01"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).alias("value"))
 
 
 def book_levels(raw: DataFrame) -> DataFrame:

@@ -25,11 +25,6 @@ def word_count_single_space(texts: DataFrame, col: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def explode_tokens(df: DataFrame, col: str, sep: str, name: str = "token") -> DataFrame:
-    """One row per token of ``col`` split on the regular expression ``sep``."""
-    return df.withColumn(name, F.explode(F.split(F.col(col), sep, -1)))
-
-
 def line_pairs(texts: DataFrame, col: str = "text", id_col: str | None = None) -> DataFrame:
     """(key, value) pairs: first and second space-separated piece of each line.
 

@@ -57,5 +57,5 @@ def with_latest_control(events: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFr
     out = tagged.join(opening, "_b", "left")
     return out.select(
         "event_id", "user_name", "region", "event_ms",
-        F.coalesce(F.col("_in_bucket._value"), F.col("_open._value")).alias("control"),
+        F.coalesce("_in_bucket", "_open")["_value"].alias("control"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import audit, text
 from tidemark.operators import relational as rel
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.tables import read_table
 
 # Date range and threshold of the limit-up count.
 LIMIT_UP_FROM, LIMIT_UP_TO, LIMIT_UP_PCT = 20250101, 20250530, 9.9
@@ -44,7 +44,7 @@ def series_rows(spark: SparkSession, root: str, code: str | None = None) -> Data
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "documents", ["text"]))
+    return read_table(spark, root, "documents", ["text"])
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
     Equal pairs are ordered by document and line, which lets the range
     partitioner spread a repeated pair over several tasks.
     """
-    docs = spread(read_table(spark, root, "documents", ["doc_id", "text"]))
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
     pairs = text.line_pairs(docs, id_col="doc_id")
     return text.with_position(pairs, ["key", "value", "doc_id", "line_no"]).select("pos", "key", "value")
 

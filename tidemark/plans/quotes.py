@@ -13,13 +13,13 @@ from tidemark.operators import bars as B
 from tidemark.operators import feeds
 from tidemark.operators import indices as I
 from tidemark.sources import ticks as S
-from tidemark.sources.files import write_by_day
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.files import upsert_by_day
+from tidemark.sources.tables import read_table
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw feed lines (seq, value), spread over the cores before parsing."""
-    return spread(read_table(spark, root, "tick_feed", ["seq", "value"]))
+    """Raw feed lines (seq, value)."""
+    return read_table(spark, root, "tick_feed", ["seq", "value"])
 
 
 def clean_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -60,9 +60,7 @@ def minute_vwap(spark: SparkSession, root: str) -> DataFrame:
 
 def limit_touches(spark: SparkSession, root: str) -> DataFrame:
     """Which stocks traded at their daily price limits each day, and when they first did."""
-    lines = feed_lines(spark, root)
-    ticks = S.clean_ticks(lines).join(S.limit_prices(lines), "seq")
-    return B.limit_touches(ticks)
+    return B.limit_touches(S.clean_ticks(feed_lines(spark, root), limits=True))
 
 
 def running_high_low(spark: SparkSession, root: str) -> DataFrame:
@@ -101,19 +99,19 @@ def trading_day_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_quote_tables(spark: SparkSession, root: str, dest: str) -> None:
-    """Write bars, stock EOD, index minutes and index EOD under ``dest``, each partitioned by day.
+    """Upsert bars, stock EOD, index minutes and index EOD under ``dest``, each partitioned by day.
 
-    Each table's rows are keyed within their day; rewriting the days present
-    makes a rerun leave the same tables.
+    Bars and EOD rows are keyed by stock, index rows by product; a feed that
+    holds only some stocks of a day leaves the rows of the others in place.
     """
     last = B.minute_last(clean_ticks(spark, root))
     bars = B.stock_minute_bars(last)
     products, members, daily = _reference(spark, root)
     frame = I.index_minute_frame(bars, products, members, daily)
-    write_by_day(bars, f"{dest}/stock_minute_bars")
-    write_by_day(B.stock_eod(last), f"{dest}/stock_eod")
-    write_by_day(I.index_minute(frame), f"{dest}/index_minute")
-    write_by_day(I.index_eod(frame), f"{dest}/index_eod")
+    upsert_by_day(bars, f"{dest}/stock_minute_bars", ["stock_code", "trade_day", "trade_time"])
+    upsert_by_day(B.stock_eod(last), f"{dest}/stock_eod", ["stock_code", "trade_day"])
+    upsert_by_day(I.index_minute(frame), f"{dest}/index_minute", ["product_code", "trade_day", "trade_time"])
+    upsert_by_day(I.index_eod(frame), f"{dest}/index_eod", ["product_code", "trade_day"])
 
 
 def _reference(spark: SparkSession, root: str):

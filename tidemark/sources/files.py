@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -171,6 +172,27 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "trade_day") -> None:
     )
 
 
+def upsert_by_day(df: DataFrame, path: str, keys: Sequence[str], day_col: str = "trade_day") -> None:
+    """Upsert ``df`` by ``keys`` into a day-partitioned table, rewriting only the days present in ``df``.
+
+    Stored rows of those days whose keys are not in ``df`` stay. ``keys``
+    include the day. The merged rows are checkpointed to the shared checkpoint
+    folder first, so the write never reads the files it replaces.
+    """
+    from tidemark.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    days = [r[0] for r in df.select(day_col).distinct().collect()]
+    try:
+        stored = spark.read.parquet(path).where(F.col(day_col).isin(days)).select(*df.columns)
+        df = df.unionByName(stored.join(df.select(*keys), list(keys), "left_anti").select(*df.columns)).checkpoint()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    write_by_day(df, path, day_col)
+
+
 def upsert_table(spark: SparkSession, df: DataFrame, name: str, keys: Sequence[str]) -> bool:
     """Create catalog table ``name`` from ``df`` if it is missing, else upsert ``df`` into it by ``keys``.
 

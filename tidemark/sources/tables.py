@@ -36,19 +36,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer tasks than cores.
-
-    A large landed table already scans in many splits and is left alone; a
-    feed landed as one unsplittable file would otherwise be parsed by a
-    single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet path with column projection."""
     df = spark.read.parquet(path)

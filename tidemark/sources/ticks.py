@@ -149,23 +149,20 @@ def valid_line_pattern() -> str:
     return "^" + FIELD_SEP.join(fields) + "\\z"
 
 
-def clean_ticks(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> DataFrame:
+def clean_ticks(
+    lines: DataFrame, value_col: str = "value", seq_col: str = "seq", limits: bool = False
+) -> DataFrame:
     """Parsed, valid, in-session ticks; one row per kept feed row (repeats stay separate).
 
     Validity is decided on the line by one pattern before anything is
     parsed, so each kept line is split and typed exactly once. The result
-    equals ``valid_ticks`` over ``ingest_ticks``.
+    equals ``valid_ticks`` over ``ingest_ticks``. With ``limits`` the day's
+    upper_limit and lower_limit come along, NULL where the field is no integer.
     """
     keep = F.coalesce(head_fields(F.col(value_col)).rlike(valid_line_pattern()), F.lit(False))
-    return lines.where(keep).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col))).select(*TICK_COLUMNS)
-
-
-def limit_prices(lines: DataFrame, value_col: str = "value", seq_col: str = "seq") -> DataFrame:
-    """(seq, upper_limit, lower_limit) of valid tick lines; NULL where a limit field is not an integer."""
-    keep = F.coalesce(head_fields(F.col(value_col)).rlike(valid_line_pattern()), F.lit(False))
-    fields = split_fields(F.col(value_col))
-    return lines.where(keep).select(
-        F.col(seq_col).alias("seq"),
-        scale_price(F.when(is_integer_text(_field(fields, F_UPPER_LIMIT)), _field(fields, F_UPPER_LIMIT))).alias("upper_limit"),
-        scale_price(F.when(is_integer_text(_field(fields, F_LOWER_LIMIT)), _field(fields, F_LOWER_LIMIT))).alias("lower_limit"),
-    )
+    fields, extra = split_fields(F.col(value_col)), []
+    if limits:
+        for name, at in (("upper_limit", F_UPPER_LIMIT), ("lower_limit", F_LOWER_LIMIT)):
+            extra.append(scale_price(F.when(is_integer_text(_field(fields, at)), _field(fields, at))).alias(name))
+    ticks = lines.where(keep).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col)), *extra)
+    return ticks.select(*TICK_COLUMNS, *(["upper_limit", "lower_limit"] if limits else []))

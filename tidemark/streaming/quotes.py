@@ -26,8 +26,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.functions.columns import day_date, event_time, minute_of, stock_symbol, store_key
+from tidemark.functions.columns import event_time, minute_of, stock_symbol, store_key
 from tidemark.operators import bars as B
 from tidemark.operators import indices as I
 from tidemark.operators.feeds import valid_trade_days
@@ -96,13 +97,17 @@ class QuoteStreamPaths:
     def pending(self):
         return f"{self.out}/pending_store"
 
+    @property
+    def settled(self):
+        return f"{self.out}/settled_days"
+
     def table(self, name: str) -> str:
         return f"{self.out}/{name}"
 
 
 @dataclass
 class ReferenceCache:
-    """Index reference data, reloaded only when a batch brings a day not loaded before."""
+    """Which days have index reference data, read again as long as a day that matters has none."""
 
     spark: SparkSession
     products_path: str
@@ -114,9 +119,9 @@ class ReferenceCache:
     def refresh_for(self, days: set) -> None:
         if days <= self.loaded_days:
             return
-        products = self.spark.read.parquet(self.products_path)
+        products = self.products()
+        self.loaded_days = {r[0] for r in products.select("trade_day").distinct().collect()}
         self.valid_days = {r[0] for r in valid_trade_days(products).collect()}
-        self.loaded_days |= days
 
     def products(self) -> DataFrame:
         return self.spark.read.parquet(self.products_path)
@@ -132,37 +137,40 @@ class ReferenceCache:
         )
 
 
-# Calendar days a tick of a day without reference data is held, counted back
-# from the newest day whose reference data is loaded.
-HOLD_DAYS = 3
-
+def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: ReferenceCache):
+    """The ``foreachBatch`` sink of the quote stream.
 
-def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: ReferenceCache, hold_days: int = HOLD_DAYS):
-    """The ``foreachBatch`` sink of the quote stream."""
+    Minutes of a day without reference data are held. Once the data has landed,
+    the next batch releases the day, or drops it if no product is valid, and
+    records that it is settled, so later batches leave its held rows alone.
+    """
     minute_schema = None
+    settled_schema = StructType([StructField("trade_day", IntegerType())])
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         nonlocal minute_schema
         updates = updates.persist()
         minute_schema = minute_schema or updates.schema
         days = {r[0] for r in updates.select("trade_day").distinct().collect()}
-        pending = read_store(spark, paths.pending, minute_schema).drop("batch_id")
-        pending_days = {r[0] for r in pending.select("trade_day").distinct().collect()}
-        ref.refresh_for(days | pending_days)
-        known = sorted(ref.valid_days)
-        if known:
-            # Held minutes of a day that is well behind the newest loaded day are dropped.
-            age = F.datediff(day_date(F.lit(known[-1])), day_date("trade_day"))
-            pending = pending.where(F.coalesce(age <= hold_days, F.lit(False)))
-
-        ready = updates.where(F.col("trade_day").isin(known)).unionByName(
-            pending.where(F.col("trade_day").isin(known))
-        )
+        # Only earlier batches count, so a batch that is replayed does the same again.
+        earlier = F.col("batch_id") < batch_id
+        pending = read_store(spark, paths.pending, minute_schema).where(earlier).drop("batch_id")
+        settled = {r[0] for r in read_store(spark, paths.settled, settled_schema).where(earlier).collect()}
+        held = {r[0] for r in pending.select("trade_day").distinct().collect()} - settled
+        ref.refresh_for(days | held)
+        valid, released = sorted(ref.valid_days & days), sorted(ref.valid_days & held)
+
+        ready = updates.where(F.col("trade_day").isin(valid))
+        if released:
+            ready = ready.unionByName(pending.where(F.col("trade_day").isin(released)))
         write_batch(ready, paths.minutes, batch_id, partition_by="trade_day")
-        write_batch(updates.where(~F.col("trade_day").isin(known)), paths.pending, batch_id)
-        touched = sorted((days | pending_days) & set(known))
+        unknown = sorted(days - ref.loaded_days)
+        if unknown:
+            write_batch(updates.where(F.col("trade_day").isin(unknown)), paths.pending, batch_id)
+        if now_settled := sorted(held & ref.loaded_days):
+            write_batch(spark.createDataFrame([(d,) for d in now_settled], settled_schema), paths.settled, batch_id)
         updates.unpersist()
-        if touched:
+        if touched := sorted({*valid, *released}):
             publish_days(spark, paths, ref, touched)
 
     return handle
@@ -201,19 +209,23 @@ def start_quote_stream(
     out: str,
     available_now: bool = True,
     max_files: int | None = None,
-    hold_days: int = HOLD_DAYS,
 ):
     """Start the quote stream and its quarantine sink; returns (paths, [queries])."""
     paths = QuoteStreamPaths(out)
     lines = stream_files(spark, feed_path, max_files).select("seq", "value")
     _, rejects = S.ingest_ticks(lines)
+    # A tick on a day that does not exist has no event time to be windowed by.
+    dateless = S.clean_ticks(lines).where(event_time("trade_day", "realtime").isNull())
+    rejects = rejects.unionByName(
+        dateless.select("seq", F.to_json(F.struct(*dateless.columns)).alias("value"), F.lit("no such day").alias("reject_reason"))
+    )
     quarantine = run_stream(
         rejects, lambda df, bid: write_batch(df, paths.quarantine, bid), paths.quarantine_checkpoint,
         output_mode="append", available_now=available_now, name=None,
     )
     minutes = stream_minute_last(S.clean_ticks(lines), MINUTE_LATENESS_WATERMARK)
     ref = ReferenceCache(spark, products_path, members_path, daily_path)
-    main = run_stream(minutes, quote_batch_handler(spark, paths, ref, hold_days), paths.checkpoint, "update", available_now)
+    main = run_stream(minutes, quote_batch_handler(spark, paths, ref), paths.checkpoint, "update", available_now)
     return paths, [quarantine, main]
 
 

@@ -51,11 +51,6 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
-def watermarked(stream: DataFrame, col: str, delay: str) -> DataFrame:
-    """Bounded disorder: rows later than ``delay`` behind the newest event time may be dropped."""
-    return stream.withWatermark(col, delay)
-
-
 def run_stream(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
