@@ -18,6 +18,7 @@ the size of the input, so none of them grows with it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,24 @@ ASKED = f"{BLOCK} long, shard long, keys binary, extra binary"
 ANSWERED = f"{BLOCK} long, shard long, answer binary"
 
 
+def lends_names(*names: str):
+    """Let an operator use column names of its own on documents that may have them too.
+
+    Such columns of the documents are renamed on the way in and back again on the way out.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def renamed(docs: DataFrame, *args, **options) -> DataFrame:
+            taken = {name: f"{name}:own" for name in names if name in docs.columns}
+            found = operator(docs.withColumnsRenamed(taken), *args, **options)
+            return found.withColumnsRenamed({new: old for old, new in taken.items()})
+
+        return renamed
+
+    return decorate
+
+
 def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
     """Number of blocks of about ``block_bytes`` that the texts fill."""
     total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
@@ -83,15 +102,12 @@ def answers(asked: DataFrame, answer: Callable[[list[np.ndarray], list[pa.Buffer
 
 def in_order(replies: pa.Table, kind: np.dtype | type) -> np.ndarray:
     """A block's answers from all shards, in the order of its sorted keys."""
+    if not replies.num_rows:  # Spark passes a table without columns
+        return np.zeros(0, kind)
     parts = sorted(zip(replies["shard"].to_pylist(), replies["answer"]), key=lambda x: x[0])
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(a.as_buffer(), kind) for _, a in parts)])
+    return np.concatenate([np.frombuffer(a.as_buffer(), kind) for _, a in parts])
 
 
 def block_of(table: pa.Table) -> int:
     """The number of the block whose rows these are."""
     return table[BLOCK][0].as_py()
-
-
-def without(schema: T.StructType, *names: str) -> T.StructType:
-    """A schema less some of its columns."""
-    return T.StructType([f for f in schema if f.name not in names])

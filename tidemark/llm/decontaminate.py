@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import Words, pieces, span_hashes, utf8, windows, words
+from tidemark.llm.blocks import lends_names
 from tidemark.session import checkpoint_root
 
 WINDOW_WORDS = 10
@@ -81,6 +82,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
     return held.groupBy("print", "window", "size").agg(F.collect_set("item").alias("items"))
 
 
+@lends_names("hits", "found", "__row")
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:

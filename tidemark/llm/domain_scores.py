@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import mix, pieces, utf8
-from tidemark.llm.blocks import ASKED, BLOCK, BLOCK_BYTES, answers, block_count, block_of, in_order, question
+from tidemark.llm.blocks import ASKED, BLOCK, BLOCK_BYTES, answers, block_count, block_of, in_order, lends_names, question
 
 ORDER = 5
 # Weight of the shorter context's estimate, in observations.
@@ -84,6 +84,7 @@ def losses(codes: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> np
     return -np.log(chance)
 
 
+@lends_names(BLOCK)
 def cross_entropy_difference(
     docs: DataFrame, target_ids: DataFrame, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -103,7 +104,8 @@ def cross_entropy_difference(
         return F.pmod(F.xxhash64(F.coalesce(*(F.col(p).cast("string") for p in parts))), F.lit(blocks)).cast("long")
 
     dealt = docs.withColumn(BLOCK, block(key, text))
-    wanted = target_ids.select(key).where(F.col(key).isNotNull()).withColumn(BLOCK, block(key))
+    # A name of its own keeps the ids apart from the documents' when both come from one table.
+    wanted = target_ids.where(F.col(key).isNotNull()).select(F.col(key).alias("wanted")).withColumn(BLOCK, block("wanted"))
 
     def counted(table: pa.Table, target: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The distinct n-grams of a block of each order, with how often target documents and all have them."""
@@ -123,7 +125,11 @@ def cross_entropy_difference(
         return out
 
     def ask(table: pa.Table, wanted: pa.Table) -> pa.Table:
-        target = pa.compute.is_in(table[key], value_set=wanted[key].combine_chunks()).to_numpy()
+        if not table.num_rows:  # the ids of this block belong to no document
+            return question(0, np.zeros(0, np.uint64), blocks)
+        target = np.zeros(table.num_rows, bool)
+        if wanted.num_rows:
+            target = pa.compute.is_in(table[key], value_set=wanted["wanted"].combine_chunks()).to_numpy()
         every = counted(table, target)
         keys = np.concatenate([gram_keys(codes, i + 1) for i, (codes, _) in enumerate(every)])
         order = np.argsort(keys)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import NOT_SPACE, pieces, text_hashes, utf8
 from tidemark.llm.blocks import (
-    ASKED, BLOCK, answers, block_count, block_of, in_blocks, in_order, question, without,
+    ASKED, BLOCK, answers, block_count, block_of, in_blocks, in_order, lends_names, question,
 )
 
 # Shorter keys are left alone: a lone heading or bracket is no copy.
@@ -109,6 +109,7 @@ def _by_key(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ordered[new], order[new], np.minimum.reduceat(own, new), np.maximum.reduceat(own, new)
 
 
+@lends_names(BLOCK)
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows with repeated lines taken out of their text, and counts ``n_lines`` and ``n_dropped``.
 
@@ -162,9 +163,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     )
 
     def drop(table: pa.Table, confirmed: pa.Table) -> pa.Table:
-        repeated = confirmed["one"].to_numpy().view(np.uint64)
-        order = np.argsort(repeated)
-        repeated, owner = repeated[order], confirmed["owner"].to_numpy()[order]
+        repeated, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if confirmed.num_rows:
+            order = np.argsort(confirmed["one"].to_numpy().view(np.uint64))
+            repeated = confirmed["one"].to_numpy().view(np.uint64)[order]
+            owner = confirmed["owner"].to_numpy()[order]
         texts, n_lines, n_dropped = [], [], []
         for lines, own, data in _parts(table, key, text):
             at = np.searchsorted(repeated, lines.hashes)

@@ -37,7 +37,7 @@ def with_next(
     ).withColumn("place", F.col("exact").cast("double"))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows)
     firsts = ranged.groupBy("range").agg(F.max("exact").alias("exact")).orderBy(F.desc("range")).collect()
     if not firsts:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.arrays import Words, member, pieces, span_hashes, utf8, windows, words
-from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, in_blocks, in_order, question
+from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, in_blocks, in_order, lends_names, question
 
 WINDOW_WORDS = 35
 SEED_WORDS = 8
@@ -86,6 +86,7 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return plain[new] << np.uint64(1) | several.astype(np.uint64)
 
 
+@lends_names(BLOCK)
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows with ``n_words``, ``n_removed`` and ``kept``: the words outside recurring passages, joined by one blank.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import lends_names
 from tidemark.session import checkpoint_root
 
 # Kind, pattern, the group that must be long enough, and its least length.
@@ -35,6 +36,8 @@ ENCODINGS = (
 )
 FALSE_SHARE = 0.05
 BINS = 50
+# Share of random strings, of 20 to 64 characters, whose p-value exceeds one half.
+UPPER_HALF = 0.42
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -117,8 +120,8 @@ def randomness(value: Column) -> Column:
 def limits(candidates: DataFrame) -> dict[tuple[str, int], float]:
     """Least p-value to accept for each encoding and length band, from the p-values of all candidates.
 
-    Twice the candidates above one half is how many are random; what exceeds
-    their even share above a limit is ordinary. The counts come to the driver:
+    The candidates above one half tell how many are random; what exceeds that
+    number above a limit, by more than two standard errors, is ordinary. The counts come to the driver:
     50 for each of a few dozen groups at most.
     """
     counts: dict[tuple[str, int], list[int]] = {}
@@ -127,15 +130,16 @@ def limits(candidates: DataFrame) -> dict[tuple[str, int], float]:
         counts.setdefault((row["encoding"], row["band"]), [0] * BINS)[row["bin"]] = row["count"]
     found = {}
     for group, own in counts.items():
-        random = 2 * sum(own[BINS // 2 :])
+        random = sum(own[BINS // 2 :]) / UPPER_HALF
         for low in range(1, BINS // 2 + 1):
             above = sum(own[low:])
-            if above and above - random * (BINS - low) / BINS <= FALSE_SHARE * above:
+            if above and above - random <= FALSE_SHARE * above + 2 * random**0.5:
                 found[group] = low / BINS
                 break
     return found
 
 
+@lends_names("__strings")
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows, less their text, with array ``spans`` of the credentials found: kind, start and end in characters.
 
