@@ -27,8 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 COMPONENTS = BANDS * ROWS
-# Each round compares the members of a bucket with so many times more of its members than the last.
-WIDER = 8
+# Members of a bucket that the others are compared with in one round, after the first.
+LEADERS = 16
 NO_ID = 2**63 - 1
 
 
@@ -165,10 +165,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Copies are first folded into one. Then every band bucket compares its
     members with one of them, which joins most groups at once. Buckets that
-    still hold several classes compare across these with 8 of their members,
-    then with 64, and so on, so that a bucket of up to that size is compared
-    in full while work on larger ones grows with their members and not with
-    their pairs. The search ends with the first round that joins nothing.
+    still hold several classes compare members of smaller classes with 16 of
+    their members, others in each round. Buckets of up to 16 are so compared in
+    full; for larger ones, work grows with their members, not with their pairs.
+    The search ends with the first of these rounds that joins nothing.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
@@ -184,21 +184,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         rows.join(nodes.select("id"), "id", "left_semi").mapInArrow(_bags, "id long, bag binary")
         .groupBy("id").agg(F.min("bag").alias("bag")).checkpoint()
     )
-    compared, width = 0, 1
+    compared, width, turn = 0, 1, 0
     while True:
-        placed = buckets.join(nodes, "id")
+        sizes = nodes.groupBy("class").count()
+        placed = buckets.join(nodes.join(sizes, "class").select("id", "class", F.struct("count", "class").alias("rank")), "id")
         open_ = (
             placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
             .where((F.col("low") != F.col("high")) & (F.col("size") > compared))
         )
         members = placed.join(open_.select("band"), "band")
-        first = Window.partitionBy("band").orderBy(F.xxhash64("id"), "id")
+        first = Window.partitionBy("band").orderBy(F.xxhash64("id", F.lit(turn)), "id")
         leaders = (
             members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= width)
-            .select("band", F.col("id").alias("leader"), F.col("class").alias("led"))
+            .select("band", F.col("id").alias("leader"), F.col("rank").alias("led"))
         )
         pairs = (
-            members.join(leaders, "band").where("class <> led")
+            members.join(leaders, "band").where("rank < led" if turn else "rank <> led")
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         )
         left, right = bags.select(F.col("id").alias("a"), F.col("bag").alias("left_bag")), bags.select(F.col("id").alias("b"), F.col("bag").alias("right_bag"))
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         if width > 1 and links.isEmpty():
             break
         nodes = contracted(nodes, links)
-        compared, width = width + 1, width * WIDER
+        compared, width, turn = (width if turn else 2), LEADERS, turn + 1
     classes = (
         owners.join(nodes, owners["owner"] == nodes["id"], "left")
         .select("one", "two", F.coalesce("class", "owner").alias("class_id"))
