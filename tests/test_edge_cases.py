@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import event_time, visit_time
 from tidemark.operators import bars as B
 from tidemark.operators import indicators as N
+from tidemark.operators.adjustment import adjusted_prices
 from tidemark.operators.signals import macd_cross_signals_from_reports
 from tidemark.operators.snapshots import frame_messages
 from tidemark.operators.visits import with_latest_control
@@ -142,3 +143,15 @@ def test_recursive_indicators_against_plain_recursion():
         signal += 0.2 * (value - signal)
     macd, trigger, gap = N.macd_mean_seeded(close)
     assert np.allclose([macd[-1], trigger[-1], gap[-1]], [line[-1], signal, line[-1] - signal])
+
+
+def test_adjusted_prices_hide_a_split(spark):
+    """A two-for-one split before the third day."""
+    rows = [("A", d, 0, c, p) for d, c, p in ((1, 10.0, 9.0), (2, 12.0, 10.0), (3, 6.6, 6.0), (4, 7.0, 6.6))]
+    daily = spark.createDataFrame(rows, "stock_code string, trade_dt int, adjust_type int, close double, pre_close double")
+    for name in ("open", "high", "low"):
+        daily = daily.withColumn(name, F.col("close"))
+    got = {(r.adjust_type, r.trade_dt): r for r in adjusted_prices(daily).collect()}
+    assert np.allclose([got[1, d].close for d in (1, 2, 3, 4)], [5, 6, 6.6, 7])
+    assert np.allclose([got[2, d].close for d in (1, 2, 3, 4)], [10, 12, 13.2, 14])
+    assert all(np.isclose(got[k, d].pre_close, got[k, d - 1].close) for k in (1, 2) for d in (2, 3, 4))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import adjustment
 from tidemark.operators import indicators as ind
 from tidemark.sources.tables import read_table
 
@@ -15,6 +16,12 @@ def daily_series(spark: SparkSession, root: str) -> DataFrame:
     return ind.daily_series(read_table(spark, root, "daily_bars", _DAILY_COLUMNS))
 
 
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Forward- and backward-adjusted daily prices of every stock."""
+    columns = ["stock_code", "trade_dt", "adjust_type", *adjustment.PRICES]
+    return adjustment.adjusted_prices(read_table(spark, root, "daily_bars", columns))
+
+
 def ema_close(spark: SparkSession, root: str) -> DataFrame:
     m = ind.recursive_metrics(daily_series(spark, root), ["ema12"])
     return m.select("stock_code", "trade_dt", F.col("ema12").alias("ema"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.indices import INDEX_MINUTE_COLUMNS
 from tidemark.session import run_folder, table_path
 from tidemark.streaming import quotes as QS
 from tidemark.streaming import visits as VS
@@ -22,24 +23,36 @@ def _wait(*queries) -> None:
             raise q.exception()
 
 
-def quote_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stock minute bars written by the streaming quote job (EOD and index tables beside them)."""
-    out = out or run_folder(spark, "quote_stream")
+def _quote_tables(spark: SparkSession, root: str, out: str | None) -> QS.QuoteStreamPaths:
+    """Run the streaming quote job over the landed feed; returns where its tables are."""
+    names = ("tick_feed", "index_products", "index_members", "daily_bars")
     paths, queries = QS.start_quote_stream(
-        spark,
-        table_path(root, "tick_feed"),
-        table_path(root, "index_products"),
-        table_path(root, "index_members"),
-        table_path(root, "daily_bars"),
-        out,
+        spark, *[table_path(root, name) for name in names], out or run_folder(spark, "quote_stream")
     )
     _wait(*queries)
-    return spark.read.parquet(paths.table("stock_minute_bars")).select(
+    return paths
+
+
+def quote_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stock minute bars written by the streaming quote job (EOD and index tables beside them)."""
+    return spark.read.parquet(_quote_tables(spark, root, out).table("stock_minute_bars")).select(
         "stock_code", "trade_day", "trade_time", "real_time", "price", "pre_close", "change", "gain",
         "volume", "total_volume", "amount", "total_amount",
     )
 
 
+def stock_eod_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stock end-of-day table as the streaming quote job leaves it."""
+    return spark.read.parquet(_quote_tables(spark, root, out).table("stock_eod")).select(
+        "stock_code", "trade_day", "open_price", "high_price", "low_price", "close_price", "pre_close_price", "volume"
+    )
+
+
+def index_minute_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The index minute table as the streaming quote job leaves it."""
+    return spark.read.parquet(_quote_tables(spark, root, out).table("index_minute")).select(*INDEX_MINUTE_COLUMNS)
+
+
 def minute_pair_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each stock minute's last tick paired with the same stock's previous minute that day, from a stream."""
     out = out or run_folder(spark, "minute_pair_stream")
