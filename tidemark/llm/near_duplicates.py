@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import mix, pieces, shingles, utf8, words
@@ -27,8 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 COMPONENTS = BANDS * ROWS
-# Members of a bucket that the others are compared with in one round, after the first.
-LEADERS = 16
+# Members of a bucket are compared in blocks of about this many bytes of shingles on either side.
+BLOCK_BYTES = 4 << 20
 NO_ID = 2**63 - 1
 
 
@@ -43,42 +43,38 @@ def weighted(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def signatures(row: np.ndarray, hashes: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
     """One row of ``COMPONENTS`` point names for each text; zeros for a text without shingles."""
-    out = np.zeros((texts, COMPONENTS), np.uint64)
-    total = np.bincount(row, weight, texts)
-    # Up to this time a text's components are probably all met; where not, the time is extended.
-    until = (np.log(COMPONENTS) + 3) / np.maximum(total, 1)
+    out, earliest = np.zeros(texts * COMPONENTS, np.uint64), np.full(texts * COMPONENTS, np.inf)
     levels = 1 + np.ceil(np.log2(weight)).astype(np.int64)
     which = np.repeat(np.arange(len(row)), levels)
     level = np.arange(len(which)) - np.repeat(np.cumsum(levels) - levels, levels)
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     span = np.where(level > 0, low, 1.0)
+    own, heavy = row[which], weight[which]
     seed = mix(hashes[which] + level.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    todo = total > 0
-    while todo.any():
-        active = np.flatnonzero(todo[row[which]])
-        time, drawn, draws = np.zeros(len(active)), 0, 1
-        slots, times, names = [], [], []
-        while len(active):
-            step = np.arange(drawn + 1, drawn + draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            name = mix(seed[active, None] + step)
+    time = np.zeros(len(which))
+    # By this time most components are met. Then a process goes on only as long as it can bring an earlier point.
+    until = np.log(COMPONENTS) / np.maximum(np.bincount(row, weight, texts), 1)
+    active = np.arange(len(which))
+    while len(active):
+        going = active
+        while len(going):
+            seed[going] += np.uint64(0x9E3779B97F4A7C15)
+            name = mix(seed[going])
             chance = ((name >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
-            when = time[:, None] + np.cumsum(-np.log(chance), 1) / (span[active, None] * COMPONENTS)
+            when = time[going] = time[going] - np.log(chance) / (span[going] * COMPONENTS)
             more = mix(name)
-            place = low[active, None] + span[active, None] * ((more >> np.uint64(12)).astype(np.float64) * 2.0**-52)
-            own = row[which[active]]
-            met = (when <= until[own, None]) & (place < weight[which[active], None])
-            slots.append((own[:, None] * COMPONENTS + (more % np.uint64(COMPONENTS)).astype(np.int64))[met])
-            times.append(when[met])
-            names.append(name[met])
-            goes_on = when[:, -1] <= until[own]
-            active, time = active[goes_on], when[goes_on, -1]
-            drawn, draws = drawn + draws, draws * 2
-        slot, time, name = map(np.concatenate, (slots, times, names))
-        late_first = np.argsort(-time, kind="stable")
-        out.ravel()[slot[late_first]] = name[late_first]
-        todo &= (out == 0).any(1)
-        until = np.where(todo, until * 2, until)
-    return out
+            place = low[going] + span[going] * ((more >> np.uint64(12)).astype(np.float64) * 2.0**-52)
+            slot = own[going] * COMPONENTS + (more % np.uint64(COMPONENTS)).astype(np.int64)
+            first = (place < heavy[going]) & (when < earliest[slot])
+            slot, met = slot[first], when[first]
+            np.minimum.at(earliest, slot, met)
+            best = earliest[slot] == met
+            out[slot[best]] = name[first][best]
+            going = going[when <= until[own[going]]]
+        latest = earliest.reshape(texts, COMPONENTS).max(1)
+        active = active[time[active] < latest[own[active]]]
+        until = np.minimum(until * 1.5, latest)
+    return out.reshape(texts, COMPONENTS)
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
@@ -135,6 +131,78 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def connections(classes: np.ndarray, asks: np.ndarray, at: np.ndarray, bags: np.ndarray) -> list[tuple[int, int]]:
+    """Links between classes of a block: each member that asks is compared with all that are not yet of its class."""
+    classes, sizes, links = classes.copy(), np.diff(at), []
+    codes = np.unique(bags, return_inverse=True)[1]
+    marked, sums = np.zeros(len(bags), bool), np.zeros(len(bags) + 1, np.int64)
+    for i in np.flatnonzero(asks):
+        if (classes == classes[i]).all():
+            break
+        own = codes[at[i] : at[i + 1]]
+        marked[own] = True
+        np.cumsum(marked[codes], out=sums[1:])
+        marked[own] = False
+        common = sums[at[1:]] - sums[at[:-1]]
+        near = (common >= SIMILARITY * (sizes + sizes[i] - common)) & (classes != classes[i])
+        for other in np.unique(classes[near]):
+            links.append((classes[i], other))
+            classes[classes == other] = classes[i]
+    return links
+
+
+def _connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between classes, from rows whose blocks stand together."""
+
+    def linked(rows: pa.RecordBatch) -> pa.RecordBatch:
+        bags = [np.frombuffer(bag.as_buffer(), np.uint32) for bag in rows.column("bag")]
+        at = np.concatenate([[0], np.cumsum([len(bag) for bag in bags])]).astype(np.int64)
+        found = connections(rows.column("class").to_numpy(), np.asarray(rows.column("asks")), at, np.concatenate(bags))
+        return pa.RecordBatch.from_arrays([pa.array([link[k] for link in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        block = rows.column("block").to_numpy()
+        starts = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1])
+        for i, j in zip(starts[:-1], starts[1:]):
+            yield linked(rows.slice(i, j - i))
+        held = rows.slice(starts[-1])
+    if held is not None:
+        yield linked(held)
+
+
+def blocked(buckets: DataFrame, nodes: DataFrame, bags: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, in blocks where each two of different classes meet.
+
+    Members outside a bucket's largest class ask, all members answer. Both
+    sides are cut into parts of ``BLOCK_BYTES``, and each part of one meets
+    each part of the other, so no task holds a whole bucket.
+    """
+    placed = buckets.join(nodes.join(bags.select("id", F.octet_length("bag").cast("long").alias("bytes")), "id"), "id")
+    open_ = (
+        placed.groupBy("band", "class").agg(F.sum("bytes").alias("bytes"))
+        .groupBy("band").agg(F.max(F.struct("bytes", "class")).alias("top"), F.sum("bytes").alias("all"), F.count("*").alias("classes"))
+        .where("classes > 1")
+        .select(
+            "band", F.col("top.class").alias("top"),
+            F.ceil((F.col("all") - F.col("top.bytes")) / BLOCK_BYTES + 1e-9).alias("asking"),
+            F.ceil(F.col("all") / BLOCK_BYTES + 1e-9).alias("answering"),
+        )
+    )
+    answers = F.expr("transform(sequence(1, asking), i -> struct(i, 1 + pmod(xxhash64(id), answering) as j))")
+    questions = F.expr("transform(sequence(1, answering), j -> struct(1 + pmod(xxhash64(id), asking) as i, j))")
+    asks = F.col("class") != F.col("top")
+    return (
+        placed.join(open_, "band")
+        .select("id", "class", asks.alias("asks"), "band", F.explode(F.when(asks, F.array_union(answers, questions)).otherwise(answers)).alias("part"))
+        .select("id", "class", "asks", F.xxhash64("band", "part.i", "part.j").alias("block"))
+        .join(bags, "id").repartition("block").sortWithinPartitions("block").select("block", "class", "asks", "bag")
+    )
+
+
 def contracted(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` (id, class) with the classes joined that ``links`` (a, b) between classes connect.
 
@@ -164,11 +232,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     id count as one with the greatest possible id.
 
     Copies are first folded into one. Then every band bucket compares its
-    members with one of them, which joins most groups at once. Buckets that
-    still hold several classes compare members of smaller classes with 16 of
-    their members, others in each round. Buckets of up to 16 are so compared in
-    full; for larger ones, work grows with their members, not with their pairs.
-    The search ends with the first of these rounds that joins nothing.
+    members with the one of smallest id, which joins most groups at once. In
+    buckets that still hold several classes, every two members of different
+    classes are compared, in blocks of bounded size.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
@@ -184,32 +250,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         rows.join(nodes.select("id"), "id", "left_semi").mapInArrow(_bags, "id long, bag binary")
         .groupBy("id").agg(F.min("bag").alias("bag")).checkpoint()
     )
-    compared, width, turn = 0, 1, 0
-    while True:
-        sizes = nodes.groupBy("class").count()
-        placed = buckets.join(nodes.join(sizes, "class").select("id", "class", F.struct("count", "class").alias("rank")), "id")
-        open_ = (
-            placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
-            .where((F.col("low") != F.col("high")) & (F.col("size") > compared))
-        )
-        members = placed.join(open_.select("band"), "band")
-        first = Window.partitionBy("band").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        leaders = (
-            members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= width)
-            .select("band", F.col("id").alias("leader"), F.col("rank").alias("led"))
-        )
-        pairs = (
-            members.join(leaders, "band").where("rank < led" if turn else "rank <> led")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        )
-        left, right = bags.select(F.col("id").alias("a"), F.col("bag").alias("left_bag")), bags.select(F.col("id").alias("b"), F.col("bag").alias("right_bag"))
-        found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_bag", "right_bag").mapInArrow(_similar, "a long, b long")
-        ends = nodes.select(F.col("id").alias("a"), F.col("class").alias("x")), nodes.select(F.col("id").alias("b"), F.col("class").alias("y"))
-        links = found.join(ends[0], "a").join(ends[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint()
-        if width > 1 and links.isEmpty():
-            break
-        nodes = contracted(nodes, links)
-        compared, width, turn = (width if turn else 2), LEADERS, turn + 1
+    pairs = buckets.join(shared.select("band", F.col("low").alias("a")), "band").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    left, right = bags.select(F.col("id").alias("a"), F.col("bag").alias("left_bag")), bags.select(F.col("id").alias("b"), F.col("bag").alias("right_bag"))
+    found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_bag", "right_bag").mapInArrow(_similar, "a long, b long")
+    nodes = contracted(nodes, found.checkpoint())
+    links = blocked(buckets, nodes, bags).mapInArrow(_connected, "a long, b long")
+    nodes = contracted(nodes, links.distinct().checkpoint())
     classes = (
         owners.join(nodes, owners["owner"] == nodes["id"], "left")
         .select("one", "two", F.coalesce("class", "owner").alias("class_id"))
