@@ -203,22 +203,21 @@ def blocked(buckets: DataFrame, nodes: DataFrame, bags: DataFrame) -> DataFrame:
     )
 
 
-def contracted(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` (id, class) with the classes joined that ``links`` (a, b) between classes connect.
+def contracted(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``nodes`` (id, class) after one step of joining classes along ``links`` (a, b), and the links still open.
 
-    Each step gives every linked class the smallest number among its
-    neighbours and draws the links between what is left, until none is.
+    Every linked class takes the smallest number among its neighbours and its
+    own; what is left are the links between classes that took different ones.
     """
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        parents = both.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")).checkpoint()
-        nodes = (
-            nodes.join(parents, nodes["class"] == parents["a"], "left")
-            .select("id", F.coalesce("parent", "class").alias("class")).checkpoint()
-        )
-        left, right = parents.select("a", F.col("parent").alias("x")), parents.select(F.col("a").alias("b"), F.col("parent").alias("y"))
-        links = links.join(left, "a").join(right, "b").where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint()
-    return nodes
+    both = links.union(links.select("b", "a"))
+    parents = both.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")).checkpoint()
+    nodes = (
+        nodes.join(parents, nodes["class"] == parents["a"], "left")
+        .select("id", F.coalesce("parent", "class").alias("class")).checkpoint()
+    )
+    left, right = parents.select("a", F.col("parent").alias("x")), parents.select(F.col("a").alias("b"), F.col("parent").alias("y"))
+    links = links.join(left, "a").join(right, "b").where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    return nodes, links.checkpoint()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,8 +231,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     id count as one with the greatest possible id.
 
     Copies are first folded into one. Then every band bucket compares its
-    members with the one of smallest id, which joins most groups at once. In
-    buckets that still hold several classes, every two members of different
+    members with the one of smallest id, which joins most of a group at once.
+    In buckets that still hold several classes, every two members of different
     classes are compared, in blocks of bounded size.
     """
     checkpoint_root(docs.sparkSession)
@@ -253,9 +252,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = buckets.join(shared.select("band", F.col("low").alias("a")), "band").where("a <> id").select("a", F.col("id").alias("b")).distinct()
     left, right = bags.select(F.col("id").alias("a"), F.col("bag").alias("left_bag")), bags.select(F.col("id").alias("b"), F.col("bag").alias("right_bag"))
     found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_bag", "right_bag").mapInArrow(_similar, "a long, b long")
-    nodes = contracted(nodes, found.checkpoint())
-    links = blocked(buckets, nodes, bags).mapInArrow(_connected, "a long, b long")
-    nodes = contracted(nodes, links.distinct().checkpoint())
+    nodes, links = contracted(nodes, found.checkpoint())
+    more = blocked(buckets, nodes, bags).mapInArrow(_connected, "a long, b long")
+    links = links.union(more).distinct().checkpoint()
+    while not links.isEmpty():
+        nodes, links = contracted(nodes, links)
     classes = (
         owners.join(nodes, owners["owner"] == nodes["id"], "left")
         .select("one", "two", F.coalesce("class", "owner").alias("class_id"))
