@@ -28,10 +28,15 @@ KINDS = (
 )
 LEAST_LENGTH = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}+"
-# Encodings with their characters in order of value; a string has the first that fits it.
+# Encodings with their characters in order of value; a string has the first that fits it. Lower-case ones ask for a
+# digit, which all but a few random strings of this length have and long words have not.
 ENCODINGS = (
     ("hex", r"^[0-9a-fA-F]+$", "0123456789abcdef"),
     ("base32", r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("base32_lower", r"^(?=.*[2-7])[a-z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("base36", r"^[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("base36_lower", r"^(?=.*[0-9])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("base62", r"^[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base64", r"^[A-Za-z0-9+/_-]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 FALSE_SHARE = 0.05
