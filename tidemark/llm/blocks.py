@@ -74,14 +74,17 @@ def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def question(block: int, keys: np.ndarray, shards: int, extra: np.ndarray = NOTHING) -> pa.Table:
-    """A block's sorted keys, and one extra value for each if there is more to say, cut by shard."""
+    """A block's sorted keys, and one extra value or row for each if there is more to say, cut by shard.
+
+    Rows are sent a column at a time, which compresses better.
+    """
     at = shard_bounds(keys, shards)
     full = [i for i in range(shards) if at[i + 1] > at[i]]
     return pa.table({
         BLOCK: pa.array([block] * len(full), pa.int64()),
         "shard": pa.array(full, pa.int64()),
         "keys": pa.array([keys[at[i] : at[i + 1]].tobytes() for i in full], pa.binary()),
-        "extra": pa.array([extra[at[i] : at[i + 1]].tobytes() for i in full], pa.binary()),
+        "extra": pa.array([extra[at[i] : at[i + 1]].tobytes("F") for i in full], pa.binary()),
     })
 
 
@@ -100,12 +103,13 @@ def answers(asked: DataFrame, answer: Callable[[list[np.ndarray], list[pa.Buffer
     return asked.groupBy("shard").applyInArrow(reply, ANSWERED)
 
 
-def in_order(replies: pa.Table, kind: np.dtype | type) -> np.ndarray:
-    """A block's answers from all shards, in the order of its sorted keys."""
+def in_order(replies: pa.Table, kind: np.dtype | type, columns: int = 1) -> np.ndarray:
+    """A block's answers from all shards, in the order of its sorted keys; rows if they were sent as several columns."""
     if not replies.num_rows:  # Spark passes a table without columns
-        return np.zeros(0, kind)
+        return np.zeros((0, columns) if columns > 1 else 0, kind)
     parts = sorted(zip(replies["shard"].to_pylist(), replies["answer"]), key=lambda x: x[0])
-    return np.concatenate([np.frombuffer(a.as_buffer(), kind) for _, a in parts])
+    found = [np.frombuffer(a.as_buffer(), kind) for _, a in parts]
+    return np.concatenate([a.reshape(columns, -1).T for a in found] if columns > 1 else found)
 
 
 def block_of(table: pa.Table) -> int:

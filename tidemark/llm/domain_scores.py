@@ -2,47 +2,37 @@
 
 Two models are counted over the same corpus: the target model over documents
 known to be wanted, the background model over all of them. Both are models of
-five bytes with the 256 byte values as their shared vocabulary, and both are
-smoothed alike, so a document's mean difference in loss per byte says how much
-more it resembles the target than the corpus at large.
+single words and word pairs, with all words of the corpus as their shared
+vocabulary, and both are smoothed alike, so a document's mean difference in
+loss per word says how much more it resembles the target than the corpus at
+large.
 
-The n-gram counts are as large as the corpus makes them and stay distributed: a
-block of documents asks the shards that hold them for the counts it needs.
+The counts are as large as the corpus makes them and stay distributed: a block
+of documents asks the shards that hold them for the counts it needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import mix, pieces, utf8
-from tidemark.llm.blocks import ASKED, BLOCK, BLOCK_BYTES, answers, block_count, block_of, in_order, lends_names, question
+from tidemark.llm.arrays import NOT_SPACE, Words, pieces, utf8, windows, words
+from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, in_order, lends_names, question
 
-ORDER = 5
-# Weight of the shorter context's estimate, in observations.
+# Words are runs of letters, digits and characters beyond ASCII, and runs of other signs.
+KINDS = NOT_SPACE.astype(np.uint8)
+KINDS[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = 2
+# Key under which the number of all words is counted.
+ALL = np.zeros(1, np.uint64)
+# Weight of the single word's estimate in that of a pair, in observations.
 SMOOTHING = 4.0
 
 
-def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each byte with the four before it in the same text, as one number; zeros stand before a text."""
-    codes = data.astype(np.uint64)
-    starts = bounds[:-1]
-    for back in range(1, ORDER):
-        before = np.zeros(len(data), np.uint64)
-        before[back:] = data[:-back] if len(data) > back else 0
-        for i in range(back):
-            before[starts[starts + i < len(data)] + i] = 0
-        codes |= before << np.uint64(8 * back)
-    return codes
-
-
-def shorter(codes: np.ndarray, order: int) -> np.ndarray:
-    """The last ``order`` bytes of n-grams."""
-    return codes & np.uint64(256**order - 1)
-
-
 def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct codes with the sums of their rows of ``counts``."""
     order = np.argsort(codes, kind="stable")
@@ -51,36 +41,34 @@ def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[new], np.add.reduceat(counts[order], new, axis=0, dtype=counts.dtype) if len(new) else counts[:0]
 
 
-def gram_keys(codes: np.ndarray, order: int) -> np.ndarray:
-    """Evenly spread keys of the distinct n-grams of one order; no two n-grams share one."""
-    return mix(codes | np.uint64(order << 56))
-
-
 def totals(keys: list[np.ndarray], extras: list[pa.Buffer]) -> list[np.ndarray]:
-    """For each block's n-grams, how often all blocks together have them: in target documents, and in all."""
-    counts = [np.frombuffer(e, np.uint32).reshape(-1, 2).astype(np.uint64) for e in extras]
+    """For each block's keys, how often all blocks together have them: in target documents, and in all."""
+    counts = [np.frombuffer(e, np.uint32).reshape(2, -1).T.astype(np.uint64) for e in extras]
     every, total = summed(np.concatenate(keys), np.concatenate(counts))
-    return [total[np.searchsorted(every, own)] for own in keys]
+    return [total[np.searchsorted(every, own)].T for own in keys]
 
 
-def losses(codes: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Loss in nats of the last byte of each n-gram, under the target and the background model.
+def read(table: pa.Table, text: str) -> Iterator[tuple[int, int, Words, np.ndarray, np.ndarray]]:
+    """Ranges of rows with their words, and the first word and key of each pair of words."""
+    offsets, data = utf8(table[text])
+    for i, j in pieces(offsets):
+        found = words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], KINDS)
+        yield i, j, found, *windows(found, 2)
 
-    ``counts`` has the sorted n-grams of each order, from 1 on, and their
-    counts. Each order's estimate is mixed with that of the next shorter one.
-    """
 
-    def look(order: int, some: np.ndarray) -> np.ndarray:
-        known, count = counts[order - 1]
-        at = np.minimum(np.searchsorted(known, some), len(known) - 1)
-        return np.where((known[at] == some)[:, None], count[at], 0).astype(np.float64)
-
-    total = counts[0][1].sum(0, dtype=np.float64)
-    chance = (look(1, shorter(codes, 1)) + SMOOTHING / 256) / (total + SMOOTHING)
-    for order in range(2, ORDER + 1):
-        seen = look(order, shorter(codes, order))
-        context = np.maximum(look(order - 1, shorter(codes >> np.uint64(8), order - 1)), seen)
-        chance = (seen + SMOOTHING * chance) / (context + SMOOTHING)
+def losses(found: Words, first: np.ndarray, pairs: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Loss in nats of each word under the target and the background model, given the counts of all ``known`` keys.
+
+    A word's chance is its share of the corpus, times how often the model's
+    documents have it against how often that share lets expect, with one
+    observation more on both sides. All but the first word of a text are judged
+    by the word before them too.
+    """
+    every, single = counts[0].astype(np.float64), counts[np.searchsorted(known, found.hashes)].astype(np.float64)
+    common = single[:, 1:] / every[1]
+    chance = common * (single + 1) / (common * every + 1)
+    pair = counts[np.searchsorted(known, pairs)].astype(np.float64)
+    chance[first + 1] = (pair + SMOOTHING * chance[first + 1]) / (single[first] + SMOOTHING)
     return -np.log(chance)
 
 
@@ -90,15 +78,15 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """The rows, less their text, with ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``.
 
-    Tokens are the bytes of the text. Losses are means per token in nats;
-    ``difference`` is target less background, and the lower it is, the closer
-    the document is to those whose ids are in column ``key`` of ``target_ids``.
-    A text without bytes, or null, has losses of 0. Without any target document
-    the target model is uniform. Repeated or null target ids do not matter.
+    Tokens are words: runs of letters and digits, and runs of other signs.
+    Losses are means per token in nats; ``difference`` is target less
+    background, and the lower it is, the closer the document is to those whose
+    ids are in column ``key`` of ``target_ids``. A text without words, or null,
+    has losses of 0. Without any target document the target model only knows
+    how common each word is. Repeated or null target ids do not matter.
     """
     docs = docs.drop("n_tokens", "target_loss", "background_loss", "difference")
-    # Larger blocks ask less often for the n-grams that all of them have.
-    blocks = block_count(docs, text, 2 * BLOCK_BYTES)
+    blocks = block_count(docs, text)
 
     def block(*parts: str):
         return F.pmod(F.xxhash64(F.coalesce(*(F.col(p).cast("string") for p in parts))), F.lit(blocks)).cast("long")
@@ -107,55 +95,39 @@ def cross_entropy_difference(
     # A name of its own keeps the ids apart from the documents' when both come from one table.
     wanted = target_ids.where(F.col(key).isNotNull()).select(F.col(key).alias("wanted")).withColumn(BLOCK, block("wanted"))
 
-    def counted(table: pa.Table, target: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The distinct n-grams of a block of each order, with how often target documents and all have them."""
-        offsets, data = utf8(table[text])
-        codes, counts = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.uint32)]
-        for i, j in pieces(offsets):
-            own = grams(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-            marked = np.sort(own << np.uint64(1) | np.repeat(target[i:j], np.diff(offsets[i : j + 1])).astype(np.uint64))
-            new = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]])[: len(marked)])
-            n, wanted = np.diff(np.append(new, len(marked))), marked[new] & np.uint64(1) > 0
-            codes.append(marked[new] >> np.uint64(1))
-            counts.append(np.stack([n * wanted, n], 1).astype(np.uint32))
-        out = [summed(np.concatenate(codes), np.concatenate(counts))]
-        for order in range(ORDER - 1, 0, -1):
-            longer, count = out[0]
-            out.insert(0, summed(shorter(longer, order), count))
-        return out
-
     def ask(table: pa.Table, wanted: pa.Table) -> pa.Table:
         if not table.num_rows:  # the ids of this block belong to no document
             return question(0, np.zeros(0, np.uint64), blocks)
         target = np.zeros(table.num_rows, bool)
         if wanted.num_rows:
-            target = pa.compute.is_in(table[key], value_set=wanted["wanted"].combine_chunks()).to_numpy()
-        every = counted(table, target)
-        keys = np.concatenate([gram_keys(codes, i + 1) for i, (codes, _) in enumerate(every)])
-        order = np.argsort(keys)
-        return question(block_of(table), keys[order], blocks, np.concatenate([c for _, c in every])[order])
+            target = pc.is_in(table[key], value_set=wanted["wanted"].combine_chunks()).to_numpy()
+        keys, counts = [ALL], [np.zeros((1, 2), np.uint32)]
+        for i, j, found, first, pairs in read(table, text):
+            marked = np.repeat(target[i:j], np.diff(found.rows))
+            counts[0] += np.array([[marked.sum(), len(marked)]], np.uint32)
+            both = np.concatenate([marked, marked[first]])
+            own = summed(np.concatenate([found.hashes, pairs]), np.stack([both, np.ones(len(both))], 1).astype(np.uint32))
+            keys.append(own[0])
+            counts.append(own[1])
+        keys, counts = summed(np.concatenate(keys), np.concatenate(counts))
+        return question(block_of(table), keys, blocks, counts)
 
     asked = dealt.groupBy(BLOCK).cogroup(wanted.groupBy(BLOCK)).applyInArrow(ask, ASKED)
     replies = answers(asked, totals)
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        offsets, data = utf8(table[text])
-        every = [codes for codes, _ in counted(table, np.zeros(table.num_rows, bool))]
-        keys = np.concatenate([gram_keys(codes, i + 1) for i, codes in enumerate(every)])
-        given = np.empty((len(keys), 2), np.uint64)
-        given[np.argsort(keys)] = in_order(replies, np.uint64).reshape(-1, 2)
-        cuts = np.cumsum([len(codes) for codes in every])[:-1]
-        loss = losses(every[-1], list(zip(every, np.split(given, cuts)))) if len(data) else np.zeros((0, 2))
-        means = np.zeros((table.num_rows, 2))
-        for i, j in pieces(offsets):
-            own, bounds = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
-            at = np.searchsorted(every[-1], grams(own, bounds))
-            size = np.diff(bounds)
-            for model in range(2):
-                total = np.concatenate([[0], np.cumsum(loss[at, model])])
-                means[i:j, model] = np.diff(total[bounds]) / np.maximum(size, 1)
+        parts = list(read(table, text))
+        known = np.unique(np.concatenate([ALL, *(k for _, _, found, _, pairs in parts for k in (found.hashes, pairs))]))
+        counts = in_order(replies, np.uint64, 2)
+        size, means = np.zeros(table.num_rows, np.int64), np.zeros((table.num_rows, 2))
+        for i, j, found, first, pairs in parts:
+            size[i:j] = np.diff(found.rows)
+            if len(found.hashes):
+                loss = losses(found, first, pairs, known, counts)
+                total = np.concatenate([np.zeros((1, 2)), np.cumsum(loss, 0)])
+                means[i:j] = np.diff(total[found.rows], axis=0) / np.maximum(size[i:j], 1)[:, None]
         new = {
-            "n_tokens": np.diff(offsets), "target_loss": means[:, 0], "background_loss": means[:, 1],
+            "n_tokens": size, "target_loss": means[:, 0], "background_loss": means[:, 1],
             "difference": means[:, 0] - means[:, 1],
         }
         return pa.table({name: new[name] if name in new else table[name] for name in schema.names})
