@@ -22,6 +22,16 @@ from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row in ``__row``; ``doc_id`` may be null or repeated.
+
+    They are written once, so that a row keeps its number however often the result is read.
+    """
+    path = run_folder(spark, "rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from those with a label."""
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).where(~held_out())
@@ -35,15 +45,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id of each group of near duplicates."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that of smallest id, or without an id if none has one."""
+    rows = numbered(spark, docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")).alias("first")
+    kept = rows.select("__row", "doc_id").join(near_duplicates(rows, "__row"), "__row").groupBy("class_id").agg(first)
+    return rows.join(kept.select("first.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    found = find_benchmark_passages(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(spark, docs)
+    found = find_benchmark_passages(rows.select("__row", "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.where("n_hit > 0").select("__row"), "__row", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
