@@ -52,10 +52,12 @@ def seeds(found: Words, first: np.ndarray) -> np.ndarray:
 
 
 class SeedFinder:
-    """An automaton over seeds. Each word is three letters of its number, from alphabets that do not mix."""
+    """An automaton over seeds. Each word is some letters of its number, from alphabets that do not mix."""
 
     def __init__(self, phrases: np.ndarray):
         self.known = np.unique(phrases)
+        # The more letters a word has, the more words can be told apart with 254 letters in all.
+        self.size = next(n for n in range(3, 9) if (254 // n) ** n > len(self.known))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         letters = self.letters(phrases.ravel()).reshape(len(phrases), -1)
         for row in letters:
@@ -63,19 +65,18 @@ class SeedFinder:
         self.automaton.make_automaton()
 
     def letters(self, hashes: np.ndarray) -> np.ndarray:
-        """Three letters for each word; zeros for words that no seed has."""
+        """``size`` letters for each word; zeros for words that no seed has."""
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         number = np.where(self.known[at] == hashes, at + 1, 0)
-        if len(self.known) >= 84**3:
-            raise ValueError("a block has more distinct seed words than can be numbered")
-        parts = np.stack([number // 84**2, number // 84 % 84, number % 84], 1)
-        return np.where(number[:, None] > 0, parts + np.array([1, 86, 171]), 0).astype(np.uint8)
+        base, place = 254 // self.size, np.arange(self.size)
+        parts = number[:, None] // base ** place[::-1] % base
+        return np.where(number[:, None] > 0, parts + base * place + 1, 0).astype(np.uint8)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """First word of every seed that stands among these words."""
         text = self.letters(hashes).tobytes().decode("latin-1")
         ends = np.fromiter((end for end, _ in self.automaton.iter(text)), np.int64)
-        return (ends + 1) // 3 - SEED_WORDS
+        return (ends + 1) // self.size - SEED_WORDS
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
