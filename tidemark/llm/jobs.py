@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import align, count_links
 from tidemark.llm.arrays import utf8
 from tidemark.llm.decontaminate import find_benchmark_passages
 from tidemark.llm.domain_scores import cross_entropy_difference
 from tidemark.llm.fingerprints import as_bytes, resemblance, sketches
+from tidemark.llm.infilling import fill_in_middle, restored
 from tidemark.llm.lines import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import with_next
@@ -21,6 +23,7 @@ from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.secret_scan import KINDS, find_secrets
 from tidemark.llm.token_codec import decode, encode
 from tidemark.llm.token_counts import count_tokens
+from tidemark.llm.vector_search import nearest
 from tidemark.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -147,3 +150,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, named by its smallest id."""
     return near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each document, and how usual their links are in the corpus."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    aligned = align(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared"
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for learning to fill in its middle, and the text that it restores to, as digests."""
+    made = fill_in_middle(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(read_table(spark, folder, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
