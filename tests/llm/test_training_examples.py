@@ -89,6 +89,7 @@ def test_alignment_of_nothing(spark, docs):
     paths = vocabulary_path(BYTES), vocabulary_path(PIECES)
     assert count_links(align(docs.limit(0), *paths)).isEmpty()
     only_null = spark.createDataFrame([(1, None)], "doc_id long, text string")
+    assert len({r.part for r in align(docs, *paths).collect()}) > 1
     assert count_links(align(only_null, *paths)).select("n_a", "n_links", "count_sum", "groups").first() == (0, 0, 0, "")
 
 
