@@ -21,16 +21,22 @@ from pyspark.sql import DataFrame
 from tidemark.llm.arrays import pieces, utf8
 from tidemark.llm.pretokens import pieces_of
 
-# Distinct pieces, and pairs of tokens, that a task remembers before it starts over.
-REMEMBERED = 500_000
+# Bytes of distinct pieces, and pairs of tokens, that a task remembers before it starts over.
+# Either takes some 30 MB then.
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 2_000_000, 300_000
+
+
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file and their ids."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 class Ranks:
     """The tokens of a rank file and which of them can stand side by side."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(rank_file)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.sizes = {rank: len(token) for token, rank in self.ranks.items()}
@@ -44,6 +50,7 @@ class Ranks:
         self.fitting: dict[int, bool] = {}
         # Ids of whole pieces, packed as 32-bit numbers.
         self.pieces: dict[bytes, bytes] = {}
+        self.remembered = 0
 
     def split(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a byte or a token no merge reaches."""
@@ -73,7 +80,7 @@ class Ranks:
         pair = left << 32 | right
         known = self.fitting.get(pair)
         if known is None:
-            if len(self.fitting) > REMEMBERED:
+            if len(self.fitting) > REMEMBERED_PAIRS:
                 self.fitting.clear()
             known = self.fitting[pair] = self._fits(left, right)
         return known
@@ -159,13 +166,15 @@ def offsets_of(lists: list[bytes], size: int = 1) -> np.ndarray:
 def encode_texts(ranks: Ranks, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the texts between ``bounds``, end to end, and where each text's ids begin."""
     found, known = pieces_of(data, bounds), ranks.pieces
-    if len(known) > REMEMBERED:
+    if ranks.remembered > REMEMBERED_BYTES:
         known.clear()
+        ranks.remembered = 0
     for piece in found.distinct:
         if piece not in known:
             whole = ranks.ranks.get(piece)
             ids = [whole] if whole is not None else PrefixEncoder(ranks, piece).tokens()
             known[piece] = np.array(ids, np.int32).tobytes()
+            ranks.remembered += len(piece)
     lists = [known[p] for p in found.distinct]
     out, at = gathered(np.frombuffer(b"".join(lists), np.int32), offsets_of(lists, 4), found.which)
     return out, at[found.rows]
@@ -176,11 +185,9 @@ _ranks: dict[bytes, Ranks] = {}
 
 
 def _shared(docs: DataFrame, rank_path: str):
-    """The rank file, read once and sent to the tasks, which build one table of it per worker."""
+    """The rank file, read once and sent to the tasks."""
     with open(rank_path, "rb") as file:
-        content = file.read()
-    sent, digest = docs.sparkSession.sparkContext.broadcast(content), hashlib.sha256(content).digest()
-    return lambda: _ranks.get(digest) or _ranks.setdefault(digest, Ranks(sent.value))
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
 def encode(docs: DataFrame, rank_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -190,12 +197,13 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", into: str = "tok
     empty and has no tokens. Special strings are encoded as plain text. Other
     columns pass through; one named ``into`` is replaced.
     """
-    ranks_of = _shared(docs, rank_path)
+    sent = _shared(docs, rank_path)
     docs = docs.drop(into)
     schema = docs.drop(text).selectExpr("*", f"array(0) AS `{into}`").schema
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = ranks_of()
+        digest = hashlib.sha256(sent.value).digest()
+        ranks = _ranks.get(digest) or _ranks.setdefault(digest, Ranks(sent.value))
         for batch in batches:
             offsets, data = utf8(batch.column(text))
             others = batch.drop_columns([text])
@@ -211,12 +219,12 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", into: str = "tok
 
 def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """The rows with the bytes that their token ids stand for in binary column ``into``; null ids give none."""
-    ranks_of = _shared(tokens, rank_path)
+    sent = _shared(tokens, rank_path)
     tokens = tokens.drop(into)
     schema = tokens.selectExpr("*", f"X'' AS `{into}`").schema
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ranks_of().tokens
+        table = {rank: token for token, rank in read_ranks(sent.value).items()}
         by_id = [table.get(i, b"") for i in range(max(table) + 1)]
         content, offsets = np.frombuffer(b"".join(by_id), np.uint8), offsets_of(by_id)
         for batch in batches:
