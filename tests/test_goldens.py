@@ -325,20 +325,3 @@ def test_publish_quote_tables_is_idempotent(spark, data_dir):
     quotes.publish_quote_tables(spark, root, dest)
     assert spark.read.parquet(f"{dest}/stock_minute_bars").count() == first == quotes.stock_minute_bars(spark, root).count()
     assert spark.read.parquet(f"{dest}/index_eod").count() == quotes.index_eod(spark, root).count()
-
-
-def test_apply_commits_resumes_and_equals_replay(spark, data_dir):
-    import os
-    import tempfile
-
-    root = os.path.join(data_dir, "sf0.001")
-    changes = spark.read.parquet(f"{root}/keyed_changes.parquet")
-    commits = sorted(r[0] for r in changes.select("commit_time").distinct().collect())
-    path = tempfile.mkdtemp(prefix="keyed-table-")
-    keyed.apply_commits(spark, changes.where(F.col("commit_time") <= commits[len(commits) // 2]), path)
-    # The job stops here; a rerun over the full log resumes after the last recorded commit.
-    final = keyed.apply_commits(spark, changes, path)
-    expected = keyed.replay_upsert_partitioned(changes).select(*final.columns)
-    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    timeline = [r[0] for r in spark.read.parquet(f"{path}/_timeline").collect()]
-    assert sorted(timeline) == commits and len(timeline) == len(set(timeline))

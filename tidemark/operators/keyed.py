@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.versioned import VersionedTable
+
 RECORD_COLUMNS = ("id", "name", "age", "loc", "data_dt")
 WRITE_OPS = ("insert", "upsert", "insert_overwrite")
 
@@ -130,57 +131,87 @@ def replay_upsert_partitioned(changes: DataFrame) -> DataFrame:
     return kept.select("id", "loc", "r.name", "r.age", "r.data_dt", F.col("r.commit_time").alias("_commit"))
 
 
-def write_keyed(df: DataFrame, path: str, part: str = "loc") -> None:
-    """Write a keyed table partitioned by ``part``, replacing only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
+CHANGE_FILE_SCHEMA = "id long, name string, age long, loc string, data_dt string, op string, commit_time string"
+
+
+def record_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored record table keyed by id and loc, partitioned by loc."""
+    schema = "id long, loc string, name string, age long, data_dt string, _commit string"
+    return VersionedTable(spark, path, schema, ["id", "loc"], F.col("loc"))
 
 
-def apply_commit(table: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id", "loc"), part: str = "loc") -> DataFrame:
-    """One commit applied to a keyed table partitioned by ``part``.
+def load_commits(table: VersionedTable, changes: DataFrame) -> DataFrame:
+    """Apply every commit of ``changes`` that the record table doesn't have, oldest first; returns ``commit_report``.
 
-    The batch is precombined per key; an ``insert_overwrite`` batch first
-    empties every partition it names; every batch key then replaces (write)
-    or removes (delete) the stored row with the same key.
+    A commit is precombined per key. Its writes and deletes apply to the same
+    id and loc; an ``insert_overwrite`` row first empties its loc. Commits build
+    on each other, so they are made one after another; each rewrites only the
+    partitions that it names.
     """
-    commit = F.col("commit_time")
-    rows = precombine(batch, list(keys))
-    wiped = rows.where(F.col("op") == "insert_overwrite").select(part).distinct()
-    kept = table.join(wiped, part, "left_anti").join(rows.select(*keys), list(keys), "left_anti")
-    writes = rows.where(F.col("op") != "delete").select(*table.columns[:-1], commit.alias("_commit"))
-    return kept.select(*table.columns).unionByName(writes.select(*table.columns))
-
-
-def apply_commits(spark, changes: DataFrame, path: str, part: str = "loc") -> DataFrame:
-    """Apply every commit not yet applied, in commit order, writing one table version per commit.
-
-    Each version goes to ``path/version=<commit>`` and only then is the commit
-    appended to the timeline ``path/_timeline``, so a reader that takes the
-    newest commit of the timeline always sees a complete version, and a
-    rerun after a stop resumes after the last recorded commit. Commit times
-    are metadata (one value per commit) and are listed on the driver; each
-    version is read back from its files, which cuts the lineage.
+    landed = changes.groupBy("commit_time").agg(F.count(F.lit(1)).alias("n")).collect()
+    applied = table.applied()
+    for commit, n in sorted((r.commit_time, r.n) for r in landed if r.commit_time not in applied):
+        batch = changes.where(F.col("commit_time") == commit)
+        overwrites = batch.where(F.col("op") == "insert_overwrite").select("loc").distinct().withColumn("_wipes", F.lit(True))
+        rows = precombine(batch, ["id", "loc"]).withColumn("_commit", F.lit(commit)).join(overwrites, "loc", "left")
+        table.upsert(commit, rows, gone=F.col("op") == "delete", wipes=F.coalesce("_wipes", F.lit(False)), rows_read=n)
+    return commit_report(table)
+
+
+def commit_report(table: VersionedTable) -> DataFrame:
+    """Per commit: rows read, keys inserted, updated and deleted, partitions with any of these, and rows stored after it."""
+    done = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("inserted", "updated", "deleted")]
+    touched = F.count_if(F.col("inserted") + F.col("updated") + F.col("deleted") > 0)
+    per_commit = table.log().groupBy("version", "commit").agg(
+        F.max("rows_read").alias("rows_read"), *done, touched.alias("partitions_touched")
+    )
+    so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_commit.select(
+        F.col("commit").alias("commit_time"), "rows_read", "inserted", "updated", "deleted", "partitions_touched",
+        F.sum(F.col("inserted") - F.col("deleted")).over(so_far).alias("total_rows"),
+    )
+
+
+HISTORY_COLUMNS = ("id", "valid_from", "valid_to", "name", "age", "loc", "data_dt")
+# Ids are dealt over so many partitions of the stored history.
+HISTORY_PARTS = 64
+
+
+def record_versions(events: DataFrame) -> DataFrame:
+    """Versions of each id from its events, one per id and commit: written at ``valid_from``, in force until ``valid_to``.
+
+    The next event of the id, write or delete, ends a version; a delete adds none.
     """
-    base = path.rstrip("/")
-    timeline = f"{base}/_timeline"
-    schema = "id long, loc string, name string, age long, data_dt string, _commit string"
-    try:
-        done = [r[0] for r in spark.read.parquet(timeline).select("commit_time").collect()]
-    except AnalysisException:
-        done = []
-    current = (
-        spark.read.parquet(f"{base}/version={max(done)}").select(*[c.split()[0] for c in schema.split(", ")])
-        if done
-        else spark.createDataFrame([], schema)
+    following = F.lead("commit_time").over(Window.partitionBy("id").orderBy("commit_time"))
+    return events.withColumn("valid_to", following).where(F.col("op") != "delete").select(
+        "id", F.col("commit_time").alias("valid_from"), *HISTORY_COLUMNS[2:]
     )
-    todo = sorted(r[0] for r in changes.select("commit_time").distinct().collect() if r[0] not in set(done))
-    for commit in todo:
-        nxt = apply_commit(current, changes.where(F.col("commit_time") == commit), part=part)
-        nxt.write.mode("overwrite").partitionBy(part).parquet(f"{base}/version={commit}")
-        spark.createDataFrame([(commit,)], "commit_time string").write.mode("append").parquet(timeline)
-        current = spark.read.parquet(f"{base}/version={commit}").select(*[c.split()[0] for c in schema.split(", ")])
-    return current
+
+
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored history of records, keyed by id and the commit that wrote the version."""
+    schema = "id long, valid_from string, valid_to string, name string, age long, loc string, data_dt string"
+    return VersionedTable(spark, path, schema, ["id", "valid_from"], F.pmod(F.xxhash64("id"), F.lit(HISTORY_PARTS)))
+
+
+def extend_history(table: VersionedTable, changes: DataFrame) -> DataFrame:
+    """Add the commits of ``changes`` that are newer than the newest one stored, all at once, and return the history.
+
+    Of the stored versions only those still in force can change: a later write
+    or delete of their id ends them.
+    """
+    newest = max(table.applied(), default="")
+    new = precombine(changes.where(F.col("commit_time") > newest), ["commit_time", "id"])
+    last = new.agg(F.max("commit_time")).first()[0]
+    if last is not None:
+        in_force = table.read().where("valid_to IS NULL").join(new.select("id").distinct(), "id", "left_semi").select(
+            F.col("valid_from").alias("commit_time"), "id", "name", "age", "loc", "data_dt", F.lit("upsert").alias("op")
+        )
+        table.upsert(last, record_versions(new.unionByName(in_force)))
+    return table.read()
+
+
+def as_of_commit(history: DataFrame, commit: str) -> DataFrame:
+    """The records as they were after ``commit``."""
+    ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= commit)
+    return history.where((F.col("valid_from") <= commit) & ~ended)
