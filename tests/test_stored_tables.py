@@ -8,8 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import keyed
-from tidemark.plans import upkeep
+from tidemark.operators import bars as B
+from tidemark.operators import keyed, sync
+from tidemark.operators.quote_store import QuoteStore, in_time
+from tidemark.plans import quotes, upkeep
+from tidemark.sources import ticks as S
 from tidemark.sources.tables import read_table
 
 RECORDS = "id long, name string, age long, loc string, data_dt string, op string, commit_time string"
@@ -126,3 +129,41 @@ def test_history_has_a_gap_after_a_delete(spark):
               (2, None, None, "x", "d", "delete", "3")]
     history = keyed.extend_history(keyed.history_table(spark, new_path("history")), spark.createDataFrame(events, RECORDS))
     assert sorted((r.id, r.valid_from, r.valid_to or "") for r in history.collect()) == [(1, "1", "2"), (1, "4", "")]
+
+
+def test_nightly_sync_updates_the_stored_tables(spark, data_dir):
+    root, store = f"{data_dir}/sf0.001", new_path("market")
+    first = upkeep.market_data_sync(spark, root, store, "monday").collect()
+    daily, stocks = sync.daily_table(spark, f"{store}/daily"), sync.stock_table(spark, f"{store}/stocks")
+    for table, job in ((daily, upkeep.daily_price_sync), (stocks, upkeep.listing_sync)):
+        assert same_rows(job(spark, root).drop("update_time"), table.read().drop("update_time"))
+    assert sum(r.inserted for r in first) > 0 and sum(r.replaced for r in first) > 0
+    before = files_below(store)
+    assert sorted(upkeep.market_data_sync(spark, root, store, "monday").collect()) == sorted(first)
+    assert files_below(store) == before
+    assert sum(r.inserted for r in upkeep.market_data_sync(spark, root, store, "tuesday").collect()) == 0
+    # A pull rewrites the years it has rows of, and no other.
+    years = {os.path.basename(os.path.dirname(f)) for f in files_below(store).keys() - before.keys() if "/daily/data/" in f}
+    assert 0 < len(years) < daily.read().selectExpr("trade_dt div 10000").distinct().count()
+
+
+def test_late_ticks_correct_all_tables(spark, data_dir):
+    root, store = f"{data_dir}/sf0.01", new_path("quotes")
+    got = quotes.late_tick_corrections(spark, root, store).cache()
+    jobs = {"stock_minute_bars": quotes.stock_minute_bars, "stock_eod": quotes.stock_eod,
+            "index_minute": quotes.index_minute, "index_eod": quotes.index_eod}
+    tables = QuoteStore(spark, store, *[read_table(spark, root, "index_products")] * 3)
+    for name, job in jobs.items():
+        assert same_rows(job(spark, root), tables.read(name)), name
+    ticks = S.clean_ticks(read_table(spark, root, "tick_feed"), carry=["received_at"])
+    first = {tuple(r)[:3]: r for r in B.stock_minute_bars(B.minute_last(ticks.where(in_time()))).collect()}
+    final = {tuple(r)[:3]: r for r in tables.read("stock_minute_bars").select(*next(iter(first.values())).__fields__).collect()}
+    changed = {k: r for k, r in final.items() if first.get(k) != r}
+    assert changed and {tuple(r)[:3] for r in got.collect()} == changed.keys()
+    for r in got.collect():
+        old, new = first.get(tuple(r)[:3]), changed[tuple(r)[:3]]
+        assert (r.first_price, r.first_volume, r.first_amount) == ((old.price, old.volume, old.amount) if old else (None,) * 3)
+        assert (r.price, r.volume, r.amount, r.total_volume) == (new.price, new.volume, new.amount, new.total_volume)
+    before = files_below(store)
+    assert same_rows(got, quotes.late_tick_corrections(spark, root, store))
+    assert files_below(store) == before

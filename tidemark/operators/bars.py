@@ -10,6 +10,8 @@ is windowed per (stock, day).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ def _last_by_arrival(df: DataFrame, keys, fields) -> DataFrame:
     return keyed.groupBy(*keys).agg(*[F.max_by(c, "_k").alias(c) for c in fields])
 
 
-def minute_last(ticks: DataFrame) -> DataFrame:
-    """Last tick of each stock, day and minute: greatest realtime, then greatest seq."""
-    return _last_by_arrival(ticks.withColumn("trade_time", minute_of("realtime")), BAR_KEY, _TICK_FIELDS)
+def minute_last(ticks: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Last tick of each stock, day and minute: greatest realtime, then greatest seq.
+
+    Ticks that differ in a column of ``apart`` are looked at separately.
+    """
+    return _last_by_arrival(ticks.withColumn("trade_time", minute_of("realtime")), [*BAR_KEY, *apart], _TICK_FIELDS)
 
 
 def _day_window(order: str = "trade_time") -> Window:

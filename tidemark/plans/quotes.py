@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import bars as B
 from tidemark.operators import feeds
 from tidemark.operators import indices as I
+from tidemark.operators.quote_store import SCHEMAS, QuoteStore, in_time
+from tidemark.session import run_folder
 from tidemark.sources import ticks as S
 from tidemark.sources.files import upsert_by_day
 from tidemark.sources.tables import read_table
@@ -150,6 +152,23 @@ def index_breadth(spark: SparkSession, root: str) -> DataFrame:
     return I.index_breadth(index_frame(spark, root))
 
 
+def late_tick_corrections(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stored bars that late ticks change, beside what they were when their minute closed.
+
+    The tables at ``store`` first take the ticks that came in time, then the
+    late ones, and end up as if all had come in time.
+    """
+    lines = read_table(spark, root, "tick_feed", ["seq", "value", "received_at"])
+    ticks = S.clean_ticks(lines, carry=["received_at"]).withColumn("late", ~in_time())
+    # Parsed once; a row per stock minute, and one more where ticks came late.
+    path = run_folder(spark, "minutes")
+    B.minute_last(ticks, ["late"]).write.partitionBy("late").parquet(path)
+    minutes = spark.read.schema(f"{SCHEMAS['minute_last']}, late boolean").parquet(path)
+    tables = QuoteStore(spark, store or run_folder(spark, "quote_tables"), *_reference(spark, root))
+    tables.add("in time", minutes.where("NOT late"))
+    return tables.corrected_bars(tables.add("late", minutes.where("late")))
+
+
 def previous_close(spark: SparkSession, root: str) -> DataFrame:
     _, _, daily = _reference(spark, root)
     eod = stock_eod(spark, root).select("stock_code", "trade_day")

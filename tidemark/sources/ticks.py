@@ -10,6 +10,8 @@ runs the same in batch and in a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,7 +152,7 @@ def valid_line_pattern() -> str:
 
 
 def clean_ticks(
-    lines: DataFrame, value_col: str = "value", seq_col: str = "seq", limits: bool = False
+    lines: DataFrame, value_col: str = "value", seq_col: str = "seq", limits: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Parsed, valid, in-session ticks; one row per kept feed row (repeats stay separate).
 
@@ -158,11 +160,12 @@ def clean_ticks(
     parsed, so each kept line is split and typed exactly once. The result
     equals ``valid_ticks`` over ``ingest_ticks``. With ``limits`` the day's
     upper_limit and lower_limit come along, NULL where the field is no integer.
+    Columns of the feed named in ``carry`` stay beside the tick's.
     """
     keep = F.coalesce(head_fields(F.col(value_col)).rlike(valid_line_pattern()), F.lit(False))
     fields, extra = split_fields(F.col(value_col)), []
     if limits:
         for name, at in (("upper_limit", F_UPPER_LIMIT), ("lower_limit", F_LOWER_LIMIT)):
             extra.append(scale_price(F.when(is_integer_text(_field(fields, at)), _field(fields, at))).alias(name))
-    ticks = lines.where(keep).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col)), *extra)
-    return ticks.select(*TICK_COLUMNS, *(["upper_limit", "lower_limit"] if limits else []))
+    ticks = lines.where(keep).select(F.col(seq_col).alias("seq"), *_typed_fields(F.col(value_col)), *extra, *carry)
+    return ticks.select(*TICK_COLUMNS, *(["upper_limit", "lower_limit"] if limits else []), *carry)
