@@ -43,13 +43,13 @@ def test_held_day_is_released_once_when_its_reference_data_lands(spark, data_dir
 
     products.where(F.col("trade_day") == DAY - 1).write.mode("append").parquet(reference)
     mine = feed.where(day == str(DAY))
-    # Morning first: the state store rightly drops ticks hours behind the newest one.
+    # The afternoon lands first: no tick is too late to count.
     morning = F.get(F.split("value", "\x01"), 3).cast("long") < 120000000
-    land(mine.where(morning))
+    land(mine.where(~morning | morning.isNull()))
     paths = run()
     assert not os.path.exists(paths.table("stock_minute_bars"))
     products.where(F.col("trade_day") == DAY).write.mode("append").parquet(reference)
-    land(mine.where(~morning))
+    land(mine.where(morning))
     run()
     folder = f"{paths.table('stock_minute_bars')}/trade_day={DAY}"
     files = set(os.listdir(folder))

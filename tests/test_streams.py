@@ -11,6 +11,7 @@ from tidemark.operators.feeds import valid_trade_days
 from tidemark.plans import quotes, streams
 from tidemark.streaming import quotes as QS
 from tidemark.streaming import visits as VS
+from tidemark.streaming.store import KeyedStore
 
 
 def _root(data_dir):
@@ -71,8 +72,59 @@ def test_latest_visit_windows(spark, data_dir):
     root = _root(data_dir)
     got = streams.stream_latest_visit(spark, root)
     v = spark.read.parquet(f"{root}/visit_log.parquet").where("kind = 'visit' AND region IS NOT NULL")
-    windows = v.select("region", F.window(VS.visit_time("visit_time"), "1 minute").start.alias("w")).distinct()
-    assert got.count() == windows.count()
+    newest = {}
+    for r in v.select("region", "user_name", "event_id", VS.visit_time("visit_time").cast("long").alias("t")).collect():
+        key = r.region, r.t // 60 * 60
+        newest[key] = max(newest.get(key, (-1, -1, None)), (r.t, r.event_id, r.user_name))
+    seconds = [F.col(c).cast("long") for c in ("window_start", "window_end", "event_time")]
+    assert sorted(map(tuple, got.select("region", *seconds, "event_id", "user_name").collect()), key=str) == sorted(
+        ((region, w, w + 60, *best) for (region, w), best in newest.items()), key=str)
+
+
+def _cut(df, by, pieces):
+    """Land the rows as files of mixed times, the last piece first, and return their folder."""
+    landing = tempfile.mkdtemp(prefix="cut-")
+    for piece in reversed(range(pieces)):
+        df.where(F.pmod(F.xxhash64(by), F.lit(pieces)) == piece).coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
+def _same(a, b):
+    b = b.select(*a.columns)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_tables_do_not_depend_on_how_the_feed_is_cut(spark, data_dir):
+    root = _root(data_dir)
+    landing, out = _cut(spark.read.parquet(f"{root}/tick_feed.parquet"), "seq", 3), tempfile.mkdtemp(prefix="quote-stream-")
+    reference = [f"{root}/{name}.parquet" for name in ("index_products", "index_members", "daily_bars")]
+    paths, queries = QS.start_quote_stream(spark, landing, *reference, out, max_files=1)
+    for q in queries:
+        q.awaitTermination()
+    valid = valid_trade_days(spark.read.parquet(reference[0]))
+    for name, job in (("stock_minute_bars", quotes.stock_minute_bars), ("index_minute", quotes.index_minute)):
+        batch = job(spark, root).join(valid, "trade_day", "left_semi")
+        assert _same(batch, spark.read.parquet(paths.table(name))), name
+
+    visits = _cut(spark.read.parquet(f"{root}/visit_log.parquet"), "event_id", 3)
+    store, q = VS.start_latest_visit(spark, visits, tempfile.mkdtemp(prefix="visits-"), max_files=1)
+    q.awaitTermination()
+    assert _same(store.read(), streams.stream_latest_visit(spark, root))
+
+
+def test_keyed_store_keeps_one_row_per_key_and_survives_replays(spark):
+    path, newest = tempfile.mkdtemp(prefix="store-"), {}
+    store = KeyedStore(spark, path, "k string, day int, n long", ["k", "day"], ["n"], part="day", every=2)
+    assert store.read().isEmpty()
+    for batch in range(9):
+        rows = [(f"k{i}", i % 2, (batch * 7 + i * 5) % 11) for i in range(4)] if batch != 5 else []
+        newest |= {r[:2]: max(r[2], newest.get(r[:2], 0)) for r in rows}
+        for _ in range(1 + (batch in (3, 4))):  # two batches are replayed
+            store.add(spark.createDataFrame(rows, "k string, day int, n long"), batch)
+        assert {(r.k, r.day): r.n for r in store.read().collect()} == newest
+    # Room for four batches and two merges, however many batches there were.
+    assert sorted(os.listdir(f"{path}/recent")) == [f"slot={i}" for i in range(4)]
+    assert sorted(os.listdir(f"{path}/merged")) == ["slot=0", "slot=1"]
 
 
 def test_snapshot_feed_stream_keeps_state_across_restarts(spark, data_dir):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.bars import with_previous_bar
 from tidemark.operators.indices import INDEX_MINUTE_COLUMNS
 from tidemark.session import run_folder, table_path
 from tidemark.streaming import quotes as QS
@@ -58,32 +59,32 @@ def minute_pair_stream(spark: SparkSession, root: str, out: str | None = None) -
     out = out or run_folder(spark, "minute_pair_stream")
     store, q = QS.start_minute_pair_stream(spark, table_path(root, "tick_feed"), out)
     _wait(q)
-    return QS.minute_pair_result(spark, store)
+    return with_previous_bar(store.read())
 
 
 def realtime_quote_cache(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "realtime_quote_cache")
     store, q = QS.start_quote_cache(spark, table_path(root, "tick_feed"), out)
     _wait(q)
-    return QS.quote_cache_entries(spark, store)
+    return QS.quote_entries(store.read())
 
 
 def stream_latest_visit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "stream_latest_visit")
     store, q = VS.start_latest_visit(spark, table_path(root, "visit_log"), out)
     _wait(q)
-    return VS.latest_visit_result(spark, store)
+    return store.read()
 
 
 def stream_running_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "stream_running_count")
     store, q = VS.start_running_count(spark, table_path(root, "visit_log"), out)
     _wait(q)
-    return VS.running_count_result(spark, store)
+    return store.read()
 
 
 def stream_latest_by_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "stream_latest_by_key")
     store, q = VS.start_latest_by_key(spark, table_path(root, "visit_log"), out)
     _wait(q)
-    return VS.latest_by_key_result(spark, store)
+    return store.read()

@@ -1,23 +1,23 @@
 """Streaming tick jobs.
 
-``quote_stream``: raw feed lines are parsed with the batch expressions,
-unparsable lines go to a quarantine sink, and the last tick of each stock
-minute is kept in Spark's state store under an event-time watermark (7 s
-disorder plus 10 s lateness). Each micro-batch hands its updated minutes to
-a ``foreachBatch`` sink that
-
-1. gates them by trading day: minutes of days whose index reference data is
-   loaded go to the minute store, others wait in a pending store and are
-   released once their day's data appears (reference data is reloaded only
-   when a batch brings a day not seen before);
+``quote_stream``: raw feed lines are parsed with the batch expressions and
+unparsable lines go to a quarantine sink. Each micro-batch hands its ticks to a
+``foreachBatch`` sink that
+
+1. takes the last tick of each stock minute and gates them by trading day:
+   minutes of days whose index reference data is loaded go to the minute store,
+   others wait in a pending store and are released once their day's data
+   appears (reference data is reloaded only when a batch brings a day not seen
+   before);
 2. recomputes bars, stock EOD rows, index minutes and index EOD rows for the
    days the batch touched, from the minute store, and replaces exactly those
    day partitions of the output tables.
 
-Every write is keyed by batch id or by day partition, so a replay after a
-restart from the checkpoint neither loses nor duplicates rows. Update mode
-emits a minute as soon as it changes, so the 11:29 and 15:00 minutes need no
-later tick to close them.
+The minute store merges ticks by key whenever they come. No watermark drops a
+tick, so the tables do not depend on how the feed is cut into batches, and the
+11:29 and 15:00 minutes need no later tick to close them. Every write is keyed
+by batch id or by day partition, so a replay after a restart from the
+checkpoint neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
@@ -28,44 +28,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.functions.columns import event_time, minute_of, stock_symbol, store_key
+from tidemark.functions.columns import minute_of, stock_symbol, store_key
 from tidemark.operators import bars as B
 from tidemark.operators import indices as I
 from tidemark.operators.feeds import valid_trade_days
+from tidemark.operators.quote_store import SCHEMAS
 from tidemark.sources import ticks as S
 from tidemark.sources.files import write_by_day
-from tidemark.streaming.store import latest_by_key, read_store, run_stream, stream_files, write_batch
+from tidemark.streaming.store import KeyedStore, latest_by_key, read_store, run_stream, stream_files, write_batch
 
-TICK_DISORDER = "7 seconds"
-MINUTE_LATENESS_WATERMARK = "17 seconds"  # disorder plus allowed lateness
 
-_MINUTE_FIELDS = ("seq", "realtime", "pre_close", "open", "high", "low", "price", "volume", "amount")
 
-
-def _timed(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("event_ts", event_time("trade_day", "realtime"))
-
-
-def stream_minute_last(ticks: DataFrame, watermark: str) -> DataFrame:
-    """Last tick per stock and one-minute event-time window, kept in the state store.
-
-    One struct-valued ``max_by`` keeps each state row compact; measured
-    faster here than one ``max_by`` per field on a decimal arrival key.
-    """
-    last = F.max_by(F.struct(*_MINUTE_FIELDS), F.struct("realtime", "seq"))
-    agg = (
-        _timed(ticks)
-        .where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", watermark)
-        .groupBy("stock_code", "trade_day", F.window("event_ts", "1 minute"))
-        .agg(last.alias("t"))
-    )
-    return agg.select(
-        "stock_code",
-        "trade_day",
-        minute_of(F.col("t.realtime")).alias("trade_time"),
-        *[F.col(f"t.{c}").alias(c) for c in _MINUTE_FIELDS],
-    )
+def minute_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The last tick of each stock minute of a stream, readable by day."""
+    return KeyedStore(spark, path, SCHEMAS["minute_last"], B.BAR_KEY, ["realtime", "seq"], part="trade_day")
 
 
 @dataclass
@@ -144,13 +120,12 @@ def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: Refer
     the next batch releases the day, or drops it if no product is valid, and
     records that it is settled, so later batches leave its held rows alone.
     """
-    minute_schema = None
+    minutes = minute_store(spark, paths.minutes)
+    minute_schema = StructType.fromDDL(SCHEMAS["minute_last"])
     settled_schema = StructType([StructField("trade_day", IntegerType())])
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        nonlocal minute_schema
-        updates = updates.persist()
-        minute_schema = minute_schema or updates.schema
+    def handle(ticks: DataFrame, batch_id: int) -> None:
+        updates = B.minute_last(ticks).persist()
         days = {r[0] for r in updates.select("trade_day").distinct().collect()}
         # Only earlier batches count, so a batch that is replayed does the same again.
         earlier = F.col("batch_id") < batch_id
@@ -163,7 +138,7 @@ def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: Refer
         ready = updates.where(F.col("trade_day").isin(valid))
         if released:
             ready = ready.unionByName(pending.where(F.col("trade_day").isin(released)))
-        write_batch(ready, paths.minutes, batch_id, partition_by="trade_day")
+        minutes.add(ready, batch_id)
         unknown = sorted(days - ref.loaded_days)
         if unknown:
             write_batch(updates.where(F.col("trade_day").isin(unknown)), paths.pending, batch_id)
@@ -176,17 +151,9 @@ def quote_batch_handler(spark: SparkSession, paths: QuoteStreamPaths, ref: Refer
     return handle
 
 
-def minute_snapshot(spark: SparkSession, paths: QuoteStreamPaths, days: list[int] | None = None) -> DataFrame:
-    """Newest version of each stock minute in the minute store (day folders outside ``days`` are pruned)."""
-    store = spark.read.parquet(paths.minutes).drop("batch_id")
-    if days is not None:
-        store = store.where(F.col("trade_day").isin(days))
-    return latest_by_key(store, ["stock_code", "trade_day", "trade_time"], ["realtime", "seq"])
-
-
 def publish_days(spark: SparkSession, paths: QuoteStreamPaths, ref: ReferenceCache, days: list[int]) -> None:
     """Recompute and replace bars, stock EOD, index minutes and index EOD for ``days``."""
-    last = minute_snapshot(spark, paths, days).persist()
+    last = minute_store(spark, paths.minutes).read().where(F.col("trade_day").isin(days)).persist()
     bars = B.stock_minute_bars(last).persist()
     write_by_day(bars, paths.table("stock_minute_bars"))
     write_by_day(B.stock_eod(last), paths.table("stock_eod"))
@@ -214,70 +181,41 @@ def start_quote_stream(
     paths = QuoteStreamPaths(out)
     lines = stream_files(spark, feed_path, max_files).select("seq", "value")
     _, rejects = S.ingest_ticks(lines)
-    # A tick on a day that does not exist has no event time to be windowed by.
-    dateless = S.clean_ticks(lines).where(event_time("trade_day", "realtime").isNull())
-    rejects = rejects.unionByName(
-        dateless.select("seq", F.to_json(F.struct(*dateless.columns)).alias("value"), F.lit("no such day").alias("reject_reason"))
-    )
     quarantine = run_stream(
         rejects, lambda df, bid: write_batch(df, paths.quarantine, bid), paths.quarantine_checkpoint,
         output_mode="append", available_now=available_now, name=None,
     )
-    minutes = stream_minute_last(S.clean_ticks(lines), MINUTE_LATENESS_WATERMARK)
     ref = ReferenceCache(spark, products_path, members_path, daily_path)
-    main = run_stream(minutes, quote_batch_handler(spark, paths, ref), paths.checkpoint, "update", available_now)
+    main = run_stream(S.clean_ticks(lines), quote_batch_handler(spark, paths, ref), paths.checkpoint, "append", available_now)
     return paths, [quarantine, main]
 
 
-def start_minute_pair_stream(spark: SparkSession, feed_path: str, out: str, available_now: bool = True):
-    """Last tick per stock minute with no validity filter (7 s disorder), for pairing with the previous minute."""
+def start_minute_pair_stream(spark: SparkSession, feed_path: str, out: str, available_now: bool = True,
+                             max_files: int | None = None):
+    """Last tick per stock minute with no validity filter, for pairing with the previous minute; (store, query)."""
     out = out.rstrip("/")
-    lines = stream_files(spark, feed_path).select("seq", "value")
-    ticks, _ = S.ingest_ticks(lines)
-    minutes = stream_minute_last(ticks, TICK_DISORDER)
-    store = f"{out}/minute_store"
-    q = run_stream(minutes, lambda df, bid: write_batch(df, store, bid), f"{out}/_checkpoint", "update", available_now)
+    ticks, _ = S.ingest_ticks(stream_files(spark, feed_path, max_files).select("seq", "value"))
+    store = minute_store(spark, f"{out}/minute_store")
+    q = run_stream(ticks, lambda df, bid: store.add(B.minute_last(df), bid), f"{out}/_checkpoint", "append", available_now)
     return store, q
 
 
-def minute_pair_result(spark: SparkSession, store: str) -> DataFrame:
-    """Each stored minute paired with the same stock's previous minute that day."""
-    snap = latest_by_key(
-        spark.read.parquet(store).drop("batch_id"), ["stock_code", "trade_day", "trade_time"], ["realtime", "seq"]
-    )
-    return B.with_previous_bar(snap)
-
-
-QUOTE_CACHE_INTERVAL = "30 seconds"
+QUOTE = "stock_code string, trade_day int, realtime int, seq long, price decimal(18,4), pre_close decimal(18,4)"
 
 
-def start_quote_cache(spark: SparkSession, feed_path: str, out: str, available_now: bool = True):
-    """Newest valid quote per six-digit field, refreshed every 30 s of event time."""
-    out = out.rstrip("/")
-    lines = stream_files(spark, feed_path).select("seq", "value")
-    ticks = _timed(S.clean_ticks(lines)).where(F.col("event_ts").isNotNull())
-    newest = F.max_by(
-        F.struct("stock_code", "trade_day", "realtime", "seq", "price", "pre_close"),
-        F.struct("trade_day", "realtime", "seq"),
-    )
-    agg = (
-        ticks.withColumn("field", stock_symbol("stock_code"))
-        .withWatermark("event_ts", TICK_DISORDER)
-        .groupBy("field", F.window("event_ts", QUOTE_CACHE_INTERVAL))
-        .agg(newest.alias("q"))
-        .select("field", "q.*")
+def start_quote_cache(spark: SparkSession, feed_path: str, out: str, available_now: bool = True,
+                      max_files: int | None = None):
+    """Newest valid quote per six-digit field, refreshed by every batch, 30 s apart; (store, query)."""
+    out, newest = out.rstrip("/"), ["trade_day", "realtime", "seq"]
+    ticks = S.clean_ticks(stream_files(spark, feed_path, max_files).select("seq", "value"))
+    quotes = ticks.select(stock_symbol("stock_code").alias("field"), *StructType.fromDDL(QUOTE).fieldNames())
+    store = KeyedStore(spark, f"{out}/quote_store", f"field string, {QUOTE}", ["field"], newest)
+    q = run_stream(
+        quotes, lambda df, bid: store.add(latest_by_key(df, ["field"], newest), bid), f"{out}/_checkpoint", "append", available_now
     )
-    store = f"{out}/quote_store"
-    q = run_stream(agg, lambda df, bid: write_batch(df, store, bid), f"{out}/_checkpoint", "update", available_now)
     return store, q
 
 
-def quote_cache_entries(spark: SparkSession, store: str) -> DataFrame:
-    """Store content: one entry per field holding its newest quote, encoded as text."""
-    snap = latest_by_key(spark.read.parquet(store).drop("batch_id"), ["field"], ["trade_day", "realtime", "seq"])
-    return quote_entries(snap)
-
-
 def quote_entries(quotes: DataFrame) -> DataFrame:
     """(store_key, field, value) with value = code, day, minute, price, pre_close and gain joined by \\x01."""
     p, c = F.col("price"), F.col("pre_close")

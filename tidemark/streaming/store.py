@@ -1,9 +1,9 @@
-"""Idempotent micro-batch sinks and keyed snapshots over them.
+"""Idempotent micro-batch sinks, and a keyed store whose size follows its keys.
 
-A streaming job writes each micro-batch's rows into its own folder
-``<path>/batch_id=<n>``, replacing that folder if the batch is replayed after
-a restart, so at-least-once delivery never duplicates rows. Readers take a
-snapshot: the newest version of each key across all batch folders.
+``write_batch`` puts each micro-batch's rows into a folder of its own,
+``<path>/batch_id=<n>``, and replaces that folder if the batch is replayed after
+a restart, so at-least-once delivery never duplicates rows. ``KeyedStore`` keeps
+only the newest row of each key.
 """
 
 from __future__ import annotations
@@ -22,16 +22,9 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one micro-batch's rows into the batch's own folder (a replay replaces it).
-
-    With ``partition_by`` the batch folder is split by that column, so readers
-    that filter on it prune whole folders.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(batch_path(path, batch_id))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into the batch's own folder (a replay replaces it)."""
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,6 +44,62 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
+# Batches between two merges of a keyed store.
+MERGE_EVERY = 16
+
+
+class KeyedStore:
+    """The newest row of each key in a stream, by ``order``, in a folder that does not grow with the batches.
+
+    A batch writes its rows to ``recent``, where twice ``every`` batches have
+    room. Every ``every``-th batch merges them with the keys so far into one of
+    two ``merged`` folders and then marks it as complete. What a batch replaces
+    is thus never what readers, or a replay of the batch, still need; a reader
+    has ``every`` batches of time to finish. Every batch must be added, in turn.
+    With ``part``, a column of the key, readers that filter on it read only its folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str],
+                 part: str | None = None, every: int = MERGE_EVERY):
+        self.spark, self.path, self.schema, self.every = spark, path.rstrip("/"), schema, every
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.keys, self.order, self.part = list(keys), list(order), part
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(f"{schema}, slot int").parquet(f"{self.path}/{name}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], f"{schema}, slot int")
+
+    def _write(self, rows: DataFrame, name: str, slot: int) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if self.part and self.part in rows.columns:
+            writer = writer.partitionBy(self.part)
+        writer.parquet(f"{self.path}/{name}/slot={slot}")
+
+    def _newest(self, marks: DataFrame) -> DataFrame:
+        """Newest rows, from the last merge that ``marks`` lists and the batches since."""
+        mark = max(marks.select("batch", "slot").collect(), default=(-1, -1))
+        merged = self._table("merged", self.schema).where(F.col("slot") == mark[1])
+        recent = self._table("recent", f"{self.schema}, batch long").where(F.col("batch") > mark[0])
+        return latest_by_key(merged.select(*self.columns).unionByName(recent.select(*self.columns)), self.keys, self.order)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in the rows of one batch; a batch that is replayed replaces what it wrote before."""
+        batch = F.lit(batch_id).cast("long").alias("batch")
+        self._write(rows.select(*self.columns, batch), "recent", batch_id % (2 * self.every))
+        if batch_id % self.every == self.every - 1:
+            slot = batch_id // self.every % 2
+            earlier = self._table("marks", "batch long").where(F.col("batch") < batch_id)
+            self._write(self._newest(earlier), "merged", slot)
+            self._write(self.spark.range(1).select(batch), "marks", slot)
+
+    def read(self) -> DataFrame:
+        return self._newest(self._table("marks", "batch long")).select(*self.columns)
+
+
 def run_stream(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

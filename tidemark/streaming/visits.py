@@ -1,78 +1,55 @@
 """Streaming jobs over the visit log.
 
-Each job aggregates in Spark's state store in update mode and writes the
-changed rows of every micro-batch to its own batch folder; the current
-result is the newest version of each key across batches.
+Each job keeps one row per key in a ``KeyedStore``. Newest rows are taken within
+the batch and merged by the store, so no visit is too late to count; only the
+running count needs Spark's state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import visit_time
-from tidemark.streaming.store import latest_by_key, run_stream, stream_files, write_batch
-
-VISIT_DISORDER = "2 seconds"
+from tidemark.streaming.store import KeyedStore, latest_by_key, run_stream, stream_files
 
 
-def _visits(spark: SparkSession, path: str) -> DataFrame:
-    return stream_files(spark, path).where(F.col("kind") == "visit")
+def _visits(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    return stream_files(spark, path, max_files).where(F.col("kind") == "visit")
 
 
-def _start(df: DataFrame, out: str, available_now: bool):
-    out = out.rstrip("/")
-    store = f"{out}/store"
-    q = run_stream(df, lambda b, bid: write_batch(b, store, bid), f"{out}/_checkpoint", "update", available_now)
-    return store, q
+def _start(stream: DataFrame, store: KeyedStore, available_now: bool, mode: str = "append",
+           reduce: Callable[[DataFrame], DataFrame] | None = None):
+    """Feed ``stream`` into ``store``, each batch first reduced to one row per key; (store, query)."""
+    reduce = reduce or (lambda batch: latest_by_key(batch, store.keys, store.order))
+    return store, run_stream(
+        stream, lambda b, bid: store.add(reduce(b), bid), f"{store.path}/_checkpoint", mode, available_now
+    )
 
 
-def start_latest_visit(spark: SparkSession, path: str, out: str, available_now: bool = True):
+def start_latest_visit(spark: SparkSession, path: str, out: str, available_now: bool = True, max_files: int | None = None):
     """Latest visit per region in one-minute tumbling event-time windows."""
-    v = _visits(spark, path).where(F.col("region").isNotNull()).withColumn("event_time", visit_time("visit_time"))
-    agg = (
-        v.withWatermark("event_time", VISIT_DISORDER)
-        .groupBy("region", F.window("event_time", "1 minute"))
-        .agg(F.max_by(F.struct("event_time", "user_name", "event_id"), F.struct("event_time", "event_id")).alias("v"))
-        .select(
-            "region",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "v.event_time",
-            "v.user_name",
-            "v.event_id",
-        )
+    v = _visits(spark, path, max_files).where(F.col("region").isNotNull()).withColumn("event_time", visit_time("visit_time"))
+    window = F.window("event_time", "1 minute")
+    v = v.select("region", window.start.alias("window_start"), window.end.alias("window_end"), "event_time", "user_name", "event_id")
+    schema = (
+        "region string, window_start timestamp, window_end timestamp, event_time timestamp, user_name string, event_id long"
     )
-    return _start(agg, out, available_now)
-
-
-def latest_visit_result(spark: SparkSession, store: str) -> DataFrame:
-    return latest_by_key(
-        spark.read.parquet(store).drop("batch_id"), ["region", "window_start"], ["event_time", "event_id"]
-    ).select("region", "window_start", "window_end", "event_time", "user_name", "event_id")
+    return _start(v, KeyedStore(spark, out, schema, ["region", "window_start"], ["event_time", "event_id"]), available_now)
 
 
-def start_running_count(spark: SparkSession, path: str, out: str, available_now: bool = True):
-    """Running count of visits per user as a changelog of updated counts."""
-    v = _visits(spark, path).where(F.col("user_name").isNotNull())
-    return _start(v.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt")), out, available_now)
+def start_running_count(spark: SparkSession, path: str, out: str, available_now: bool = True, max_files: int | None = None):
+    """Running count of visits per user; each batch emits the counts that changed."""
+    v = _visits(spark, path, max_files).where(F.col("user_name").isNotNull())
+    counts = v.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
+    store = KeyedStore(spark, out, "user_name string, cnt long", ["user_name"], ["cnt"])
+    return _start(counts, store, available_now, "update", reduce=lambda changed: changed)
 
 
-def running_count_result(spark: SparkSession, store: str) -> DataFrame:
-    rows = spark.read.parquet(store)
-    return latest_by_key(rows, ["user_name"], ["batch_id", "cnt"]).select("user_name", "cnt")
-
-
-def start_latest_by_key(spark: SparkSession, path: str, out: str, available_now: bool = True):
+def start_latest_by_key(spark: SparkSession, path: str, out: str, available_now: bool = True, max_files: int | None = None):
     """Newest record of each user by arrival order, unwindowed."""
-    v = _visits(spark, path).where(F.col("user_name").isNotNull())
-    agg = v.groupBy("user_name").agg(
-        F.max_by(F.struct("event_id", "region", "event_ms"), F.col("event_id")).alias("r")
-    ).select("user_name", "r.*")
-    return _start(agg, out, available_now)
-
-
-def latest_by_key_result(spark: SparkSession, store: str) -> DataFrame:
-    return latest_by_key(spark.read.parquet(store).drop("batch_id"), ["user_name"], ["event_id"]).select(
-        "user_name", "event_id", "region", "event_ms"
-    )
+    v = _visits(spark, path, max_files).where(F.col("user_name").isNotNull())
+    schema = "user_name string, event_id long, region string, event_ms long"
+    return _start(v, KeyedStore(spark, out, schema, ["user_name"], ["event_id"]), available_now)
