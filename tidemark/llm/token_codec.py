@@ -225,17 +225,12 @@ def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids", into: str
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {rank: token for token, rank in read_ranks(sent.value).items()}
-        by_id = [table.get(i, b"") for i in range(max(table) + 1)]
-        content, offsets = np.frombuffer(b"".join(by_id), np.uint8), offsets_of(by_id)
+        contents = np.array([table.get(i, b"") for i in range(max(table) + 1)], object)
         for batch in batches:
             lists = batch.column(ids)
             held = lists.flatten().to_numpy(zero_copy_only=False)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-            data, at = gathered(content, offsets, held)
-            cuts = at[ends]
-            raw = data.tobytes()
-            texts = pa.array([raw[i:j] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary())
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
+            texts = pa.array([b"".join(contents[held[i:j]]) for i, j in zip([0, *ends], ends)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, into])
 
     return tokens.mapInArrow(decoded, schema)
