@@ -21,6 +21,32 @@ def monthly_gaps(df: DataFrame, code: str = "code", day: str = "day", exclude_li
     ).where((F.col("ct") != F.col("diff")) & ~F.col(code).like(exclude_like))
 
 
+def months_to_reload(df: DataFrame, code: str = "code", day: str = "day", value: str = "value") -> DataFrame:
+    """Months between a series' first and last one that have no row, no real value, or several rows.
+
+    Columns: the code, month (yyyyMM), row_count and state, which is
+    ``missing``, ``empty`` (NULL and NaN only) or ``repeated``. ``day`` holds
+    real days. Only months with rows are shuffled; the missing ones are listed
+    behind the month before them.
+    """
+    number = F.floor(F.col(day) / 10000) * 12 + F.floor(F.col(day) / 100) % 100 - 1
+    real = F.col(value).isNotNull() & ~F.isnan(value)
+    months = df.groupBy(code, number.alias("_held")).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(real).alias("_real"))
+    following = F.lead("_held").over(Window.partitionBy(code).orderBy("_held"))
+    grid = months.withColumn("_until", F.coalesce(following - 1, "_held")).select(
+        code, "_held", "_rows", "_real", F.explode(F.sequence("_held", "_until")).alias("_month")
+    )
+    state = (
+        F.when(F.col("_month") != F.col("_held"), "missing")
+        .when(F.col("_real") == 0, "empty")
+        .when(F.col("_rows") > 1, "repeated")
+    )
+    return grid.select(
+        code, (F.floor(F.col("_month") / 12) * 100 + F.col("_month") % 12 + 1).cast("int").alias("month"),
+        F.when(F.col("_month") == F.col("_held"), F.col("_rows")).otherwise(0).alias("row_count"), state.alias("state"),
+    ).where(F.col("state").isNotNull())
+
+
 def failing_series_count(gaps: DataFrame) -> DataFrame:
     """One row: how many series fail the completeness check."""
     return gaps.agg(F.count(F.lit(1)).alias("failing_series"))

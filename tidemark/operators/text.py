@@ -74,3 +74,16 @@ def key_values_text(df: DataFrame, key: str, value: str) -> DataFrame:
 def write_key_values(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write key, tab, value lines, replacing earlier output at ``path``."""
     key_values_text(df, key, value).write.mode("overwrite").text(path)
+
+
+def numbered_lines(df: DataFrame) -> DataFrame:
+    """(pos, value): lines of text files, numbered from 1 in the order in which one sorted write left them.
+
+    ``df`` is a text read. Files follow each other by part number; a file that
+    several tasks read keeps its order by where each task began.
+    """
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("long")
+    placed = df.select(
+        "value", part.alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_line")
+    )
+    return with_position(placed, ["_file", "_block", "_line"]).select("pos", "value")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import text_day_date
 from tidemark.operators import audit, text
 from tidemark.operators import relational as rel
+from tidemark.session import run_folder
+from tidemark.sources.files import read_delimited, read_lines
 from tidemark.sources.tables import read_table
 
 # Date range and threshold of the limit-up count.
@@ -26,6 +29,22 @@ def failing_series_count(spark: SparkSession, root: str) -> DataFrame:
     return audit.failing_series_count(completeness_audit(spark, root))
 
 
+SERIES_FILE_SCHEMA = "code string, day string, value double"
+
+
+def series_reload_list(spark: SparkSession, files: str, quarantine: str) -> DataFrame:
+    """Months of each landed monthly series that must be loaded again, daily (TD) series aside.
+
+    ``files`` holds text with code, day and value between \\x01. Rows whose day
+    is no calendar date go to ``quarantine``.
+    """
+    rows = read_delimited(spark, files, SERIES_FILE_SCHEMA, "\x01").withColumn("code", F.coalesce("code", F.lit("")))
+    dated = text_day_date("day").isNotNull()
+    rows.where(~dated).write.mode("overwrite").parquet(quarantine)
+    kept = rows.where(dated & ~F.col("code").startswith("TD"))
+    return audit.months_to_reload(kept.withColumn("day", F.col("day").cast("int")))
+
+
 def yearly_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.yearly_counts(_series(spark, root))
 
@@ -55,15 +74,35 @@ def word_count_single_space(spark: SparkSession, root: str) -> DataFrame:
     return text.word_count_single_space(_texts(spark, root))
 
 
+PAIR_ORDER = ["key", "value", "doc_id", "line_no"]
+
+
+def _pairs(spark: SparkSession, root: str) -> DataFrame:
+    return text.line_pairs(read_table(spark, root, "documents", ["doc_id", "text"]), id_col="doc_id")
+
+
 def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
     """All (key, value) pairs of document lines sorted by key, then value, numbered from 1.
 
     Equal pairs are ordered by document and line, which lets the range
     partitioner spread a repeated pair over several tasks.
     """
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    pairs = text.line_pairs(docs, id_col="doc_id")
-    return text.with_position(pairs, ["key", "value", "doc_id", "line_no"]).select("pos", "key", "value")
+    return text.with_position(_pairs(spark, root), PAIR_ORDER).select("pos", "key", "value")
+
+
+def word_count_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The text lines that word counts and sorted pairs leave as files under ``out``, read back.
+
+    Another run replaces them. Lines of sorted pairs come with their position.
+    """
+    out = out or run_folder(spark, "key_values")
+    text.write_key_values(word_count(spark, root), f"{out}/word_count", "word", "cnt")
+    text.write_key_values(_pairs(spark, root).orderBy(*PAIR_ORDER), f"{out}/sort_by_key", "key", "value")
+    counts = read_lines(spark, f"{out}/word_count").select(F.lit(None).cast("long").alias("pos"), "value")
+    pairs = text.numbered_lines(read_lines(spark, f"{out}/sort_by_key"))
+    return counts.withColumn("job", F.lit("word_count")).unionByName(pairs.withColumn("job", F.lit("sort_by_key"))).select(
+        "job", "pos", F.col("value").alias("line")
+    )
 
 
 def write_word_counts(spark: SparkSession, root: str, dest: str) -> None:
@@ -171,3 +210,9 @@ WITH lines AS (
 SELECT row_number() OVER (ORDER BY p[1], p[2]) AS pos, p[1] AS key, p[2] AS value
 FROM pieces WHERE len(p) >= 2
 """
+
+WORD_COUNT_LINES_SQL = f"""
+SELECT 'word_count' AS job, CAST(NULL AS BIGINT) AS pos, word || chr(9) || CAST(cnt AS VARCHAR) AS line FROM ({WORD_COUNT_SQL})
+UNION ALL
+SELECT 'sort_by_key' AS job, pos, key || chr(9) || value AS line FROM ({SORT_BY_KEY_SQL})
+"""

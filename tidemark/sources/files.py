@@ -13,16 +13,16 @@ from tidemark.functions.columns import nan_to_null, stable_id
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """One row per text line, in a column ``value``."""
-    return (spark.readStream if streaming else spark.read).text(path)
+    """One row per text line, in a column ``value``; only a newline ends a line."""
+    return (spark.readStream if streaming else spark.read).option("lineSep", "\n").text(path)
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", streaming: bool = False
 ) -> DataFrame:
-    """Headerless delimited text (comma or ``\\x01``) with an explicit schema; no quoting."""
+    """Headerless delimited text (comma or ``\\x01``) with an explicit schema; no quoting, and only a newline ends a row."""
     reader = (spark.readStream if streaming else spark.read).schema(schema)
-    return reader.option("sep", sep).option("header", "false").option("quote", "\u0000").csv(path)
+    return reader.option("sep", sep).option("lineSep", "\n").option("header", "false").option("quote", "\u0000").csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
