@@ -17,6 +17,7 @@ from tidemark.session import run_folder
 from tidemark.sources import ticks as S
 from tidemark.sources.files import upsert_by_day
 from tidemark.sources.tables import read_table
+from tidemark.sources.topic import FileTopic
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +96,13 @@ def replay_tick_dump(spark: SparkSession, root: str) -> DataFrame:
     return feeds.replay_messages(feed_lines(spark, root))
 
 
+def tick_topic_replay(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """Publish the replay of the tick dump to the topic at ``topic``, going on after a stop, and read the topic back."""
+    log = FileTopic(spark, topic or run_folder(spark, "tick_topic"))
+    log.publish(replay_tick_dump(spark, root))
+    return log.read()
+
+
 def trading_day_ticks(spark: SparkSession, root: str) -> DataFrame:
     products = read_table(spark, root, "index_products", ["trade_day", "valid"])
     return feeds.trading_day_ticks(clean_ticks(spark, root), products).select(*S.TICK_COLUMNS)
@@ -302,6 +310,10 @@ SELECT seq,
 FROM tick_feed
 """
 
+TICK_TOPIC_REPLAY_SQL = f"""
+SELECT msg_key, row_number() OVER (PARTITION BY msg_key ORDER BY seq, msg_value) AS pos, msg_value FROM ({REPLAY_TICK_DUMP_SQL})
+"""
+
 INDEX_CONSTITUENTS_SQL = """
 SELECT p.trade_day, p.product_code, p.product_name, p.divisor, p.close_price, m.stock_code, m.adj_share
 FROM index_products p
