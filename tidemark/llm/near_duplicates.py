@@ -203,14 +203,29 @@ def blocked(buckets: DataFrame, nodes: DataFrame, bags: DataFrame) -> DataFrame:
     )
 
 
+def roots(parents: DataFrame) -> DataFrame:
+    """``parents`` (a, parent) with the last ancestor of each class instead of its parent.
+
+    Every step doubles the distance covered, so a chain of n classes takes
+    about log2(n) of them.
+    """
+    while True:
+        above = parents.select(F.col("a").alias("parent"), F.col("parent").alias("next"))
+        parents = parents.join(above, "parent").select("a", F.col("next").alias("parent"), (F.col("next") != F.col("parent")).alias("moved")).checkpoint()
+        if parents.where("moved").isEmpty():
+            return parents.select("a", "parent")
+
+
 def contracted(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``nodes`` (id, class) after one step of joining classes along ``links`` (a, b), and the links still open.
+    """``nodes`` (id, class) after joining classes along ``links`` (a, b), and the links still open.
 
-    Every linked class takes the smallest number among its neighbours and its
-    own; what is left are the links between classes that took different ones.
+    Every linked class points to the smallest number among its neighbours and
+    its own, and joins the class at the end of that trail. Two calls merge each
+    linked class with at least one other, so the number of calls needed grows
+    with the logarithm of the longest chain at most.
     """
     both = links.union(links.select("b", "a"))
-    parents = both.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")).checkpoint()
+    parents = roots(both.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")).checkpoint())
     nodes = (
         nodes.join(parents, nodes["class"] == parents["a"], "left")
         .select("id", F.coalesce("parent", "class").alias("class")).checkpoint()

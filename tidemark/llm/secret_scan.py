@@ -27,7 +27,8 @@ KINDS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 LEAST_LENGTH = 20
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}+"
+# "=" belongs to a string only at its end, as padding; inside, it parts a name from the value to be tested.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+(?:={{1,6}}(?![A-Za-z0-9+/_=-]))?"
 # Encodings with their characters in order of value; a string has the first that fits it. Lower-case ones ask for a
 # digit, which all but a few random strings of this length have and long words have not.
 ENCODINGS = (
