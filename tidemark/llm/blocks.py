@@ -66,6 +66,18 @@ def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(*plain), F.lit(blocks)).cast("long"))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The values' bytes, the first of every value before the second ones; like bytes stand together and compress well."""
+    values = np.ascontiguousarray(values)
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(sent: pa.Buffer, kind: np.dtype | type) -> np.ndarray:
+    """The values that ``planes`` turned into bytes, as one flat array."""
+    parts = np.frombuffer(sent, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(parts.T).view(kind).ravel()
+
+
 def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
     """Where each shard's keys begin among sorted, evenly spread 64-bit keys."""
     step = 2**64 // shards + 1
@@ -76,15 +88,15 @@ def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
 def question(block: int, keys: np.ndarray, shards: int, extra: np.ndarray = NOTHING) -> pa.Table:
     """A block's sorted keys, and one extra value or row for each if there is more to say, cut by shard.
 
-    Rows are sent a column at a time, which compresses better.
+    Keys are sent as their distances, and extra rows a column at a time.
     """
     at = shard_bounds(keys, shards)
     full = [i for i in range(shards) if at[i + 1] > at[i]]
     return pa.table({
         BLOCK: pa.array([block] * len(full), pa.int64()),
         "shard": pa.array(full, pa.int64()),
-        "keys": pa.array([keys[at[i] : at[i + 1]].tobytes() for i in full], pa.binary()),
-        "extra": pa.array([extra[at[i] : at[i + 1]].tobytes("F") for i in full], pa.binary()),
+        "keys": pa.array([planes(np.diff(keys[at[i] : at[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()),
+        "extra": pa.array([planes(extra[at[i] : at[i + 1]].T) for i in full], pa.binary()),
     })
 
 
@@ -92,12 +104,12 @@ def answers(asked: DataFrame, answer: Callable[[list[np.ndarray], list[pa.Buffer
     """Let each shard answer its blocks: ``answer`` gets their keys and extras and returns an array for each."""
 
     def reply(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
+        keys = [np.cumsum(from_planes(k.as_buffer(), np.uint64)) for k in table["keys"]]
         given = answer(keys, [e.as_buffer() for e in table["extra"]])
         return pa.table({
             BLOCK: table[BLOCK],
             "shard": table["shard"],
-            "answer": pa.array([np.ascontiguousarray(a).tobytes() for a in given], pa.binary()),
+            "answer": pa.array([planes(a) for a in given], pa.binary()),
         })
 
     return asked.groupBy("shard").applyInArrow(reply, ANSWERED)
@@ -108,7 +120,7 @@ def in_order(replies: pa.Table, kind: np.dtype | type, columns: int = 1) -> np.n
     if not replies.num_rows:  # Spark passes a table without columns
         return np.zeros((0, columns) if columns > 1 else 0, kind)
     parts = sorted(zip(replies["shard"].to_pylist(), replies["answer"]), key=lambda x: x[0])
-    found = [np.frombuffer(a.as_buffer(), kind) for _, a in parts]
+    found = [from_planes(a.as_buffer(), kind) for _, a in parts]
     return np.concatenate([a.reshape(columns, -1).T for a in found] if columns > 1 else found)
 
 

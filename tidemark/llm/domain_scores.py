@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import NOT_SPACE, Words, pieces, utf8, windows, words
-from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, in_order, lends_names, question
+from tidemark.llm.blocks import ASKED, BLOCK, answers, block_count, block_of, from_planes, in_order, lends_names, question
 
 # Words are runs of letters, digits and characters beyond ASCII, and runs of other signs.
 KINDS = NOT_SPACE.astype(np.uint8)
 KINDS[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = 2
+# Words and pairs are told apart by the upper 48 bits of their hashes: even among ten billion, one in 28,000 shares its own.
+KEY_BITS = np.uint64(2**64 - 2**16)
 # Key under which the number of all words is counted.
 ALL = np.zeros(1, np.uint64)
 # Weight of the single word's estimate in that of a pair, in observations.
@@ -43,7 +45,7 @@ def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def totals(keys: list[np.ndarray], extras: list[pa.Buffer]) -> list[np.ndarray]:
     """For each block's keys, how often all blocks together have them: in target documents, and in all."""
-    counts = [np.frombuffer(e, np.uint32).reshape(2, -1).T.astype(np.uint64) for e in extras]
+    counts = [from_planes(e, np.uint32).reshape(2, -1).T.astype(np.uint64) for e in extras]
     every, total = summed(np.concatenate(keys), np.concatenate(counts))
     return [total[np.searchsorted(every, own)].T for own in keys]
 
@@ -53,7 +55,8 @@ def read(table: pa.Table, text: str) -> Iterator[tuple[int, int, Words, np.ndarr
     offsets, data = utf8(table[text])
     for i, j in pieces(offsets):
         found = words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], KINDS)
-        yield i, j, found, *windows(found, 2)
+        first, pairs = windows(found, 2)
+        yield i, j, found._replace(hashes=found.hashes & KEY_BITS), first, pairs & KEY_BITS
 
 
 def losses(found: Words, first: np.ndarray, pairs: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
