@@ -140,21 +140,67 @@ def record_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, ["id", "loc"], F.col("loc"))
 
 
+def commit_steps(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Keys that each commit inserts, updates and deletes in each loc, without applying the commits one by one.
+
+    ``events`` has one row per commit, id and loc, with the commits that
+    empty the loc in ``wipes``. A key is there before an event if its event
+    before that, or its ``stored`` row, was a write and no commit in between
+    emptied the loc; if one did, the key counts as deleted by that commit.
+    """
+    wipes = events.where("wipes IS NOT NULL").groupBy("loc").agg(F.first("wipes").alias("wipes"))
+    known = stored.select("id", "loc", F.lit("").alias("commit_time"), F.lit("stored").alias("op")).join(
+        events.select("loc").distinct(), "loc", "left_semi"
+    )
+    key = Window.partitionBy("id", "loc").orderBy("commit_time")
+    seen = (
+        known.unionByName(events.select("id", "loc", "commit_time", "op"))
+        .withColumns({"after": F.lead("commit_time").over(key), "op_before": F.lag("op").over(key), "before": F.lag("commit_time").over(key)})
+        .join(wipes, "loc", "left")
+    )
+
+    def emptied(start: str, end: str) -> Column:
+        """The first commit strictly between two others that empties the loc; the end may be open."""
+        return F.array_min(F.filter("wipes", lambda w: (w > F.col(start)) & (F.col(end).isNull() | (w < F.col(end)))))
+
+    there = F.coalesce(F.col("op_before") != "delete", F.lit(False)) & emptied("before", "commit_time").isNull()
+    writes, deletes = F.col("op").isin(*WRITE_OPS), F.col("op") == "delete"
+
+    def step(commit: Column, inserted: Column, updated: Column, deleted: Column) -> Column:
+        counts = {"inserted": inserted, "updated": updated, "deleted": deleted}
+        return F.struct(commit.alias("commit"), *[c.cast("long").alias(name) for name, c in counts.items()])
+
+    own = F.when(F.col("op") != "stored", step(F.col("commit_time"), writes & ~there, writes & there, deletes & there))
+    wiped = emptied("commit_time", "after")
+    lost = F.when(~deletes & wiped.isNotNull(), step(wiped, F.lit(0), F.lit(0), F.lit(1)))
+    return (
+        seen.select("loc", F.explode(F.array_compact(F.array(own, lost))).alias("step")).select("loc", "step.*")
+        .groupBy("commit", "loc").agg(*[F.sum(c).alias(c) for c in ("inserted", "updated", "deleted")])
+    )
+
+
 def load_commits(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """Apply every commit of ``changes`` that the record table doesn't have, oldest first; returns ``commit_report``.
 
     A commit is precombined per key. Its writes and deletes apply to the same
-    id and loc; an ``insert_overwrite`` row first empties its loc. Commits build
-    on each other, so they are made one after another; each rewrites only the
-    partitions that it names.
+    id and loc; an ``insert_overwrite`` row first empties its loc. All waiting
+    commits together become one version of the table, written in one pass over
+    the partitions that they name, so a long backlog costs no more passes than
+    a single commit. A load that stops leaves none of them, and runs again.
     """
-    landed = changes.groupBy("commit_time").agg(F.count(F.lit(1)).alias("n")).collect()
-    applied = table.applied()
-    for commit, n in sorted((r.commit_time, r.n) for r in landed if r.commit_time not in applied):
-        batch = changes.where(F.col("commit_time") == commit)
-        overwrites = batch.where(F.col("op") == "insert_overwrite").select("loc").distinct().withColumn("_wipes", F.lit(True))
-        rows = precombine(batch, ["id", "loc"]).withColumn("_commit", F.lit(commit)).join(overwrites, "loc", "left")
-        table.upsert(commit, rows, gone=F.col("op") == "delete", wipes=F.coalesce("_wipes", F.lit(False)), rows_read=n)
+    waiting = changes.where(~F.col("commit_time").isin(list(table.applied())))
+    landed = {r.commit_time: r.n for r in waiting.groupBy("commit_time").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if landed:
+        wipes = waiting.where(F.col("op") == "insert_overwrite").groupBy("loc").agg(F.collect_set("commit_time").alias("wipes"))
+        events = precombine(waiting, ["commit_time", "id", "loc"]).join(wipes, "loc", "left").persist()
+        last = F.max_by(F.struct("name", "age", "data_dt", "op", F.col("commit_time").alias("_commit")), "commit_time")
+        latest = events.groupBy("id", "loc").agg(last.alias("r"), F.max(F.array_max("wipes")).alias("_wiped"))
+        table.upsert(
+            max(landed), latest.select("id", "loc", "r.*", "_wiped"),
+            gone=(F.col("op") == "delete") | F.coalesce(F.col("_commit") < F.col("_wiped"), F.lit(False)),
+            wipes=F.col("_wiped").isNotNull(), rows_read=landed, steps=commit_steps(table.read(), events),
+        )
+        events.unpersist()
     return commit_report(table)
 
 
@@ -165,7 +211,7 @@ def commit_report(table: VersionedTable) -> DataFrame:
     per_commit = table.log().groupBy("version", "commit").agg(
         F.max("rows_read").alias("rows_read"), *done, touched.alias("partitions_touched")
     )
-    so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.orderBy("version", "commit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_commit.select(
         F.col("commit").alias("commit_time"), "rows_read", "inserted", "updated", "deleted", "partitions_touched",
         F.sum(F.col("inserted") - F.col("deleted")).over(so_far).alias("total_rows"),
