@@ -8,7 +8,7 @@ with ``row_number``, a bounded per-group top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import day_date, day_int, stock_symbol, text_day_date
@@ -242,20 +242,18 @@ def multi_factor_rebalance(candidates: DataFrame, metrics: DataFrame, top: int =
     return equal_weights(picks).select("fund_code", "trade_dt", "symbol", "score", "weight")
 
 
-def exit_signals(metrics: DataFrame) -> DataFrame:
-    """Four exit flags per stock-day; a flag is NULL when a value it needs is NULL."""
-    rank_exit = F.col("rsi_rank_s250") >= 0.95
-    rsi_exit = F.col("rsi14_s250") > 70
-    stop = (F.col("cci14") < -200) | (F.col("atr14_s20") > F.lit(2) * F.col("mean_atr_s20"))
+def exit_flags() -> dict[str, Column]:
+    """The exit flags of a stock-day from its metrics; a flag is NULL when a value it needs is NULL."""
     close = F.col("close").cast("double")
-    take = F.when(
-        F.col("rsi60_s250").isNull() | F.col("ma20").isNull(), F.lit(None).cast("boolean")
-    ).otherwise((F.col("rsi60_s250") > 70) & ((close - F.col("ma20")) > F.lit(0.05) * close))
-    return metrics.select(
-        "stock_code",
-        "trade_dt",
-        rank_exit.alias("rank_exit"),
-        rsi_exit.alias("rsi_exit"),
-        stop.alias("stop"),
-        take.alias("take_profit"),
-    )
+    take = (F.col("rsi60_s250") > 70) & ((close - F.col("ma20")) > F.lit(0.05) * close)
+    return {
+        "rank_exit": F.col("rsi_rank_s250") >= 0.95,
+        "rsi_exit": F.col("rsi14_s250") > 70,
+        "stop": (F.col("cci14") < -200) | (F.col("atr14_s20") > F.lit(2) * F.col("mean_atr_s20")),
+        "take_profit": F.when(F.col("rsi60_s250").isNotNull() & F.col("ma20").isNotNull(), take),
+    }
+
+
+def exit_signals(metrics: DataFrame) -> DataFrame:
+    """Four exit flags per stock-day."""
+    return metrics.select("stock_code", "trade_dt", *[flag.alias(name) for name, flag in exit_flags().items()])

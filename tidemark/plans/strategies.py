@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import indicators as ind
 from tidemark.operators import signals as sig
+from tidemark.operators.accounts import account_report, account_values
 from tidemark.plans.research import daily_series, macd_daily
+from tidemark.session import checkpoint_root, run_folder
 from tidemark.sources.tables import read_table
 
 # Research horizon of the rebalance studies and the first day of the MACD screen.
@@ -83,6 +85,48 @@ def exit_signals(spark: SparkSession, root: str) -> DataFrame:
     return sig.exit_signals(metrics)
 
 
+def _priced_metrics(spark: SparkSession, root: str, metrics: list[str], passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Metrics beside the closes, computed once for both the picks and the exits that need them."""
+    checkpoint_root(spark)
+    columns = ["stock_code", "trade_dt", "adjust_type", "close", "high", "low", "pre_close"]
+    series = read_table(spark, root, "daily_bars", columns).where("adjust_type = 0").drop("adjust_type")
+    if passthrough:
+        series = ind.cci(ind.moving_average(series))
+    return ind.recursive_metrics(series, metrics, ["close", "pre_close", *passthrough]).checkpoint()
+
+
+def _account(spark: SparkSession, root: str, picks: DataFrame, metrics: DataFrame, sells: Column, start: int, end: int) -> DataFrame:
+    days = month_end_days(spark, root).where(F.col("trade_dt").between(start, end))
+    return account_values(picks, metrics.select("stock_code", "trade_dt", "close", "pre_close", sells.alias("sells")), days, end)
+
+
+def fund_backtest(spark: SparkSession, root: str, start: int = HORIZON_START, end: int = HORIZON_END) -> DataFrame:
+    """Value of each fund's account that buys the month-end RSI picks and sells on a high RSI percentile."""
+    metrics = _priced_metrics(spark, root, ["rsi_rank_s250"])
+    picks = sig.rsi_rebalance(_month_end_candidates(spark, root, start, end), metrics)
+    return _account(spark, root, picks, metrics, sig.exit_flags()["rank_exit"], start, end)
+
+
+def strategy_report(
+    spark: SparkSession, root: str, history: str | None = None, start: int = HORIZON_START, end: int = HORIZON_END
+) -> DataFrame:
+    """Compare accounts of the RSI and the multi-factor picks; their values per rebalance day go to the new folder ``history``."""
+    metrics = _priced_metrics(
+        spark, root,
+        ["bar_no", "rsi_rank_s250", "rsi60_s250", "atr14_s50", "avg_atr_s50", "atr14_s20", "mean_atr_s20"], ("cci14", "ma20"),
+    )
+    candidates, flags = _month_end_candidates(spark, root, start, end), sig.exit_flags()
+    factor_exit = F.coalesce(flags["stop"], F.lit(False)) | F.coalesce(flags["take_profit"], F.lit(False))
+    accounts = {
+        "rsi": _account(spark, root, sig.rsi_rebalance(candidates, metrics), metrics, flags["rank_exit"], start, end),
+        "factor": _account(spark, root, sig.multi_factor_rebalance(candidates, metrics), metrics, factor_exit, start, end),
+    }
+    history = history or run_folder(spark, "accounts")
+    both = [account.withColumn("strategy", F.lit(name)) for name, account in accounts.items()]
+    both[0].unionByName(both[1]).write.partitionBy("strategy").parquet(history)
+    return account_report(spark.read.parquet(history))
+
+
 # Reference SQL (DuckDB); the tests compare the jobs above with these statements.
 
 MONTH_END_DAYS_SQL = """
