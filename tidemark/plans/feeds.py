@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.json_text import json_object
 from tidemark.operators import snapshots as snap
 from tidemark.operators.signals import MAIN_BOARD
 from tidemark.operators.visits import with_latest_control
+from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
+from tidemark.sources.topic import FileTopic
 
 SNAPSHOT_COLUMNS = (
     "seq", "code", "name", "price", "open", "high", "low", "pre_close", "volume", "amount", "change",
@@ -21,6 +25,18 @@ def snapshot_feed(spark: SparkSession, root: str) -> DataFrame:
     return snap.with_publish_time(snap.fresh_snapshots(snap.normalize_snapshots(raw))).select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_messages(
+    spark: SparkSession, root: str, topic: str | None = None, current_time: str = "2025-05-16 15:00:00.000000"
+) -> DataFrame:
+    """Publish the snapshot feed as ticker messages, in seq order, to a topic in shared files, and return them."""
+    feed = snapshot_feed(spark, root).withColumn("current_time", F.lit(current_time))
+    fields = feed.drop("seq").schema
+    messages = feed.select("seq", F.concat(F.lit("ticker\x01"), json_object(fields)).alias("message"))
+    published = messages.select("seq", F.lit("ticker").alias("msg_key"), F.col("message").alias("msg_value"))
+    FileTopic(spark, topic or run_folder(spark, "snapshot-topic")).publish(published)
+    return messages
+
+
 def book_levels_unpivot(spark: SparkSession, root: str) -> DataFrame:
     return snap.book_levels(read_table(spark, root, "quote_snapshots"))
 
