@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars as B
@@ -77,6 +78,33 @@ def test_commits_load_like_a_replay(spark, changes):
     assert files_below(path) == before
 
 
+def test_commits_that_empty_partitions_count_like_a_replay(spark):
+    # Made up for the test: few keys and many commits, so that each loc is emptied between, before and after writes.
+    ops = ("insert", "upsert", "delete", "upsert", "insert_overwrite", "upsert", "delete")
+    rows = [(i * 5 % 7, f"n{i}", i % 9, f"l{i * i % 3}", f"d{i % 4}", ops[i * 11 % 13 % 7], f"{i // 6:02}") for i in range(180)]
+    changes = spark.createDataFrame(rows, RECORDS).cache()
+    table = keyed.record_table(spark, new_path("records"))
+    keyed.load_commits(table, changes.where("commit_time < '11'"))
+    got = keyed.load_commits(table, changes)
+    report, final = replayed_in_memory(changes.collect())
+    assert sorted(map(tuple, got.collect())) == report
+    assert {(r.id, r.loc): (r.name, r.age, r.data_dt, r["_commit"]) for r in table.read().collect()} == final
+
+
+def test_the_task_that_writes_the_log_does_not_count_the_keys(spark):
+    path = new_path("records")
+    table = keyed.record_table(spark, path)
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "long")
+    steps = spark.range(0, 40, 1, 4).select(
+        F.lit("1").alias("commit"), F.col("id").cast("string").alias("loc"), task("id").alias("inserted"),
+        F.lit(0).cast("long").alias("updated"), F.lit(0).cast("long").alias("deleted"),
+    )
+    batch = spark.createDataFrame([(1, "x", "a", 5, "d", "1")], "id long, loc string, name string, age long, data_dt string, _commit string")
+    table.upsert("1", batch, steps=steps)
+    assert len({r.inserted for r in table.log().where("part IS NOT NULL").collect()}) == 4
+    assert len(files_below(f"{path}/log")) == 1
+
+
 def test_a_commit_leaves_other_partitions_alone(spark):
     def rows(commit, *records):
         return spark.createDataFrame([(*r, commit) for r in records], RECORDS)

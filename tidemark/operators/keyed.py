@@ -140,30 +140,30 @@ def record_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, ["id", "loc"], F.col("loc"))
 
 
+def emptied_locs(changes: DataFrame) -> DataFrame:
+    """For each loc and commit: whether the commit ``empties`` the loc, and the next one after it that does, ``emptied``."""
+    commits = changes.groupBy("loc", "commit_time").agg(F.bool_or(F.col("op") == "insert_overwrite").alias("empties"))
+    later = Window.partitionBy("loc").orderBy(F.desc("commit_time")).rowsBetween(Window.unboundedPreceding, -1)
+    return commits.withColumn("emptied", F.min(F.when(F.col("empties"), F.col("commit_time"))).over(later))
+
+
 def commit_steps(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Keys that each commit inserts, updates and deletes in each loc, without applying the commits one by one.
 
-    ``events`` has one row per commit, id and loc, with the commits that
-    empty the loc in ``wipes``. A key is there before an event if its event
-    before that, or its ``stored`` row, was a write and no commit in between
-    emptied the loc; if one did, the key counts as deleted by that commit.
+    ``events`` has one row per commit, id and loc, with the columns of
+    ``emptied_locs``. A key is there before an event if its event before that,
+    or its ``stored`` row, was a write and no commit in between emptied the
+    loc; if one did, the key counts as deleted by that commit.
     """
-    wipes = events.where("wipes IS NOT NULL").groupBy("loc").agg(F.first("wipes").alias("wipes"))
-    known = stored.select("id", "loc", F.lit("").alias("commit_time"), F.lit("stored").alias("op")).join(
-        events.select("loc").distinct(), "loc", "left_semi"
-    )
+    first_emptied = F.min(F.when(F.col("empties"), F.col("commit_time"))).alias("emptied")
+    locs = events.select("loc", "commit_time", "empties").distinct().groupBy("loc").agg(first_emptied)
+    known = stored.select("id", "loc", F.lit("").alias("commit_time"), F.lit("stored").alias("op")).join(F.broadcast(locs), "loc")
     key = Window.partitionBy("id", "loc").orderBy("commit_time")
-    seen = (
-        known.unionByName(events.select("id", "loc", "commit_time", "op"))
-        .withColumns({"after": F.lead("commit_time").over(key), "op_before": F.lag("op").over(key), "before": F.lag("commit_time").over(key)})
-        .join(wipes, "loc", "left")
-    )
-
-    def emptied(start: str, end: str) -> Column:
-        """The first commit strictly between two others that empties the loc; the end may be open."""
-        return F.array_min(F.filter("wipes", lambda w: (w > F.col(start)) & (F.col(end).isNull() | (w < F.col(end)))))
-
-    there = F.coalesce(F.col("op_before") != "delete", F.lit(False)) & emptied("before", "commit_time").isNull()
+    seen = known.unionByName(events.select("id", "loc", "commit_time", "op", "emptied")).withColumns({
+        "after": F.lead("commit_time").over(key), "op_before": F.lag("op").over(key), "emptied_before": F.lag("emptied").over(key)
+    })
+    lost_before = F.coalesce(F.col("emptied_before") < F.col("commit_time"), F.lit(False))
+    there = F.coalesce(F.col("op_before") != "delete", F.lit(False)) & ~lost_before
     writes, deletes = F.col("op").isin(*WRITE_OPS), F.col("op") == "delete"
 
     def step(commit: Column, inserted: Column, updated: Column, deleted: Column) -> Column:
@@ -171,8 +171,8 @@ def commit_steps(stored: DataFrame, events: DataFrame) -> DataFrame:
         return F.struct(commit.alias("commit"), *[c.cast("long").alias(name) for name, c in counts.items()])
 
     own = F.when(F.col("op") != "stored", step(F.col("commit_time"), writes & ~there, writes & there, deletes & there))
-    wiped = emptied("commit_time", "after")
-    lost = F.when(~deletes & wiped.isNotNull(), step(wiped, F.lit(0), F.lit(0), F.lit(1)))
+    wiped = F.col("emptied").isNotNull() & (F.col("after").isNull() | (F.col("emptied") < F.col("after")))
+    lost = F.when(~deletes & wiped, step(F.col("emptied"), F.lit(0), F.lit(0), F.lit(1)))
     return (
         seen.select("loc", F.explode(F.array_compact(F.array(own, lost))).alias("step")).select("loc", "step.*")
         .groupBy("commit", "loc").agg(*[F.sum(c).alias(c) for c in ("inserted", "updated", "deleted")])
@@ -191,14 +191,15 @@ def load_commits(table: VersionedTable, changes: DataFrame) -> DataFrame:
     waiting = changes.where(~F.col("commit_time").isin(list(table.applied())))
     landed = {r.commit_time: r.n for r in waiting.groupBy("commit_time").agg(F.count(F.lit(1)).alias("n")).collect()}
     if landed:
-        wipes = waiting.where(F.col("op") == "insert_overwrite").groupBy("loc").agg(F.collect_set("commit_time").alias("wipes"))
-        events = precombine(waiting, ["commit_time", "id", "loc"]).join(wipes, "loc", "left").persist()
-        last = F.max_by(F.struct("name", "age", "data_dt", "op", F.col("commit_time").alias("_commit")), "commit_time")
-        latest = events.groupBy("id", "loc").agg(last.alias("r"), F.max(F.array_max("wipes")).alias("_wiped"))
+        # Sent to every task: a join by loc would leave all rows of a loc, and all later steps on them, to one task.
+        emptied = F.broadcast(emptied_locs(waiting))
+        events = precombine(waiting, ["commit_time", "id", "loc"]).join(emptied, ["commit_time", "loc"], "left").persist()
+        last = F.max_by(F.struct("name", "age", "data_dt", "op", F.col("commit_time").alias("_commit"), "emptied"), "commit_time")
+        latest = events.groupBy("id", "loc").agg(last.alias("r"), F.bool_or("empties").alias("_wipes"))
         table.upsert(
-            max(landed), latest.select("id", "loc", "r.*", "_wiped"),
-            gone=(F.col("op") == "delete") | F.coalesce(F.col("_commit") < F.col("_wiped"), F.lit(False)),
-            wipes=F.col("_wiped").isNotNull(), rows_read=landed, steps=commit_steps(table.read(), events),
+            max(landed), latest.select("id", "loc", "r.*", "_wipes"),
+            gone=(F.col("op") == "delete") | F.col("emptied").isNotNull(), wipes=F.coalesce("_wipes", F.lit(False)),
+            rows_read=landed, steps=commit_steps(table.read(), events),
         )
         events.unpersist()
     return commit_report(table)
